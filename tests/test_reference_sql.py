@@ -1,10 +1,14 @@
-"""Each query with reference SQL beside its code equals that SQL, run by DuckDB, at sf0.01."""
+"""Each query with reference SQL beside its code equals that SQL, run by DuckDB.
+
+Checked on sf0.01 and on the odd tables, which carry NULLs, repeated rows and repeated keys.
+"""
 
 from pathlib import Path
 
 import pytest
 
 from dimsmith.plans import customer, orders, product, sales
+from tests.conftest import data_root
 from tests.oracle import assert_same
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "dimsmith" / "plans" / "sql"
@@ -19,8 +23,10 @@ def _query(name):
     raise LookupError(name)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(p.stem for p in SQL_DIR.glob("*.sql")))
-def test_query_matches_reference_sql(spark, sf001, name):
-    df = _query(name)(spark, sf001)
-    n = assert_same(df, (SQL_DIR / f"{name}.sql").read_text(), sf001)
+def test_query_matches_reference_sql(spark, name, folder):
+    sf_dir = f"{data_root()}/{folder}"
+    df = _query(name)(spark, sf_dir)
+    n = assert_same(df, (SQL_DIR / f"{name}.sql").read_text(), sf_dir)
     assert n > 0
