@@ -28,10 +28,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
 class SmallTable:
     """A table expected to be small; its size is checked once, on first use."""
 
-    def __init__(self, df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS):
+    def __init__(self, df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, known_small: bool | None = None):
         self.df = df
         self.max_rows = max_rows
-        self._small: bool | None = None
+        self._small = known_small
 
     @property
     def small(self) -> bool:
@@ -44,6 +44,17 @@ class SmallTable:
         return F.broadcast(df) if self.small else df
 
 
+def hint_small(source, derived: DataFrame | None = None) -> DataFrame:
+    """``derived`` (default: the source) hinted for broadcast when ``source`` is proven small.
+
+    ``source`` is a ``SmallTable``, whose check is done once, or a DataFrame,
+    which is counted here.
+    """
+    if isinstance(source, SmallTable):
+        return source.hinted(source.df if derived is None else derived)
+    return bounded_broadcast(source if derived is None else derived)
+
+
 class CodeBook(SmallTable):
     """The shared code table (``gnl_code``): code sets keyed by ``ent_code_name``."""
 
@@ -73,11 +84,3 @@ class CodeBook(SmallTable):
             F.col("code_id").alias(tmp), *[F.col(src).alias(dst) for src, dst in outputs.items()]
         )
         return df.join(lookup, F.col(id_col) == F.col(tmp), how).drop(tmp)
-
-    def single_value(self, code_set: str, code_id: int, column: str):
-        """Column holding ``column`` of one code, for attaching a constant label."""
-        return (
-            self.codes(code_set)
-            .where(F.col("code_id") == code_id)
-            .select(F.col("code_id").alias(f"__code_{code_set}"), F.col(column))
-        )

@@ -23,6 +23,7 @@ class PipelineInputs:
         self.codes = codes
         self._code_book: CodeBook | None = None
         self._offers: SmallTable | None = None
+        self._small: dict[str, SmallTable] = {}
 
     def table(self, name: str) -> DataFrame:
         return self.staging.table(name)
@@ -36,6 +37,13 @@ class PipelineInputs:
             self._code_book = CodeBook(self.table("gnl_code"))
         return self._code_book
 
+    def small(self, name: str) -> SmallTable:
+        """An optional lookup table, size-checked once; an absent table is known to be small."""
+        if name not in self._small:
+            absent = self.staging.is_absent(name)
+            self._small[name] = SmallTable(self.optional(name), known_small=True if absent else None)
+        return self._small[name]
+
     @property
     def offers(self) -> SmallTable:
         if self._offers is None:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimsmith.operators import load
-from dimsmith.operators.lookup import CodeBook, bounded_broadcast
+from dimsmith.operators.lookup import CodeBook, SmallTable, hint_small
 from dimsmith.operators.reshape import pivot_max
 from dimsmith.operators.selection import exists_flag, latest_rows, one_row_per_key, row_with_greatest
 from dimsmith.plans import codes as C
@@ -148,19 +148,21 @@ def add_preferences(dim: DataFrame, prefs: DataFrame, system_prefs: DataFrame |
     return out.drop("__one", *[f"{name}_default" for name, _ in codes.topic_flags])
 
 
-def add_languages(dim: DataFrame, apl_user: DataFrame, lang: DataFrame) -> DataFrame:
+def add_languages(dim: DataFrame, apl_user: DataFrame, lang) -> DataFrame:
     """Preferred and notification language of the customer's party, by name.
 
     One application user per party is used: the lowest
     ``(pref_lang_id, ntf_pref_lang_id)``, NULLs last, so a party with several
-    users still gives one row per customer. One language table plays both roles.
+    users still gives one row per customer. One language table (a DataFrame
+    or a ``SmallTable``) plays both roles and is broadcast when proven small.
     """
     users = one_row_per_key(
         apl_user.select("party_id", "pref_lang_id", "ntf_pref_lang_id").where(F.col("party_id").isNotNull()),
         ["party_id"],
         [("pref_lang_id", False), ("ntf_pref_lang_id", False)],
     )
-    names = bounded_broadcast(lang.select("lang_id", "name").dropDuplicates(["lang_id"]))
+    src = lang.df if isinstance(lang, SmallTable) else lang
+    names = hint_small(lang, src.select("lang_id", "name").dropDuplicates(["lang_id"]))
     users = users.join(
         names.select(F.col("lang_id").alias("__pl"), F.col("name").alias("pref_lang")),
         F.col("pref_lang_id") == F.col("__pl"),
@@ -197,7 +199,7 @@ def build_customer_dimension(inp: PipelineInputs, enrich: bool = False) -> DataF
         dim = add_gift_flag(dim, inp.optional("dwf_gift_detail"))
         dim = add_referral_flag(dim, inp.optional("refer_invit_hstr"), inp.codes)
         dim = add_preferences(dim, inp.optional("cust_cmmnc_pref"), inp.optional("syst_cmmnc_pref"), inp.codes)
-        dim = add_languages(dim, inp.optional("apl_user"), inp.optional("lang"))
+        dim = add_languages(dim, inp.optional("apl_user"), inp.small("lang"))
         dim = add_invalid_email(dim, inp.optional("apl_user"), inp.codes)
     return dim
 
@@ -306,7 +308,7 @@ def customer_preference_defaults(spark: SparkSession, staging_dir: str) -> DataF
 
 def customer_languages(spark: SparkSession, staging_dir: str) -> DataFrame:
     inp = inputs(spark, staging_dir)
-    out = add_languages(inp.table("cust").select(KEY, "party_id"), inp.optional("apl_user"), inp.optional("lang"))
+    out = add_languages(inp.table("cust").select(KEY, "party_id"), inp.optional("apl_user"), inp.small("lang"))
     return out.select(KEY, "pref_lang_id", "ntf_pref_lang_id", "pref_lang", "ntf_pref_lang")
 
 

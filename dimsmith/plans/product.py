@@ -25,12 +25,14 @@ dup_plain      o > 1, n = o         the best original
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimsmith.functions import decode_values, timestamp_ntz, typed_null
 from dimsmith.operators import load
-from dimsmith.operators.lookup import CodeBook, SmallTable, bounded_broadcast
+from dimsmith.operators.lookup import CodeBook, SmallTable, hint_small
 from dimsmith.operators.reshape import interval_join, pivot_max
 from dimsmith.plans import codes as C
 from dimsmith.plans.context import DEFAULT_RUN_TS, PipelineInputs, inputs
@@ -233,8 +235,12 @@ def total_products(resolved: DataFrame, with_parent: DataFrame, orphans: DataFra
     )
 
 
-def _assign_candidates(total: DataFrame, offers: SmallTable, codes) -> tuple[DataFrame, DataFrame]:
-    """Splits the total into products needing a plan by time span, and the rest."""
+def _with_candidate_flag(total: DataFrame, offers: SmallTable, codes) -> DataFrame:
+    """Marks the products that still need a plan by time span.
+
+    A candidate has no plan, is not a SIM-card order and sits on a staged
+    offer that is not a plan offer (NULL ``is_quote_tmplt`` counts as 0).
+    """
     not_plan = offers.hinted(
         offers.df.select(
             F.col("prod_ofr_id").alias("__ofr"),
@@ -247,8 +253,16 @@ def _assign_candidates(total: DataFrame, offers: SmallTable, codes) -> tuple[Dat
         & ~F.col("prod_ofr_id").isin(list(codes.sim_offers))
         & F.coalesce(F.col("__not_plan"), F.lit(False))
     )
-    t = t.withColumn("__candidate", is_candidate).drop("__ofr", "__not_plan")
-    return t.where(F.col("__candidate")).drop("__candidate"), t.where(~F.col("__candidate")).drop("__candidate")
+    return t.withColumn("__candidate", is_candidate).drop("__ofr", "__not_plan")
+
+
+def _span_columns(spans: DataFrame) -> DataFrame:
+    return spans.select(
+        F.col("bill_acct_id").alias("__span_acct"),
+        F.col("start_date_plan").alias("__start"),
+        F.col("finish_date_plan").alias("__finish"),
+        F.col("prod_id").alias("__span_plan"),
+    )
 
 
 def assign_by_span(candidates: DataFrame, spans: DataFrame) -> DataFrame:
@@ -257,26 +271,40 @@ def assign_by_span(candidates: DataFrame, spans: DataFrame) -> DataFrame:
     A candidate without a match, NULL account included, keeps one row with a
     NULL plan; overlapping spans give several rows.
     """
-    s = spans.select(
-        F.col("bill_acct_id").alias("__span_acct"),
-        F.col("start_date_plan").alias("__start"),
-        F.col("finish_date_plan").alias("__finish"),
-        F.col("prod_id").alias("__span_plan"),
+    joined = interval_join(
+        candidates.drop("plan_prod_id"), _span_columns(spans), "bill_acct_id", "__span_acct", "cdate", "__start", "__finish"
     )
-    joined = interval_join(candidates.drop("plan_prod_id"), s, "bill_acct_id", "__span_acct", "cdate", "__start", "__finish")
     return joined.withColumn("plan_prod_id", F.col("__span_plan")).select(*PRODUCT_COLUMNS)
 
 
+def assigned_plans(total: DataFrame, offers: SmallTable, spans: DataFrame, codes=C.DEFAULT_CODES) -> DataFrame:
+    """``(prod_id, plan_prod_id)`` for every candidate: its plans by time span, or one NULL."""
+    flagged = _with_candidate_flag(total, offers, codes)
+    candidates = flagged.where(F.col("__candidate")).drop("__candidate")
+    return assign_by_span(candidates, spans).select("prod_id", "plan_prod_id")
+
+
 def merge_plans(total: DataFrame, offers: SmallTable, spans: DataFrame, plans: DataFrame, codes=C.DEFAULT_CODES) -> DataFrame:
     """Every summary product with its final plan and that plan's offer.
 
     Products that already have a plan keep it; candidates take their span
-    plans. ``plan_prod_ofr_id`` is the offer of the clean plan (on any
-    account) whose ``prod_id`` is the plan; a NULL plan matches nothing, so
-    product 0 is an ordinary key.
+    plans. All products pass one left join to the spans whose condition
+    includes the candidate flag, so the product set is read once.
+    ``plan_prod_ofr_id`` is the offer of the clean plan (on any account)
+    whose ``prod_id`` is the plan; a NULL plan matches nothing, so product 0
+    is an ordinary key.
     """
-    candidates, others = _assign_candidates(total, offers, codes)
-    merged = others.unionByName(assign_by_span(candidates, spans))
+    flagged = _with_candidate_flag(total, offers, codes)
+    s = _span_columns(spans)
+    cond = (
+        F.col("__candidate")
+        & (F.col("bill_acct_id") == F.col("__span_acct"))
+        & (F.col("__start") <= F.col("cdate"))
+        & (F.col("cdate") < F.col("__finish"))
+    )
+    merged = flagged.join(s, cond, "left").withColumn(
+        "plan_prod_id", F.when(F.col("__candidate"), F.col("__span_plan")).otherwise(F.col("plan_prod_id"))
+    ).select(*PRODUCT_COLUMNS)
     plan_offer = plans.select(F.col("prod_id").alias("__plan"), F.col("prod_ofr_id").alias("plan_prod_ofr_id"))
     return merged.join(plan_offer, F.col("plan_prod_id") == F.col("__plan"), "left").drop("__plan")
 
@@ -303,10 +331,15 @@ def add_category(df: DataFrame, cust_acct: DataFrame, code_book: CodeBook, codes
     return out.drop("__acct", "__sub_tp")
 
 
-def add_localized_names(df: DataFrame, translations: DataFrame, offers: SmallTable, codes=C.DEFAULT_CODES) -> DataFrame:
-    """``prod_name_<lang>`` from the greatest offer translation, else the product's name; ``is_plan``."""
+def add_localized_names(df: DataFrame, translations, offers: SmallTable, codes=C.DEFAULT_CODES) -> DataFrame:
+    """``prod_name_<lang>`` from the greatest offer translation, else the product's name; ``is_plan``.
+
+    ``translations`` (a DataFrame or ``SmallTable``) has a row per offer and
+    language, so its pivot is broadcast when proven small.
+    """
     langs = [(f"__name_{suffix}", code) for suffix, code in codes.languages]
-    names = bounded_broadcast(pivot_max(translations, "prod_ofr_id", "lang", "name", langs))
+    src = translations.df if isinstance(translations, SmallTable) else translations
+    names = hint_small(translations, pivot_max(src, "prod_ofr_id", "lang", "name", langs))
     out = df.join(names.withColumnRenamed("prod_ofr_id", "__tr_ofr"), F.col("prod_ofr_id") == F.col("__tr_ofr"), "left")
     out = add_is_plan(out, offers)
     out = out.withColumns(
@@ -341,23 +374,52 @@ def add_specs(df: DataFrame, specs: DataFrame) -> DataFrame:
 
 
 class ProductStages:
-    """The product stages of one export, each built once and shared."""
+    """The product stages of one export, each built on first use and shared."""
 
     def __init__(self, inp: PipelineInputs, run_ts=DEFAULT_RUN_TS):
         self.inp = inp
         self.run_ts = run_ts
-        c = inp.codes
-        prod = inp.table("prod")
-        self.prod = prod
-        self.plans = build_clean_plans(prod, inp.offers, c)
-        self.accounts = build_account_classes(self.plans)
-        self.resolved = resolve_plans(self.plans, self.accounts)
-        self.with_parent = products_with_parent(prod, inp.offers, c)
-        self.orphans = orphan_products(prod, inp.offers, c, inp.optional("prod_rel"), self.with_parent)
-        self.sims = sim_orders(prod, inp.offers, c)
-        self.total = total_products(self.resolved, self.with_parent, self.orphans, self.sims)
-        self.spans = plan_spans(self.plans, self.accounts, run_ts)
-        self.merged = merge_plans(self.total, inp.offers, self.spans, self.plans, c)
+
+    @cached_property
+    def prod(self) -> DataFrame:
+        return self.inp.table("prod")
+
+    @cached_property
+    def plans(self) -> DataFrame:
+        return build_clean_plans(self.prod, self.inp.offers, self.inp.codes)
+
+    @cached_property
+    def accounts(self) -> DataFrame:
+        return build_account_classes(self.plans)
+
+    @cached_property
+    def resolved(self) -> DataFrame:
+        return resolve_plans(self.plans, self.accounts)
+
+    @cached_property
+    def with_parent(self) -> DataFrame:
+        return products_with_parent(self.prod, self.inp.offers, self.inp.codes)
+
+    @cached_property
+    def orphans(self) -> DataFrame:
+        relations = self.inp.optional("prod_rel")
+        return orphan_products(self.prod, self.inp.offers, self.inp.codes, relations, self.with_parent)
+
+    @cached_property
+    def sims(self) -> DataFrame:
+        return sim_orders(self.prod, self.inp.offers, self.inp.codes)
+
+    @cached_property
+    def total(self) -> DataFrame:
+        return total_products(self.resolved, self.with_parent, self.orphans, self.sims)
+
+    @cached_property
+    def spans(self) -> DataFrame:
+        return plan_spans(self.plans, self.accounts, self.run_ts)
+
+    @cached_property
+    def merged(self) -> DataFrame:
+        return merge_plans(self.total, self.inp.offers, self.spans, self.plans, self.inp.codes)
 
     def summary(self, enrich: bool = False) -> DataFrame:
         """The product summary without its load stamp."""
@@ -368,7 +430,7 @@ class ProductStages:
         s = s.withColumnsRenamed({"st_id": "prod_st_id", "cdate": "prod_cdate", "udate": "prod_udate"})
         cols = list(SUMMARY_COLUMNS)
         if enrich:
-            s = add_localized_names(s.drop("is_plan"), inp.optional("prod_ofr_lang"), inp.offers, inp.codes)
+            s = add_localized_names(s.drop("is_plan"), inp.small("prod_ofr_lang"), inp.offers, inp.codes)
             s = add_specs(
                 s,
                 build_specs(inp.optional("prod_srvc"), inp.optional("srvc"), inp.optional("prod_rsrc"), inp.optional("rsrc")),
@@ -451,8 +513,7 @@ def product_plan_spans(spark: SparkSession, staging_dir: str, run_ts=DEFAULT_RUN
 
 def product_assign_plan(spark: SparkSession, staging_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     st = _stages(spark, staging_dir, run_ts)
-    candidates, _ = _assign_candidates(st.total, st.inp.offers, st.inp.codes)
-    return assign_by_span(candidates, st.spans).select("prod_id", "plan_prod_id")
+    return assigned_plans(st.total, st.inp.offers, st.spans, st.inp.codes)
 
 
 def product_merge_plan(spark: SparkSession, staging_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
@@ -463,7 +524,7 @@ def product_localize(spark: SparkSession, staging_dir: str) -> DataFrame:
     """English and French names and ``is_plan`` for every product."""
     inp = inputs(spark, staging_dir)
     prods = inp.table("prod").select("prod_id", "prod_ofr_id", "name")
-    out = add_localized_names(prods, inp.optional("prod_ofr_lang"), inp.offers, inp.codes)
+    out = add_localized_names(prods, inp.small("prod_ofr_lang"), inp.offers, inp.codes)
     return out.select("prod_id", "prod_ofr_id", "prod_name_en", "prod_name_fr", "is_plan")
 
 

@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 
 from dimsmith.functions import null_if_text
 from dimsmith.operators import load
-from dimsmith.operators.lookup import CodeBook, SmallTable, bounded_broadcast
+from dimsmith.operators.lookup import CodeBook, SmallTable, hint_small
 from dimsmith.operators.reshape import pivot_max
 from dimsmith.operators.selection import earliest_rows, latest_rows
 from dimsmith.plans import codes as C
 from dimsmith.plans.context import DEFAULT_RUN_TS, PipelineInputs, inputs
 from dimsmith.plans.product import ProductStages
 from dimsmith.sources.schemas import CORE
-from dimsmith.sources.sinks import Warehouse, run_tag
+from dimsmith.sources.sinks import Warehouse, materialize, run_tag
 
 KEY = "cust_ord_item_id"
 ORDER_COLUMNS = ["cust_ord_id", "ord_st_id", "bsn_flow_spec_id", "sale_cnl_id", "item_cnt"]
@@ -170,10 +170,15 @@ def add_offer_spec(fact: DataFrame, offers: SmallTable) -> DataFrame:
     return fact.join(o, F.col("prod_ofr_id") == F.col("__ofr"), "left").drop("__ofr")
 
 
-def add_spec_flags(fact: DataFrame, prod_spec: DataFrame) -> DataFrame:
-    """Billing, charging, installation and shipment flags of the offer's specification."""
-    s = bounded_broadcast(
-        prod_spec.select(
+def add_spec_flags(fact: DataFrame, prod_spec) -> DataFrame:
+    """Billing, charging, installation and shipment flags of the offer's specification.
+
+    ``prod_spec`` is a DataFrame or a ``SmallTable``; it is broadcast when proven small.
+    """
+    src = prod_spec.df if isinstance(prod_spec, SmallTable) else prod_spec
+    s = hint_small(
+        prod_spec,
+        src.select(
             F.col("prod_spec_id").alias("__spec"), "is_bill", "is_chrg", "is_inst_rqrd", "is_shpmt_rqrd",
             F.col("st_id").alias("prod_spec_st_id"),
         ).dropDuplicates(["__spec"])
@@ -181,16 +186,20 @@ def add_spec_flags(fact: DataFrame, prod_spec: DataFrame) -> DataFrame:
     return fact.join(s, F.col("prod_spec_id") == F.col("__spec"), "left").drop("__spec")
 
 
-def add_service_spec(fact: DataFrame, bridge: DataFrame, srvc_spec: DataFrame) -> DataFrame:
-    """Service specifications of the offer's specification, one row per active service."""
+def add_service_spec(fact: DataFrame, bridge, srvc_spec: DataFrame) -> DataFrame:
+    """Service specifications of the offer's specification, one row per active service.
+
+    ``bridge`` is a DataFrame or a ``SmallTable``; the services are broadcast when it is proven small.
+    """
+    src = bridge.df if isinstance(bridge, SmallTable) else bridge
     names = srvc_spec.select(F.col("srvc_spec_id").alias("__srvc"), F.col("name").alias("srvc_spec_name")).dropDuplicates(["__srvc"])
     services = (
-        bridge.where(F.col("is_actv") == 1)
+        src.where(F.col("is_actv") == 1)
         .select(F.col("prod_spec_id").alias("__bspec"), "srvc_spec_id")
         .join(names, F.col("srvc_spec_id") == F.col("__srvc"), "left")
         .drop("__srvc")
     )
-    return fact.join(bounded_broadcast(services), F.col("prod_spec_id") == F.col("__bspec"), "left").drop("__bspec")
+    return fact.join(hint_small(bridge, services), F.col("prod_spec_id") == F.col("__bspec"), "left").drop("__bspec")
 
 
 def add_customer(fact: DataFrame, cust: DataFrame) -> DataFrame:
@@ -278,8 +287,8 @@ def build_sales_fact(inp: PipelineInputs, summary: DataFrame) -> DataFrame:
     # Broadcast lookups.
     fact = add_labels(fact, inp.code_book)
     fact = add_offer_spec(fact, inp.offers)
-    fact = add_spec_flags(fact, inp.optional("prod_spec"))
-    fact = add_service_spec(fact, inp.optional("prod_spec_srvc_spec"), inp.optional("srvc_spec"))
+    fact = add_spec_flags(fact, inp.small("prod_spec"))
+    fact = add_service_spec(fact, inp.small("prod_spec_srvc_spec"), inp.optional("srvc_spec"))
     # Product-level attributes, keyed by prod_id.
     fact = add_product(fact, summary)
     fact = add_by_key(fact, build_condo_units(inp.table("prod"), inp.table("addr"), c), "prod_id")
@@ -289,7 +298,8 @@ def build_sales_fact(inp: PipelineInputs, summary: DataFrame) -> DataFrame:
     fact = add_customer(fact, inp.table("cust"))
     fact = add_msisdn(fact, inp.optional("dwt_msisdn_change_hstr"))
     fact = add_mnp_flag(add_provider(fact, c), c)
-    fact = add_activation_price(fact)
+    # The plan price sums over the fact and is joined back to it: store the fact once.
+    fact = add_activation_price(materialize(fact, "sales_fact"))
     return fact.select(*FACT_COLUMNS)
 
 
@@ -348,7 +358,7 @@ def run_sales_job(inp: PipelineInputs, warehouse: Warehouse, summary: DataFrame,
 
 
 def _summary(inp: PipelineInputs, run_ts) -> DataFrame:
-    return ProductStages(inp, run_ts).summary()
+    return materialize(ProductStages(inp, run_ts).summary(), "product_summary")
 
 
 def sales_base(spark: SparkSession, staging_dir: str) -> DataFrame:
@@ -371,7 +381,7 @@ def sales_offer_spec(spark: SparkSession, staging_dir: str) -> DataFrame:
 def sales_service_spec(spark: SparkSession, staging_dir: str) -> DataFrame:
     inp = inputs(spark, staging_dir)
     items = add_offer_spec(inp.table("cust_ord_item").select(KEY, "prod_ofr_id"), inp.offers)
-    out = add_service_spec(items, inp.optional("prod_spec_srvc_spec"), inp.optional("srvc_spec"))
+    out = add_service_spec(items, inp.small("prod_spec_srvc_spec"), inp.optional("srvc_spec"))
     return out.select(KEY, "prod_spec_id", "srvc_spec_id", "srvc_spec_name")
 
 

@@ -35,6 +35,24 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Cuts ``df``'s lineage by writing it as a parquet table in the shared checkpoint folder.
+
+    Used where one result feeds several branches of a plan, so that Spark
+    computes it once; the written table also survives the loss of the
+    executors that computed it. (``DataFrame.checkpoint`` would compute the
+    plan twice, once for the action and once to write it.) Without a
+    checkpoint folder the plan is returned as is.
+    """
+    spark = df.sparkSession
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        return df
+    path = f"{folder.rstrip('/')}/tables/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema

@@ -64,32 +64,48 @@ class Staging:
     jdbc_schema: str = "dwh_stg"
     jdbc_prefix: str = "stg_dce_"
     partitioning: dict = field(default_factory=dict)
-    _checked: set = field(default_factory=set, repr=False)
+    _frames: dict = field(default_factory=dict, repr=False)
+    _absent: set = field(default_factory=set, repr=False)
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        """The staged table with exactly its declared columns, in declared order."""
+        """The staged table with exactly its declared columns, in declared order.
+
+        Each table is bound and checked once per ``Staging``; every stage then
+        shares the same relation, which lets Spark reuse identical exchanges.
+        """
+        if name not in self._frames:
+            self._frames[name] = self._read(name)
+        return self._frames[name]
+
+    def _read(self, name: str) -> DataFrame:
         declared = schemas.ALL[name]
         if self.jdbc_url:
             df = self._jdbc(name)
             check_schema(name, df.schema, declared)
             return df.select(*declared.fieldNames())
         path = self.path(name)
-        if name not in self._checked:
-            check_schema(name, self.spark.read.parquet(path).schema, declared)
-            self._checked.add(name)
+        check_schema(name, self.spark.read.parquet(path).schema, declared)
         return self.spark.read.schema(declared).parquet(path)
 
     def optional(self, name: str) -> DataFrame:
         """Like ``table``, but an empty table of the declared schema when not staged."""
-        try:
-            return self.table(name)
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err) and "TABLE_OR_VIEW_NOT_FOUND" not in str(err):
-                raise
-        return self.spark.createDataFrame([], schemas.ALL[name])
+        if name not in self._frames and name not in self._absent:
+            try:
+                self.table(name)
+            except AnalysisException as err:
+                if "PATH_NOT_FOUND" not in str(err) and "TABLE_OR_VIEW_NOT_FOUND" not in str(err):
+                    raise
+                self._absent.add(name)
+                self._frames[name] = self.spark.createDataFrame([], schemas.ALL[name])
+        return self._frames[name]
+
+    def is_absent(self, name: str) -> bool:
+        """True when ``optional(name)`` found no staged table."""
+        self.optional(name)
+        return name in self._absent
 
     def _jdbc(self, name: str) -> DataFrame:
         reader = (
