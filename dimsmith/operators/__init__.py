@@ -2,7 +2,7 @@
 
 from dimsmith.operators import load
 from dimsmith.operators.lookup import CodeBook, SmallTable, bounded_broadcast, is_bounded
-from dimsmith.operators.reshape import interval_join, pivot_max
+from dimsmith.operators.reshape import interval_join, next_in_order, pivot_max
 from dimsmith.operators.selection import (
     earliest_rows,
     exists_flag,
@@ -21,6 +21,7 @@ __all__ = [
     "is_bounded",
     "latest_rows",
     "load",
+    "next_in_order",
     "one_row_per_key",
     "pivot_max",
     "row_with_greatest",

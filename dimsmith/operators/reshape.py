@@ -1,8 +1,8 @@
-"""Attribute pivots and interval joins."""
+"""Attribute pivots, next-row lookups and interval joins."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,6 +30,40 @@ def pivot_max(
     return out.select(key, *[F.col(str(t)).alias(name) for name, t in tags])
 
 
+def next_in_order(
+    df: DataFrame, key: str, order: str, value: str, out: str, partitions: int | None = None
+) -> DataFrame:
+    """Adds ``out``: ``value`` of the next row of the same ``key`` in ascending ``order``.
+
+    Same result as ``lead(value) over (partition by key order by order)`` for
+    an ``order`` unique within each key, but a key with a huge number of rows
+    is not sent to one task. The rows are range-partitioned on
+    ``(key, order)``, so a hot key spans several partitions; ``lead`` runs
+    within each ``(key, partition)`` piece, and the last row of a piece takes
+    the first row of the key's next piece. A key has at most one piece per
+    range partition, so that second, per-key step is bounded by the
+    partition count.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, key, order).withColumn("__piece", F.spark_partition_id())
+    w = Window.partitionBy(key, "__piece").orderBy(order)
+    local = ranged.withColumns(
+        {out: F.lead(value).over(w), "__last": F.lead(F.lit(1)).over(w).isNull()}
+    )
+    firsts = ranged.groupBy(F.col(key).alias("__fkey"), F.col("__piece").alias("__fpiece")).agg(
+        F.min(F.struct(F.col(order).alias("o"), F.col(value).alias("v"))).alias("__first")
+    )
+    per_key = Window.partitionBy("__fkey").orderBy("__fpiece")
+    following = firsts.select(
+        "__fkey", "__fpiece", F.lead(F.col("__first.v")).over(per_key).alias("__next_first")
+    )
+    cond = F.col(key).eqNullSafe(F.col("__fkey")) & (F.col("__piece") == F.col("__fpiece"))
+    joined = local.join(following, cond, "left")
+    return joined.withColumn(
+        out, F.when(F.col("__last"), F.col("__next_first")).otherwise(F.col(out))
+    ).drop("__piece", "__last", "__fkey", "__fpiece", "__next_first")
+
+
 def interval_join(
     points: DataFrame,
     spans: DataFrame,

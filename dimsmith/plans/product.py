@@ -27,13 +27,13 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimsmith.functions import decode_values, timestamp_ntz, typed_null
 from dimsmith.operators import load
 from dimsmith.operators.lookup import CodeBook, SmallTable, hint_small
-from dimsmith.operators.reshape import interval_join, pivot_max
+from dimsmith.operators.reshape import interval_join, next_in_order, pivot_max
 from dimsmith.plans import codes as C
 from dimsmith.plans.context import DEFAULT_RUN_TS, PipelineInputs, inputs
 from dimsmith.sources.sinks import Warehouse, run_tag
@@ -153,14 +153,14 @@ def plan_spans(plans: DataFrame, accounts: DataFrame, run_ts=DEFAULT_RUN_TS) ->
     computed, even when they overlap or run backwards.
     """
     c = _classified(plans, accounts).where(F.col("account_class").isin("single", "chain"))
-    w = Window.partitionBy("bill_acct_id").orderBy("prod_id")
+    c = next_in_order(c, "bill_acct_id", "prod_id", "prod_actv_date", "__next_actv")
     return c.select(
         "prod_id",
         "bill_acct_id",
         F.when(F.col("trans_prod_id").isNull(), F.col("frst_actv_date"))
         .otherwise(F.col("prod_actv_date"))
         .alias("start_date_plan"),
-        F.coalesce(F.lead("prod_actv_date").over(w), timestamp_ntz(run_ts)).alias("finish_date_plan"),
+        F.coalesce(F.col("__next_actv"), timestamp_ntz(run_ts)).alias("finish_date_plan"),
     )
 
 

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from dimsmith.operators.reshape import next_in_order
 from dimsmith.operators.selection import earliest_rows, exists_flag, latest_rows, one_row_per_key, row_with_greatest
 
 ROWS = st.lists(
@@ -48,3 +49,12 @@ def test_exists_flag_keeps_row_count(spark):
     df = spark.createDataFrame([(1,), (2,), (3,)], "k int")
     other = spark.createDataFrame([(1,), (1,), (None,)], "k int")
     assert bag(exists_flag(df, "k", other, "k", "f")) == Counter([(1, 1), (2, 0), (3, 0)])
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 2)), st.integers(0, 10**6), st.integers(0, 9)),
+                max_size=40, unique_by=lambda r: (r[0], r[1])))
+def test_next_in_order_equals_lead_even_when_keys_span_partitions(spark, rows):
+    df = spark.createDataFrame(rows, "k int, o int, v int")
+    expected = df.withColumn("n", F.lead("v").over(Window.partitionBy("k").orderBy("o")))
+    assert bag(next_in_order(df, "k", "o", "v", "n", partitions=3)) == bag(expected)
