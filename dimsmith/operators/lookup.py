@@ -78,9 +78,10 @@ class CodeBook(SmallTable):
         """Adds code-table columns for ``df[id_col]``; ``outputs`` maps code column to new name.
 
         With ``how="inner"`` rows whose code is NULL or absent from the set drop.
+        The join is on the shared column name, so the result needs no extra
+        projection (``id_col`` moves to the front).
         """
-        tmp = f"__code_{id_col}"
         lookup = self.codes(code_set).select(
-            F.col("code_id").alias(tmp), *[F.col(src).alias(dst) for src, dst in outputs.items()]
+            F.col("code_id").alias(id_col), *[F.col(src).alias(dst) for src, dst in outputs.items()]
         )
-        return df.join(lookup, F.col(id_col) == F.col(tmp), how).drop(tmp)
+        return df.join(lookup, id_col, how)

@@ -163,11 +163,10 @@ def add_offer_spec(fact: DataFrame, offers: SmallTable) -> DataFrame:
     """The line's offer: its specification, type, bundle flag and status; NULLs for unknown offers."""
     o = offers.hinted(
         offers.df.select(
-            F.col("prod_ofr_id").alias("__ofr"), "prod_spec_id", "prod_ofr_tp_id", "is_bndl",
-            F.col("st_id").alias("prod_ofr_st_id"),
-        ).dropDuplicates(["__ofr"])
+            "prod_ofr_id", "prod_spec_id", "prod_ofr_tp_id", "is_bndl", F.col("st_id").alias("prod_ofr_st_id"),
+        ).dropDuplicates(["prod_ofr_id"])
     )
-    return fact.join(o, F.col("prod_ofr_id") == F.col("__ofr"), "left").drop("__ofr")
+    return fact.join(o, "prod_ofr_id", "left")
 
 
 def add_spec_flags(fact: DataFrame, prod_spec) -> DataFrame:
@@ -179,11 +178,11 @@ def add_spec_flags(fact: DataFrame, prod_spec) -> DataFrame:
     s = hint_small(
         prod_spec,
         src.select(
-            F.col("prod_spec_id").alias("__spec"), "is_bill", "is_chrg", "is_inst_rqrd", "is_shpmt_rqrd",
+            "prod_spec_id", "is_bill", "is_chrg", "is_inst_rqrd", "is_shpmt_rqrd",
             F.col("st_id").alias("prod_spec_st_id"),
-        ).dropDuplicates(["__spec"])
+        ).dropDuplicates(["prod_spec_id"])
     )
-    return fact.join(s, F.col("prod_spec_id") == F.col("__spec"), "left").drop("__spec")
+    return fact.join(s, "prod_spec_id", "left")
 
 
 def add_service_spec(fact: DataFrame, bridge, srvc_spec: DataFrame) -> DataFrame:
@@ -195,29 +194,27 @@ def add_service_spec(fact: DataFrame, bridge, srvc_spec: DataFrame) -> DataFrame
     names = srvc_spec.select(F.col("srvc_spec_id").alias("__srvc"), F.col("name").alias("srvc_spec_name")).dropDuplicates(["__srvc"])
     services = (
         src.where(F.col("is_actv") == 1)
-        .select(F.col("prod_spec_id").alias("__bspec"), "srvc_spec_id")
+        .select("prod_spec_id", "srvc_spec_id")
         .join(names, F.col("srvc_spec_id") == F.col("__srvc"), "left")
         .drop("__srvc")
     )
-    return fact.join(hint_small(bridge, services), F.col("prod_spec_id") == F.col("__bspec"), "left").drop("__bspec")
+    return fact.join(hint_small(bridge, services), "prod_spec_id", "left")
 
 
 def add_customer(fact: DataFrame, cust: DataFrame) -> DataFrame:
     """Party role, party and customer type of the line's customer; NULLs when not staged."""
-    c = cust.select(F.col("cust_id").alias("__cust"), "party_role_id", "party_id", "cust_tp_id")
-    return fact.join(c, F.col("cust_id") == F.col("__cust"), "left").drop("__cust")
+    return fact.join(cust.select("cust_id", "party_role_id", "party_id", "cust_tp_id"), "cust_id", "left")
 
 
 def add_by_key(fact: DataFrame, attrs: DataFrame, key: str) -> DataFrame:
-    """Left join of per-key attributes; the key keeps the fact's column."""
-    a = attrs.withColumnRenamed(key, f"__{key}")
-    return fact.join(a, F.col(key) == F.col(f"__{key}"), "left").drop(f"__{key}")
+    """Left join of per-key attributes on the shared key column."""
+    return fact.join(attrs, key, "left")
 
 
 def add_product(fact: DataFrame, summary: DataFrame) -> DataFrame:
     """Product category and plan (as ``prnt_prod_id``) from every product-summary row of the product."""
-    s = summary.select(F.col("prod_id").alias("__sprod"), "product_category", F.col("plan_prod_id").alias("prnt_prod_id"))
-    return fact.join(s, F.col("prod_id") == F.col("__sprod"), "left").drop("__sprod")
+    s = summary.select("prod_id", "product_category", F.col("plan_prod_id").alias("prnt_prod_id"))
+    return fact.join(s, "prod_id", "left")
 
 
 def add_msisdn(fact: DataFrame, msisdn_history: DataFrame) -> DataFrame:
@@ -245,8 +242,7 @@ def add_mnp_flag(fact: DataFrame, codes=C.DEFAULT_CODES) -> DataFrame:
 
 def add_prices(fact: DataFrame, prices: DataFrame, keep_unpriced: bool = False) -> DataFrame:
     """One row per activation price row of the line's product; unpriced lines drop by default."""
-    p = prices.withColumnRenamed("prod_id", "__pprod")
-    return fact.join(p, F.col("prod_id") == F.col("__pprod"), "left" if keep_unpriced else "inner").drop("__pprod")
+    return fact.join(prices, "prod_id", "left" if keep_unpriced else "inner")
 
 
 def plan_prices(fact: DataFrame) -> DataFrame:
@@ -461,7 +457,8 @@ def sales_condo_unit(spark: SparkSession, staging_dir: str) -> DataFrame:
 def sales_prices(spark: SparkSession, staging_dir: str) -> DataFrame:
     inp = inputs(spark, staging_dir)
     items = inp.table("cust_ord_item").select(KEY, "prod_id")
-    return add_prices(items, build_prices(inp.table("prod_prc"), inp.code_book, inp.codes))
+    out = add_prices(items, build_prices(inp.table("prod_prc"), inp.code_book, inp.codes))
+    return out.select(KEY, "prod_id", "activation_prc1", "prc_chrg_tp_name")
 
 
 def sales_fact(spark: SparkSession, staging_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
