@@ -222,7 +222,7 @@ def run_customer_job(inp: PipelineInputs, warehouse: Warehouse, run_ts=DEFAULT_R
     dim = build_customer_dimension(inp, enrich)
     landing = warehouse.landing("dwd_pre_customer")
     landing.append(dim.drop(*LANDING_IGNORED), tag)
-    batch = landing_batch(landing, tag)
+    batch = landing.read_run(tag)
     current_table = warehouse.table("dwd_customer")
     current = current_table.commit(
         load.upsert(_without(current_table.read(), LANDING_IGNORED), batch, [KEY], run_ts), tag
@@ -238,13 +238,6 @@ def run_customer_job(inp: PipelineInputs, warehouse: Warehouse, run_ts=DEFAULT_R
     return {"dwd_pre_customer": landing.read(), "dwd_customer": current, "dwd_hstr_customer": history}
 
 
-def landing_batch(landing, tag: str) -> DataFrame:
-    """This run's rows of a landing table, read back from what was written."""
-    return (
-        landing.spark.read.parquet(f"{landing.root}/{landing.PARTITION}={tag}")
-    )
-
-
 def _without(df: DataFrame | None, names) -> DataFrame | None:
     return None if df is None else df.drop(*names)
 

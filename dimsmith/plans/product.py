@@ -451,7 +451,7 @@ def run_product_job(inp: PipelineInputs, warehouse: Warehouse, run_ts=DEFAULT_RU
     summary = load.upsert(None, ProductStages(inp, run_ts).summary(enrich), [KEY], run_ts)
     landing = warehouse.landing("dwt_pre_prod_summary")
     landing.append(summary, tag)
-    batch = landing.spark.read.parquet(f"{landing.root}/{landing.PARTITION}={tag}")
+    batch = landing.read_run(tag)
     current_table = warehouse.table("dwt_prod_summary")
     current = current_table.commit(load.upsert(current_table.read(), batch, [KEY], run_ts), tag)
     return {"dwt_pre_prod_summary": landing.read(), "dwt_prod_summary": current}

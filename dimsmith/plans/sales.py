@@ -335,7 +335,7 @@ def run_sales_job(inp: PipelineInputs, warehouse: Warehouse, summary: DataFrame,
     fact = loadable(build_sales_fact(inp, summary))
     landing = warehouse.landing("dwf_pre_sales")
     landing.append(load.upsert(None, fact, [KEY], run_ts), tag)
-    batch = landing.spark.read.parquet(f"{landing.root}/{landing.PARTITION}={tag}")
+    batch = landing.read_run(tag)
     current_table = warehouse.table("dwf_sales")
     previous = current_table.read()
     previous = None if previous is None else previous.drop(*LANDING_IGNORED)

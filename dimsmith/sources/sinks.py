@@ -110,7 +110,12 @@ class LandingTable:
     def append(self, df: DataFrame, tag: str) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/{self.PARTITION}={tag}")
 
+    def read_run(self, tag: str) -> DataFrame:
+        """The rows one run appended, read back from what it wrote."""
+        return self.spark.read.parquet(f"{self.root}/{self.PARTITION}={tag}")
+
     def read(self, with_run: bool = False) -> DataFrame | None:
+        """Every run's rows, or None before the first append."""
         if not _exists(self.spark, self.root):
             return None
         df = self.spark.read.parquet(self.root)
