@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimsmith.sources.sinks import materialize
+
 
 def pivot_max(
     df: DataFrame,
@@ -38,25 +40,31 @@ def next_in_order(
     Same result as ``lead(value) over (partition by key order by order)`` for
     an ``order`` unique within each key, but a key with a huge number of rows
     is not sent to one task. The rows are range-partitioned on
-    ``(key, order)``, so a hot key spans several partitions; ``lead`` runs
-    within each ``(key, partition)`` piece, and the last row of a piece takes
-    the first row of the key's next piece. A key has at most one piece per
-    range partition, so that second, per-key step is bounded by the
-    partition count.
+    ``(key, order)``, so a hot key spans several partitions, and tagged with
+    their partition ("piece"). ``lead`` runs within each ``(key, piece)``,
+    and the last row of a piece takes the first row of the key's next piece;
+    a key has at most one piece per range partition, so that per-key step is
+    bounded by the partition count.
+
+    The tagged rows are written once to the shared checkpoint folder and read
+    by both steps: range bounds come from sampling, so two independent range
+    shuffles of the same rows may cut them differently. Without a checkpoint
+    folder the plain window is used.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, key, order).withColumn("__piece", F.spark_partition_id())
-    w = Window.partitionBy(key, "__piece").orderBy(order)
-    local = ranged.withColumns(
-        {out: F.lead(value).over(w), "__last": F.lead(F.lit(1)).over(w).isNull()}
+    spark = df.sparkSession
+    if not (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
+        return df.withColumn(out, F.lead(value).over(Window.partitionBy(key).orderBy(order)))
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = materialize(
+        df.repartitionByRange(n, key, order).withColumn("__piece", F.spark_partition_id()), "next_in_order"
     )
-    firsts = ranged.groupBy(F.col(key).alias("__fkey"), F.col("__piece").alias("__fpiece")).agg(
+    w = Window.partitionBy(key, "__piece").orderBy(order)
+    local = tagged.withColumns({out: F.lead(value).over(w), "__last": F.lead(F.lit(1)).over(w).isNull()})
+    firsts = tagged.groupBy(F.col(key).alias("__fkey"), F.col("__piece").alias("__fpiece")).agg(
         F.min(F.struct(F.col(order).alias("o"), F.col(value).alias("v"))).alias("__first")
     )
     per_key = Window.partitionBy("__fkey").orderBy("__fpiece")
-    following = firsts.select(
-        "__fkey", "__fpiece", F.lead(F.col("__first.v")).over(per_key).alias("__next_first")
-    )
+    following = firsts.select("__fkey", "__fpiece", F.lead(F.col("__first.v")).over(per_key).alias("__next_first"))
     cond = F.col(key).eqNullSafe(F.col("__fkey")) & (F.col("__piece") == F.col("__fpiece"))
     joined = local.join(following, cond, "left")
     return joined.withColumn(

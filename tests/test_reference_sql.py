@@ -1,6 +1,7 @@
 """Each query with reference SQL beside its code equals that SQL, run by DuckDB.
 
-Checked on sf0.01 and on the odd tables, which carry NULLs, repeated rows and repeated keys.
+Checked on sf0.01, on sf0.1 (where range sampling and multi-partition effects appear) and on the odd
+tables, which carry NULLs, repeated rows and repeated keys.
 """
 
 from pathlib import Path
@@ -23,7 +24,7 @@ def _query(name):
     raise LookupError(name)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
 @pytest.mark.parametrize("name", sorted(p.stem for p in SQL_DIR.glob("*.sql")))
 def test_query_matches_reference_sql(spark, name, folder):
     sf_dir = f"{data_root()}/{folder}"
