@@ -32,8 +32,24 @@ def pivot_max(
     return out.select(key, *[F.col(str(t)).alias(name) for name, t in tags])
 
 
+# Rows per key above which a key is split across tasks instead of windowed in one.
+HOT_GROUP_ROWS = 2_000_000
+
+
+def largest_group(df: DataFrame, key: str) -> int:
+    """Row count of the largest ``key`` group (one pre-aggregated count per key, then a max)."""
+    biggest = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).agg(F.max("__n")).first()[0]
+    return biggest or 0
+
+
 def next_in_order(
-    df: DataFrame, key: str, order: str, value: str, out: str, partitions: int | None = None
+    df: DataFrame,
+    key: str,
+    order: str,
+    value: str,
+    out: str,
+    partitions: int | None = None,
+    hot_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Adds ``out``: ``value`` of the next row of the same ``key`` in ascending ``order``.
 
@@ -48,11 +64,15 @@ def next_in_order(
 
     The tagged rows are written once to the shared checkpoint folder and read
     by both steps: range bounds come from sampling, so two independent range
-    shuffles of the same rows may cut them differently. Without a checkpoint
-    folder the plain window is used.
+    shuffles of the same rows may cut them differently.
+
+    The split costs a write and two extra shuffles, so it is taken only when
+    the largest key holds more than ``hot_rows`` rows (one cheap aggregate
+    decides) and a checkpoint folder is set; otherwise the plain window runs.
     """
     spark = df.sparkSession
-    if not (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
+    has_folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not has_folder or largest_group(df, key) <= hot_rows:
         return df.withColumn(out, F.lead(value).over(Window.partitionBy(key).orderBy(order)))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = materialize(

@@ -57,7 +57,7 @@ def test_exists_flag_keeps_row_count(spark):
 def test_next_in_order_equals_lead_even_when_keys_span_partitions(spark, rows):
     df = spark.createDataFrame(rows, "k int, o int, v int")
     expected = df.withColumn("n", F.lead("v").over(Window.partitionBy("k").orderBy("o")))
-    assert bag(next_in_order(df, "k", "o", "v", "n", partitions=3)) == bag(expected)
+    assert bag(next_in_order(df, "k", "o", "v", "n", partitions=3, hot_rows=0)) == bag(expected)
 
 
 def test_next_in_order_equals_lead_on_a_full_product_table(spark):
@@ -65,5 +65,5 @@ def test_next_in_order_equals_lead_on_a_full_product_table(spark):
 
     prod = spark.read.parquet(f"{data_root()}/sf0.1/prod.parquet").select("bill_acct_id", "prod_id", "prod_actv_date")
     expected = prod.withColumn("n", F.lead("prod_actv_date").over(Window.partitionBy("bill_acct_id").orderBy("prod_id")))
-    got = next_in_order(prod, "bill_acct_id", "prod_id", "prod_actv_date", "n", partitions=16)
+    got = next_in_order(prod, "bill_acct_id", "prod_id", "prod_actv_date", "n", partitions=16, hot_rows=0)
     assert bag(got.select(*expected.columns)) == bag(expected)
