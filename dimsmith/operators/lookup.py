@@ -43,6 +43,16 @@ class SmallTable:
         """``df``, derived from this table, hinted for broadcast when the table is small."""
         return F.broadcast(df) if self.small else df
 
+    def distinct_hinted(self, df: DataFrame, subset: list[str] | None = None) -> DataFrame:
+        """``df`` without repeated rows (or repeated ``subset`` values), hinted like ``hinted``.
+
+        A proven-small table is deduplicated inside one partition, which needs
+        no shuffle; a large one is deduplicated the usual, shuffled way.
+        """
+        if self.small:
+            return F.broadcast(df.coalesce(1).dropDuplicates(subset))
+        return df.dropDuplicates(subset)
+
 
 def hint_small(source, derived: DataFrame | None = None) -> DataFrame:
     """``derived`` (default: the source) hinted for broadcast when ``source`` is proven small.
@@ -60,12 +70,8 @@ class CodeBook(SmallTable):
 
     def codes(self, code_set: str) -> DataFrame:
         """Distinct ``(code_id, name, shrt_code)`` rows of one code set."""
-        d = (
-            self.df.where(F.col("ent_code_name") == code_set)
-            .select("code_id", "name", "shrt_code")
-            .distinct()
-        )
-        return self.hinted(d)
+        d = self.df.where(F.col("ent_code_name") == code_set).select("code_id", "name", "shrt_code")
+        return self.distinct_hinted(d)
 
     def decode(
         self,

@@ -65,9 +65,7 @@ def live_products(prod: DataFrame, codes=C.DEFAULT_CODES) -> DataFrame:
 
 def build_clean_plans(prod: DataFrame, offers: SmallTable, codes=C.DEFAULT_CODES) -> DataFrame:
     """Live products on plan offers, with ``decoded_st_id`` priority; unknown offers drop."""
-    plan_offers = offers.hinted(
-        offers.df.where(F.col("is_quote_tmplt") == 1).select("prod_ofr_id").distinct()
-    )
+    plan_offers = offers.distinct_hinted(offers.df.where(F.col("is_quote_tmplt") == 1).select("prod_ofr_id"))
     plans = live_products(prod, codes).join(plan_offers, "prod_ofr_id", "inner")
     return plans.select(
         *CLEAN_PLAN_COLUMNS,
@@ -169,13 +167,11 @@ def plan_spans(plans: DataFrame, accounts: DataFrame, run_ts=DEFAULT_RUN_TS) ->
 
 def _addon_offers(offers: SmallTable, codes) -> DataFrame:
     """Offers that are neither plans nor SIM-card orders."""
-    return offers.hinted(
+    return offers.distinct_hinted(
         offers.df.where(
             ~F.col("prod_ofr_id").isin(list(codes.sim_offers))
             & (F.coalesce(F.col("is_quote_tmplt"), F.lit(0)) == 0)
-        )
-        .select("prod_ofr_id")
-        .distinct()
+        ).select("prod_ofr_id")
     )
 
 
@@ -217,9 +213,7 @@ def orphan_products(
 
 def sim_orders(prod: DataFrame, offers: SmallTable, codes=C.DEFAULT_CODES) -> DataFrame:
     """Live SIM-card order products on staged offers, with their parent as plan."""
-    sim = offers.hinted(
-        offers.df.where(F.col("prod_ofr_id").isin(list(codes.sim_offers))).select("prod_ofr_id").distinct()
-    )
+    sim = offers.distinct_hinted(offers.df.where(F.col("prod_ofr_id").isin(list(codes.sim_offers))).select("prod_ofr_id"))
     p = live_products(prod, codes).join(sim, "prod_ofr_id", "inner")
     return p.withColumn("plan_prod_id", F.col("prnt_prod_id")).select(*PRODUCT_COLUMNS)
 
@@ -241,11 +235,12 @@ def _with_candidate_flag(total: DataFrame, offers: SmallTable, codes) -> DataFra
     A candidate has no plan, is not a SIM-card order and sits on a staged
     offer that is not a plan offer (NULL ``is_quote_tmplt`` counts as 0).
     """
-    not_plan = offers.hinted(
+    not_plan = offers.distinct_hinted(
         offers.df.select(
             F.col("prod_ofr_id").alias("__ofr"),
             (F.coalesce(F.col("is_quote_tmplt"), F.lit(0)) != 1).alias("__not_plan"),
-        ).dropDuplicates(["__ofr"])
+        ),
+        ["__ofr"],
     )
     t = total.join(not_plan, F.col("prod_ofr_id") == F.col("__ofr"), "left")
     is_candidate = (
@@ -350,9 +345,9 @@ def add_localized_names(df: DataFrame, translations, offers: SmallTable, codes=C
 
 def add_is_plan(df: DataFrame, offers: SmallTable) -> DataFrame:
     """``is_plan``: the offer's ``is_quote_tmplt``, NULL (or no offer) as 0."""
-    flags = offers.hinted(
-        offers.df.select(F.col("prod_ofr_id").alias("__plan_ofr"), F.col("is_quote_tmplt").alias("__is_plan"))
-        .dropDuplicates(["__plan_ofr"])
+    flags = offers.distinct_hinted(
+        offers.df.select(F.col("prod_ofr_id").alias("__plan_ofr"), F.col("is_quote_tmplt").alias("__is_plan")),
+        ["__plan_ofr"],
     )
     out = df.join(flags, F.col("prod_ofr_id") == F.col("__plan_ofr"), "left")
     return out.withColumn("is_plan", F.coalesce(F.col("__is_plan"), F.lit(0))).drop("__plan_ofr", "__is_plan")

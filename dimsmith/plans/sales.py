@@ -21,7 +21,7 @@ from dimsmith.functions import null_if_text
 from dimsmith.operators import load
 from dimsmith.operators.lookup import CodeBook, SmallTable, hint_small
 from dimsmith.operators.reshape import pivot_max
-from dimsmith.operators.selection import earliest_rows, latest_rows
+from dimsmith.operators.selection import earliest_rows, latest_rows, row_with_greatest
 from dimsmith.plans import codes as C
 from dimsmith.plans.context import DEFAULT_RUN_TS, PipelineInputs, inputs
 from dimsmith.plans.product import ProductStages
@@ -50,10 +50,13 @@ def active_attributes(char_vals: DataFrame, char_id: int) -> DataFrame:
 def build_referrals(char_vals: DataFrame, code_book: CodeBook, codes=C.DEFAULT_CODES) -> DataFrame:
     """Per order: the active referral attribute with the highest value id, with its short code.
 
-    Repeated identical rows count once.
+    Rows sharing a ``cust_ord_char_val_id`` are copies of one row, so the
+    highest id names one row: a single grouped maximum, combined map-side.
     """
-    latest = latest_rows(active_attributes(char_vals, codes.referral_char), ["cust_ord_id"], "cust_ord_char_val_id")
-    refs = latest.select("cust_ord_id", F.col("char_id").alias("gnl_char_id"), F.col("val").alias("refer_val")).distinct()
+    top = row_with_greatest(
+        active_attributes(char_vals, codes.referral_char), "cust_ord_id", "cust_ord_char_val_id", ["char_id", "val"]
+    )
+    refs = top.select("cust_ord_id", F.col("char_id").alias("gnl_char_id"), F.col("val").alias("refer_val"))
     return code_book.decode(refs, "gnl_char_id", C.GNL_CHAR, {"shrt_code": "refer_shrt_code"}, "left").select(
         "cust_ord_id", "gnl_char_id", "refer_val", "refer_shrt_code"
     )
@@ -74,9 +77,14 @@ def build_broadband_providers(char_vals: DataFrame, codes=C.DEFAULT_CODES) -> Da
 
 
 def build_order_mnp(char_vals: DataFrame, codes=C.DEFAULT_CODES) -> DataFrame:
-    """Per order: the active number-portability value with the highest value id, as stored text."""
-    latest = latest_rows(active_attributes(char_vals, codes.order_mnp_char), ["cust_ord_id"], "cust_ord_char_val_id")
-    return latest.select("cust_ord_id", F.col("val").alias("is_mnp")).distinct()
+    """Per order: the active number-portability value with the highest value id, as stored text.
+
+    One grouped maximum, as for referrals: rows sharing the id are copies.
+    """
+    top = row_with_greatest(
+        active_attributes(char_vals, codes.order_mnp_char), "cust_ord_id", "cust_ord_char_val_id", ["val"]
+    )
+    return top.select("cust_ord_id", F.col("val").alias("is_mnp"))
 
 
 def build_order_attributes(char_vals: DataFrame, codes=C.DEFAULT_CODES) -> DataFrame:
@@ -161,10 +169,11 @@ def add_labels(fact: DataFrame, code_book: CodeBook) -> DataFrame:
 
 def add_offer_spec(fact: DataFrame, offers: SmallTable) -> DataFrame:
     """The line's offer: its specification, type, bundle flag and status; NULLs for unknown offers."""
-    o = offers.hinted(
+    o = offers.distinct_hinted(
         offers.df.select(
             "prod_ofr_id", "prod_spec_id", "prod_ofr_tp_id", "is_bndl", F.col("st_id").alias("prod_ofr_st_id"),
-        ).dropDuplicates(["prod_ofr_id"])
+        ),
+        ["prod_ofr_id"],
     )
     return fact.join(o, "prod_ofr_id", "left")
 
