@@ -26,10 +26,11 @@ def version_time():
 def latest_versions(items: DataFrame) -> DataFrame:
     """Per line, the distinct rows stamped at its greatest ``coalesce(udate, cdate)``; ties all kept.
 
-    The join behind ``latest_rows`` leaves the rows hash-partitioned by the
-    line id, which already clusters them for the ``distinct``.
+    Copies are removed first: the ``distinct`` is combined map-side, so even
+    a row exported a huge number of times reaches the join with its line's
+    latest time as one row.
     """
-    return latest_rows(items, [KEY], version_time()).distinct()
+    return latest_rows(items.distinct(), [KEY], version_time())
 
 
 def superseded_rows(items: DataFrame, latest: DataFrame | None = None) -> DataFrame:

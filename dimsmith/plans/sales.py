@@ -69,8 +69,10 @@ def build_broadband_providers(char_vals: DataFrame, codes=C.DEFAULT_CODES) -> Da
     The two-character text ``""`` becomes NULL only after choosing the
     earliest, so an earliest ``""`` hides later values.
     """
-    cand = active_attributes(char_vals, codes.broadband_provider_char)
-    earliest = earliest_rows(cand, ["cust_ord_id"], F.coalesce(F.col("udate"), F.col("cdate")))
+    cand = active_attributes(char_vals, codes.broadband_provider_char).select(
+        "cust_ord_id", "val", F.coalesce(F.col("udate"), F.col("cdate")).alias("__at")
+    ).distinct()
+    earliest = earliest_rows(cand, ["cust_ord_id"], "__at")
     return earliest.select(
         "cust_ord_id", null_if_text(F.col("val"), codes.empty_value_marker).alias("bb_provider")
     ).distinct()
