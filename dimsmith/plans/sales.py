@@ -336,10 +336,10 @@ def loadable(fact: DataFrame) -> DataFrame:
 def run_sales_job(inp: PipelineInputs, warehouse: Warehouse, summary: DataFrame, run_ts=DEFAULT_RUN_TS) -> dict:
     """The nightly sales load; returns the written tables.
 
-    The fact is written once to the shared checkpoint folder, cutting its
-    31-join lineage before the three loads read it. Then: append to
-    ``dwf_pre_sales``, upsert ``dwf_sales`` by ``cust_ord_item_id`` (all of a
-    line's rows replaced together) and version ``dwf_hstr_sales`` on
+    The stamped fact is computed once, as this run's rows of ``dwf_pre_sales``;
+    the current-state upsert of ``dwf_sales`` by ``cust_ord_item_id`` (all of a
+    line's rows replaced together) reads them back from there, and
+    ``dwf_hstr_sales`` is versioned from the committed current table on
     ``coi_udate``, else ``coi_cdate``, without ``etl_date``.
     """
     tag = run_tag(run_ts)

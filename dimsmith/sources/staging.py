@@ -17,6 +17,17 @@ from pyspark.sql import types as T
 from dimsmith.sources import schemas
 
 
+def _is_missing_table(err: Exception) -> bool:
+    """True for a missing parquet path, or a JDBC table the database does not know."""
+    text = str(err)
+    if isinstance(err, AnalysisException):
+        return "PATH_NOT_FOUND" in text or "TABLE_OR_VIEW_NOT_FOUND" in text
+    lowered = text.lower()
+    return ("relation" in lowered and "does not exist" in lowered) or "no such table" in lowered or (
+        "table or view does not exist" in lowered
+    )
+
+
 class StagingSchemaError(ValueError):
     """A staged table does not carry the declared columns and types."""
 
@@ -95,8 +106,8 @@ class Staging:
         if name not in self._frames and name not in self._absent:
             try:
                 self.table(name)
-            except AnalysisException as err:
-                if "PATH_NOT_FOUND" not in str(err) and "TABLE_OR_VIEW_NOT_FOUND" not in str(err):
+            except Exception as err:
+                if not _is_missing_table(err):
                     raise
                 self._absent.add(name)
                 self._frames[name] = self.spark.createDataFrame([], schemas.ALL[name])
