@@ -6,24 +6,34 @@ batch job (greatest ``coalesce(udate, cdate)`` per line, distinct rows, ties
 kept). That rule is associative, commutative and idempotent, so the final
 table does not depend on arrival order or batch boundaries, a late older
 version never replaces a newer one, and replaying a batch after a restart
-changes nothing. Progress is kept in the stream's checkpoint folder, and
-every merge writes a new table version, never over the version it reads.
+changes nothing. Progress is kept in the stream's checkpoint folder.
+
+The current table is split into hash buckets of the line id. A small commit
+log names the newest folder of each bucket; a micro-batch reads and rewrites
+only the buckets its lines fall in, into new folders, so its cost follows the
+batch, not the table, and nothing that a reader may be reading is overwritten.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dimsmith.plans.orders import latest_versions
+from dimsmith.plans.orders import KEY, latest_versions
 from dimsmith.sources import schemas
-from dimsmith.sources.sinks import VersionedTable, shared_folder
+from dimsmith.sources.sinks import shared_folder
+
+SCHEMA = schemas.CORE["cust_ord_item"]
+LOG_SCHEMA = "bucket int, path string, epoch bigint, committed_at timestamp_ntz"
 
 
 class OrderItemStream:
-    """Streams order-line files from ``source_dir`` into a versioned current table under ``root``."""
+    """Streams order-line files from ``source_dir`` into a bucketed current table under ``root``."""
 
     def __init__(
         self,
@@ -32,25 +42,48 @@ class OrderItemStream:
         root: str,
         file_glob: str = "*.parquet",
         max_files_per_trigger: int | None = None,
+        buckets: int = 64,
     ):
         self.spark = spark
         self.source_dir = source_dir
         self.root = root.rstrip("/")
         self.file_glob = file_glob
         self.max_files_per_trigger = max_files_per_trigger
-        self.table = VersionedTable(spark, f"{self.root}/current")
+        self.buckets = buckets
+        self.log = f"{self.root}/_buckets"
         self.checkpoint = f"{self.root}/_checkpoint"
 
+    def _with_bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("__bucket", F.pmod(F.xxhash64(KEY), F.lit(self.buckets)).cast("int"))
+
+    def bucket_paths(self) -> dict[int, str]:
+        """The newest committed folder of every bucket (at most ``buckets`` entries)."""
+        try:
+            log = self.spark.read.parquet(self.log)
+        except AnalysisException:
+            return {}
+        newest = log.groupBy("bucket").agg(F.max_by("path", F.struct("epoch", "committed_at")).alias("path"))
+        return {r["bucket"]: r["path"] for r in newest.collect()}
+
     def _merge(self, batch: DataFrame, epoch_id: int) -> None:
-        current = self.table.read()
-        rows = batch if current is None else current.unionByName(batch)
-        self.table.commit(latest_versions(rows), f"epoch{epoch_id:010d}")
+        spark = batch.sparkSession
+        rows = self._with_bucket(batch)
+        touched = sorted(r[0] for r in rows.select("__bucket").distinct().collect())
+        if not touched:
+            return
+        current = self.bucket_paths()
+        merged = rows.drop("__bucket")
+        old = [current[b] for b in touched if b in current]
+        if old:
+            merged = merged.unionByName(spark.read.schema(SCHEMA).parquet(*old))
+        out = f"{self.root}/versions/epoch={epoch_id:010d}-{uuid.uuid4().hex[:12]}"
+        self._with_bucket(latest_versions(merged)).write.partitionBy("__bucket").parquet(out)
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        entries = [(b, f"{out}/__bucket={b}", epoch_id, now) for b in touched]
+        spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log)
 
     def start(self, available_now: bool = True) -> StreamingQuery:
-        reader = (
-            self.spark.readStream.schema(schemas.CORE["cust_ord_item"])
-            .option("pathGlobFilter", self.file_glob)
-        )
+        reader = self.spark.readStream.schema(SCHEMA).option("pathGlobFilter", self.file_glob)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
         writer = (
@@ -61,8 +94,12 @@ class OrderItemStream:
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 
-    def current(self) -> DataFrame | None:
-        return self.table.read()
+    def current(self) -> DataFrame:
+        """The current order-line table (empty before the first batch)."""
+        paths = list(self.bucket_paths().values())
+        if not paths:
+            return self.spark.createDataFrame([], SCHEMA)
+        return self.spark.read.schema(SCHEMA).parquet(*paths)
 
 
 def order_item_change_stream(spark: SparkSession, staging_dir: str) -> DataFrame:
@@ -70,5 +107,4 @@ def order_item_change_stream(spark: SparkSession, staging_dir: str) -> DataFrame
     root = f"{shared_folder(spark)}/order_item_stream-{uuid.uuid4().hex[:12]}"
     stream = OrderItemStream(spark, staging_dir, root, file_glob="cust_ord_item.parquet")
     stream.start().awaitTermination()
-    current = stream.current()
-    return current if current is not None else spark.createDataFrame([], schemas.CORE["cust_ord_item"])
+    return stream.current()
