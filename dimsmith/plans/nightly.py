@@ -21,12 +21,18 @@ from dimsmith.plans.sales import run_sales_job
 from dimsmith.sources.sinks import Warehouse, shared_folder
 
 
-def run_nightly(inp: PipelineInputs, warehouse: Warehouse, run_ts=DEFAULT_RUN_TS) -> dict[str, DataFrame]:
-    """Runs the three jobs and the order-line quarantine; returns every written table."""
+def run_nightly(
+    inp: PipelineInputs, warehouse: Warehouse, run_ts=DEFAULT_RUN_TS, enrich: bool = False
+) -> dict[str, DataFrame]:
+    """Runs the three jobs and the order-line quarantine; returns every written table.
+
+    With ``enrich`` the customer dimension and product summary also carry the
+    columns that come from optional staging tables.
+    """
     tables = {}
-    tables.update(run_product_job(inp, warehouse, run_ts))
+    tables.update(run_product_job(inp, warehouse, run_ts, enrich))
     tables.update(run_sales_job(inp, warehouse, tables["dwt_prod_summary"], run_ts))
-    tables.update(run_customer_job(inp, warehouse, run_ts))
+    tables.update(run_customer_job(inp, warehouse, run_ts, enrich))
     tables["stg_cust_ord_item_superseded"] = run_quarantine(inp, warehouse, run_ts)
     return tables
 

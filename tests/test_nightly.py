@@ -45,3 +45,10 @@ def test_current_tables_keep_keys_unique_where_the_key_is_unique(spark, scratch,
     assert cur.select("cust_id").distinct().count() == cur.count()
     hist = tables["dwd_hstr_customer"].where("is_current_record = 1")
     assert hist.groupBy("cust_id").count().where("count > 1").count() == 0
+
+
+def test_enriched_night_adds_optional_columns(spark, scratch, sf0001):
+    tables = run_nightly(inputs(spark, sf0001), Warehouse(spark, f"{scratch}/warehouse"), RUN, enrich=True)
+    assert {"is_prg_memb", "pref_lang", "invalid_email", "credit_card_count"} <= set(tables["dwd_customer"].columns)
+    assert {"prod_name_en", "srvc_spec_id", "rsrc_spec_id"} <= set(tables["dwt_prod_summary"].columns)
+    assert tables["dwd_customer"].where("is_prg_memb <> 0").count() == 0
