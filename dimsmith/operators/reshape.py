@@ -92,6 +92,20 @@ def next_in_order(
     ).drop("__piece", "__last", "__fkey", "__fpiece", "__next_first")
 
 
+def month_index(col) -> "F.Column":
+    """Months since 1970-01 of a timestamp, a coarse time bucket for interval joins."""
+    return (F.year(col) - 1970) * 12 + F.month(col) - 1
+
+
+def span_months(start, finish) -> "F.Column":
+    """The month buckets a span ``[start, finish)`` touches; empty for NULL or non-positive spans."""
+    first, last = month_index(start), month_index(finish)
+    return F.when(
+        F.col(start).isNotNull() & F.col(finish).isNotNull() & (F.col(start) < F.col(finish)),
+        F.sequence(first, last),
+    ).otherwise(F.array().cast("array<int>"))
+
+
 def interval_join(
     points: DataFrame,
     spans: DataFrame,
@@ -101,18 +115,33 @@ def interval_join(
     start: str,
     finish: str,
     how: str = "left",
+    point_filter=None,
+    hot_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Joins each point to the spans of its key with ``start <= t < finish``.
 
     The key equality makes this a hash or sort-merge join with a range
     residual, never a nested loop: the work is the points times the spans of
-    each key. A point on a span's finish belongs to the next span; overlapping
-    spans give several rows; with ``how="left"`` a point without a span keeps
-    one row with NULL span columns. Column names of the two sides must differ.
+    each key. When some key holds more than ``hot_rows`` spans (one cheap
+    aggregate decides), each span is also exploded into the months it
+    touches and the join matches on the month too, so a point is compared
+    only with spans around its own time; the matches are the same. A point
+    on a span's finish belongs to the next span; overlapping spans give
+    several rows; with ``how="left"`` a point without a span keeps one row
+    with NULL span columns. ``point_filter`` (a condition on the points)
+    limits which points may match at all. Column names of the two sides must
+    differ.
     """
     cond = (
         (F.col(point_key) == F.col(span_key))
         & (F.col(start) <= F.col(t))
         & (F.col(t) < F.col(finish))
     )
-    return points.join(spans, cond, how)
+    if point_filter is not None:
+        cond = point_filter & cond
+    if largest_group(spans, span_key) <= hot_rows:
+        return points.join(spans, cond, how)
+    spans = spans.withColumn("__span_month", F.explode(span_months(start, finish)))
+    points = points.withColumn("__point_month", month_index(t))
+    joined = points.join(spans, cond & (F.col("__point_month") == F.col("__span_month")), how)
+    return joined.drop("__point_month", "__span_month")

@@ -283,21 +283,18 @@ def merge_plans(total: DataFrame, offers: SmallTable, spans: DataFrame, plans: D
     """Every summary product with its final plan and that plan's offer.
 
     Products that already have a plan keep it; candidates take their span
-    plans. All products pass one left join to the spans whose condition
-    includes the candidate flag, so the product set is read once.
+    plans. All products pass one left interval join to the spans whose
+    condition includes the candidate flag, so the product set is read once.
     ``plan_prod_ofr_id`` is the offer of the clean plan (on any account)
     whose ``prod_id`` is the plan; a NULL plan matches nothing, so product 0
     is an ordinary key.
     """
     flagged = _with_candidate_flag(total, offers, codes)
-    s = _span_columns(spans)
-    cond = (
-        F.col("__candidate")
-        & (F.col("bill_acct_id") == F.col("__span_acct"))
-        & (F.col("__start") <= F.col("cdate"))
-        & (F.col("cdate") < F.col("__finish"))
+    joined = interval_join(
+        flagged, _span_columns(spans), "bill_acct_id", "__span_acct", "cdate", "__start", "__finish",
+        point_filter=F.col("__candidate"),
     )
-    merged = flagged.join(s, cond, "left").withColumn(
+    merged = joined.withColumn(
         "plan_prod_id", F.when(F.col("__candidate"), F.col("__span_plan")).otherwise(F.col("plan_prod_id"))
     ).select(*PRODUCT_COLUMNS)
     plan_offer = plans.select(F.col("prod_id").alias("__plan"), F.col("prod_ofr_id").alias("plan_prod_ofr_id"))

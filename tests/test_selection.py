@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from dimsmith.operators.reshape import next_in_order
+from dimsmith.operators.reshape import interval_join, next_in_order
 from dimsmith.operators.selection import earliest_rows, exists_flag, latest_rows, one_row_per_key, row_with_greatest
 
 ROWS = st.lists(
@@ -67,3 +67,21 @@ def test_next_in_order_equals_lead_on_a_full_product_table(spark):
     expected = prod.withColumn("n", F.lead("prod_actv_date").over(Window.partitionBy("bill_acct_id").orderBy("prod_id")))
     got = next_in_order(prod, "bill_acct_id", "prod_id", "prod_actv_date", "n", partitions=16, hot_rows=0)
     assert bag(got.select(*expected.columns)) == bag(expected)
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 2), st.integers(0, 40)), max_size=15),
+    st.lists(st.tuples(st.integers(0, 2), st.one_of(st.none(), st.integers(0, 40)), st.one_of(st.none(), st.integers(0, 40))), max_size=10),
+)
+def test_month_bucketed_interval_join_equals_the_plain_one(spark, points, spans):
+    import datetime as dt
+
+    def day(n):
+        return None if n is None else dt.datetime(2024, 1, 1) + dt.timedelta(days=n * 9)
+
+    p = spark.createDataFrame([(i, k, day(t)) for i, (k, t) in enumerate(points)], "pid int, pk int, t timestamp_ntz")
+    s = spark.createDataFrame([(j, k, day(a), day(b)) for j, (k, a, b) in enumerate(spans)], "sid int, sk int, st timestamp_ntz, fin timestamp_ntz")
+    plain = interval_join(p, s, "pk", "sk", "t", "st", "fin")
+    bucketed = interval_join(p, s, "pk", "sk", "t", "st", "fin", hot_rows=0)
+    assert bag(bucketed.select(*plain.columns)) == bag(plain)
