@@ -50,6 +50,7 @@ def next_in_order(
     out: str,
     partitions: int | None = None,
     hot_rows: int = HOT_GROUP_ROWS,
+    largest: int | None = None,
 ) -> DataFrame:
     """Adds ``out``: ``value`` of the next row of the same ``key`` in ascending ``order``.
 
@@ -68,11 +69,12 @@ def next_in_order(
 
     The split costs a write and two extra shuffles, so it is taken only when
     the largest key holds more than ``hot_rows`` rows (one cheap aggregate
-    decides) and a checkpoint folder is set; otherwise the plain window runs.
+    decides, unless the caller already knows the ``largest`` group size) and a
+    checkpoint folder is set; otherwise the plain window runs.
     """
     spark = df.sparkSession
     has_folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not has_folder or largest_group(df, key) <= hot_rows:
+    if not has_folder or (largest if largest is not None else largest_group(df, key)) <= hot_rows:
         return df.withColumn(out, F.lead(value).over(Window.partitionBy(key).orderBy(order)))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = materialize(
@@ -117,13 +119,14 @@ def interval_join(
     how: str = "left",
     point_filter=None,
     hot_rows: int = HOT_GROUP_ROWS,
+    largest: int | None = None,
 ) -> DataFrame:
     """Joins each point to the spans of its key with ``start <= t < finish``.
 
     The key equality makes this a hash or sort-merge join with a range
     residual, never a nested loop: the work is the points times the spans of
     each key. When some key holds more than ``hot_rows`` spans (one cheap
-    aggregate decides), each span is also exploded into the months it
+    aggregate decides, unless the caller passes the ``largest`` count), each span is also exploded into the months it
     touches and the join matches on the month too, so a point is compared
     only with spans around its own time; the matches are the same. A point
     on a span's finish belongs to the next span; overlapping spans give
@@ -139,7 +142,7 @@ def interval_join(
     )
     if point_filter is not None:
         cond = point_filter & cond
-    if largest_group(spans, span_key) <= hot_rows:
+    if (largest if largest is not None else largest_group(spans, span_key)) <= hot_rows:
         return points.join(spans, cond, how)
     spans = spans.withColumn("__span_month", F.explode(span_months(start, finish)))
     points = points.withColumn("__point_month", month_index(t))

@@ -142,7 +142,13 @@ def resolve_plans(plans: DataFrame, accounts: DataFrame) -> DataFrame:
     return c.where(keep).select(*CLEAN_PLAN_COLUMNS, typed_null("bigint").alias("plan_prod_id"))
 
 
-def plan_spans(plans: DataFrame, accounts: DataFrame, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+def largest_spanned_account(accounts: DataFrame) -> int:
+    """Most plans on one single or chain account: the size of the largest span group."""
+    top = accounts.where(F.col("account_class").isin("single", "chain")).agg(F.max("n_plans")).first()[0]
+    return top or 0
+
+
+def plan_spans(plans: DataFrame, accounts: DataFrame, run_ts=DEFAULT_RUN_TS, largest: int | None = None) -> DataFrame:
     """Validity span of each plan on single and chain accounts.
 
     Start is ``frst_actv_date`` for an original plan, else ``prod_actv_date``.
@@ -151,7 +157,7 @@ def plan_spans(plans: DataFrame, accounts: DataFrame, run_ts=DEFAULT_RUN_TS) ->
     computed, even when they overlap or run backwards.
     """
     c = _classified(plans, accounts).where(F.col("account_class").isin("single", "chain"))
-    c = next_in_order(c, "bill_acct_id", "prod_id", "prod_actv_date", "__next_actv")
+    c = next_in_order(c, "bill_acct_id", "prod_id", "prod_actv_date", "__next_actv", largest=largest)
     return c.select(
         "prod_id",
         "bill_acct_id",
@@ -260,26 +266,36 @@ def _span_columns(spans: DataFrame) -> DataFrame:
     )
 
 
-def assign_by_span(candidates: DataFrame, spans: DataFrame) -> DataFrame:
+def assign_by_span(candidates: DataFrame, spans: DataFrame, largest: int | None = None) -> DataFrame:
     """Each candidate with the plan of every account span that holds its ``cdate``.
 
     A candidate without a match, NULL account included, keeps one row with a
     NULL plan; overlapping spans give several rows.
     """
     joined = interval_join(
-        candidates.drop("plan_prod_id"), _span_columns(spans), "bill_acct_id", "__span_acct", "cdate", "__start", "__finish"
+        candidates.drop("plan_prod_id"), _span_columns(spans), "bill_acct_id", "__span_acct", "cdate", "__start", "__finish",
+        largest=largest,
     )
     return joined.withColumn("plan_prod_id", F.col("__span_plan")).select(*PRODUCT_COLUMNS)
 
 
-def assigned_plans(total: DataFrame, offers: SmallTable, spans: DataFrame, codes=C.DEFAULT_CODES) -> DataFrame:
+def assigned_plans(
+    total: DataFrame, offers: SmallTable, spans: DataFrame, codes=C.DEFAULT_CODES, largest: int | None = None
+) -> DataFrame:
     """``(prod_id, plan_prod_id)`` for every candidate: its plans by time span, or one NULL."""
     flagged = _with_candidate_flag(total, offers, codes)
     candidates = flagged.where(F.col("__candidate")).drop("__candidate")
-    return assign_by_span(candidates, spans).select("prod_id", "plan_prod_id")
+    return assign_by_span(candidates, spans, largest).select("prod_id", "plan_prod_id")
 
 
-def merge_plans(total: DataFrame, offers: SmallTable, spans: DataFrame, plans: DataFrame, codes=C.DEFAULT_CODES) -> DataFrame:
+def merge_plans(
+    total: DataFrame,
+    offers: SmallTable,
+    spans: DataFrame,
+    plans: DataFrame,
+    codes=C.DEFAULT_CODES,
+    largest: int | None = None,
+) -> DataFrame:
     """Every summary product with its final plan and that plan's offer.
 
     Products that already have a plan keep it; candidates take their span
@@ -293,6 +309,7 @@ def merge_plans(total: DataFrame, offers: SmallTable, spans: DataFrame, plans: D
     joined = interval_join(
         flagged, _span_columns(spans), "bill_acct_id", "__span_acct", "cdate", "__start", "__finish",
         point_filter=F.col("__candidate"),
+        largest=largest,
     )
     merged = joined.withColumn(
         "plan_prod_id", F.when(F.col("__candidate"), F.col("__span_plan")).otherwise(F.col("plan_prod_id"))
@@ -405,13 +422,17 @@ class ProductStages:
     def total(self) -> DataFrame:
         return total_products(self.resolved, self.with_parent, self.orphans, self.sims)
 
+    @cached_property
+    def largest_account(self) -> int:
+        return largest_spanned_account(self.accounts)
+
     @cached_property
     def spans(self) -> DataFrame:
-        return plan_spans(self.plans, self.accounts, self.run_ts)
+        return plan_spans(self.plans, self.accounts, self.run_ts, self.largest_account)
 
     @cached_property
     def merged(self) -> DataFrame:
-        return merge_plans(self.total, self.inp.offers, self.spans, self.plans, self.inp.codes)
+        return merge_plans(self.total, self.inp.offers, self.spans, self.plans, self.inp.codes, self.largest_account)
 
     def summary(self, enrich: bool = False) -> DataFrame:
         """The product summary without its load stamp."""
@@ -505,7 +526,7 @@ def product_plan_spans(spark: SparkSession, staging_dir: str, run_ts=DEFAULT_RUN
 
 def product_assign_plan(spark: SparkSession, staging_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     st = _stages(spark, staging_dir, run_ts)
-    return assigned_plans(st.total, st.inp.offers, st.spans, st.inp.codes)
+    return assigned_plans(st.total, st.inp.offers, st.spans, st.inp.codes, st.largest_account)
 
 
 def product_merge_plan(spark: SparkSession, staging_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
