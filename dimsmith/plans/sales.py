@@ -6,7 +6,7 @@ the fact partitioned by that key between them: order-level attributes on
 ``cust_ord_id``, product-level ones on ``prod_id``. Code and offer tables are
 broadcast after a size check.
 
-The fact's grain is the reference grain: a line is repeated per active
+The fact's grain is deliberate: a line is repeated per active
 service, per price row of charge types 1 and 2, per product-summary row
 (overlapping plan spans), per earliest broadband-provider value and per
 latest condominium unit. The parent plan price sums over that grain.
