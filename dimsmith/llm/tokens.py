@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 TEXTS_AT_ONCE = 200
 
 
@@ -41,7 +41,7 @@ class WordEncoder:
                 split[word] = (stem, word[len(stem) :])
             else:
                 new.append(word)
-        parts = {p for pair in split.values() for p in pair} - self.known.keys()
+        parts = {p for pair in split.values() for p in pair if p not in self.known}
         self._encode([*new, *parts.difference(new)])
         for word, (stem, end) in split.items():
             self.known[word] = self.known[stem] + self.known[end]
@@ -51,7 +51,7 @@ class WordEncoder:
         if len(self.known) > KNOWN_WORDS:
             self.known = {"": b""}
         rows = [self._plain(t).split(" ") for t in texts]
-        self._learn(set().union(*rows) - self.known.keys())
+        self._learn({w for w in set().union(*rows) if w not in self.known})
         return [b"".join(map(self.known.__getitem__, row)) for row in rows]
 
     @staticmethod
