@@ -57,6 +57,19 @@ def phrases(data: bytes, length: int = LENGTH, reach: int = REACH) -> Iterator[t
         yield first + begin, np.append(first[1:], count) - 1 + begin, place[first] + begin
 
 
+def _gathered(parts: Iterator[tuple], names: list[str], rows: int = 100_000) -> Iterator[pd.DataFrame]:
+    """Joins small groups of column arrays into frames of at least ``rows`` rows, and the rest."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if size >= rows:
+            yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*held)))))
+            held, size = [], 0
+    if held:
+        yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*held)))))
+
+
 def _identity() -> Column:
     """Names a row by its id and text; rows that share both are alike in all that is found here."""
     return F.xxhash64("doc_id", "text")
@@ -65,14 +78,17 @@ def _identity() -> Column:
 def _parsed(texts: DataFrame, length: int, reach: int) -> DataFrame:
     """The phrases of all ``texts`` (``row``, ``text``): hashes of what follows each trigger and of all that the phrase's passages cover."""
 
+    def found(frame: pd.DataFrame) -> Iterator[tuple]:
+        for row, text in zip(frame["row"], frame["text"]):
+            data = (text or "").encode("utf-8", "surrogatepass")
+            for first, last, place in phrases(data, length, reach):
+                after = [_hash(data[p : p + length - reach + 1]) for p in place.tolist()]
+                whole = [_hash(data[a : b + length]) for a, b in zip(first.tolist(), last.tolist())]
+                yield np.full(len(first), row), np.array(after), np.array(whole), first, last
+
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for row, text in zip(frame["row"], frame["text"]):
-                data = (text or "").encode("utf-8", "surrogatepass")
-                for first, last, place in phrases(data, length, reach):
-                    after = [_hash(data[p : p + length - reach + 1]) for p in place.tolist()]
-                    whole = [_hash(data[a : b + length]) for a, b in zip(first.tolist(), last.tolist())]
-                    yield pd.DataFrame({"row": row, "after": after, "whole": whole, "first": first, "last": last})
+            yield from _gathered(found(frame), ["row", "after", "whole", "first", "last"])
 
     return texts.mapInPandas(batches, "row long, after long, whole long, first int, last int")
 
@@ -80,12 +96,15 @@ def _parsed(texts: DataFrame, length: int, reach: int) -> DataFrame:
 def _passages(texts: DataFrame, length: int) -> DataFrame:
     """The hash of every passage that starts within ``edges`` of a text."""
 
+    def found(frame: pd.DataFrame) -> Iterator[tuple]:
+        for row, text, edges in zip(frame["row"], frame["text"], frame["edges"]):
+            data = text.encode("utf-8", "surrogatepass")
+            starts = [p for e in edges for p in range(e["first"], e["last"] + 1)]
+            yield np.full(len(starts), row), np.array([_hash(data[p : p + length]) for p in starts]), np.array(starts)
+
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for row, text, edges in zip(frame["row"], frame["text"], frame["edges"]):
-                data = text.encode("utf-8", "surrogatepass")
-                starts = [p for e in edges for p in range(e["first"], e["last"] + 1)]
-                yield pd.DataFrame({"row": row, "passage": [_hash(data[p : p + length]) for p in starts], "first": starts})
+            yield from _gathered(found(frame), ["row", "passage", "first"])
 
     return texts.select("row", "text", "edges").mapInPandas(batches, "row long, passage long, first int")
 

@@ -92,13 +92,17 @@ class ToxicityModel(NamedTuple):
 
 
 def _fit_probability(worst: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and shift of a logistic curve, by Newton's method with a weak pull to a gentle slope."""
+    """Slope and shift of a logistic curve, by Newton's method with a weak pull to a gentle slope. Steps that overshoot are halved."""
     scale = max(float(np.abs(worst).max()), 1e-9)
     x, fit = np.column_stack([worst / scale, np.ones(len(worst))]), np.zeros(2)
     pull = np.diag([0.02, 0.002])
-    for _ in range(30):
+    loss = lambda f: np.logaddexp(0, x @ f).sum() - toxic @ (x @ f) + f @ pull @ f / 2
+    for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ fit, -30, 30)))
-        fit = fit - np.linalg.solve((x.T * (p * (1 - p))) @ x + pull, x.T @ (p - toxic) + pull @ fit)
+        step = np.linalg.solve((x.T * (p * (1 - p))) @ x + pull, x.T @ (p - toxic) + pull @ fit)
+        while loss(fit - step) > loss(fit) and np.abs(step).max() > 1e-9:
+            step /= 2
+        fit = fit - step
     return float(fit[0] / scale), float(fit[1])
 
 
