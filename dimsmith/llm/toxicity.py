@@ -110,7 +110,8 @@ def train(texts: list[str], toxic: list[int], steps: int = 400, rate: float = 0.
     """Fits embeddings and classifier to labelled texts. The same input gives the same model."""
     random, every = np.random.default_rng(0), np.array(toxic, float)
     rows = [subwords(t) for t in texts]
-    kept_back = np.arange(len(rows)) % 5 == 4
+    turn_in_class = np.where(every > 0, np.cumsum(every > 0), np.cumsum(every <= 0))
+    kept_back = turn_in_class % 5 == 0
     if len(set(every[kept_back])) < 2:
         kept_back[:] = False
     learn = [r for r, back in zip(rows, kept_back) if not back]
