@@ -39,7 +39,10 @@ def append(landing: DataFrame | None, batch: DataFrame, ignore: tuple = ()) -> D
     batch = batch.drop(*ignore)
     if landing is None:
         return batch
-    return landing.unionByName(batch.select(*landing.columns))
+    undeclared = [c for c in batch.columns if c not in landing.columns]
+    if undeclared:
+        raise ValueError(f"the landing table has no column {', '.join(undeclared)}")
+    return landing.unionByName(batch)
 
 
 # ---------------------------------------------------------------- type 1
@@ -49,8 +52,19 @@ def _stamp(df: DataFrame, run_ts, column: str = ETL_DATE) -> DataFrame:
     return df.withColumn(column, timestamp_ntz(run_ts))
 
 
-def _aligned(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*columns)
+def require_columns(target: DataFrame | None, batch: DataFrame, ignore: tuple = (ETL_DATE,)) -> None:
+    """Fails if ``batch`` lacks a column of ``target``: loading it would wipe known values."""
+    missing = [] if target is None else [c for c in target.columns if c not in (*batch.columns, *ignore)]
+    if missing:
+        raise ValueError(f"the batch lacks columns that the target has: {', '.join(missing)}")
+
+
+def _aligned(target: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables with the same columns; those new with the batch are NULL in older rows."""
+    require_columns(target, batch, ())
+    new = [F.lit(None).cast(f.dataType).alias(f.name) for f in batch.schema if f.name not in target.columns]
+    target = target.select("*", *new)
+    return target, batch.select(*target.columns)
 
 
 def update_matched(target: DataFrame, batch: DataFrame, keys: list[str], run_ts) -> DataFrame:
@@ -59,7 +73,7 @@ def update_matched(target: DataFrame, batch: DataFrame, keys: list[str], run_ts)
     Batch rows are stamped with ``run_ts``; untouched target rows keep their
     stamp. Batch keys new to the target are not added. NULL keys never match.
     """
-    stamped = _aligned(_stamp(batch, run_ts), target.columns)
+    target, stamped = _aligned(target, _stamp(batch, run_ts))
     kept = target.join(batch.select(*keys), keys, "left_anti")
     matched = stamped.join(target.select(*keys), keys, "left_semi")
     return kept.unionByName(matched)
@@ -67,7 +81,7 @@ def update_matched(target: DataFrame, batch: DataFrame, keys: list[str], run_ts)
 
 def insert_new(target: DataFrame, batch: DataFrame, keys: list[str], run_ts) -> DataFrame:
     """Every target row, plus the stamped batch rows whose key is not in the target."""
-    stamped = _aligned(_stamp(batch, run_ts), target.columns)
+    target, stamped = _aligned(target, _stamp(batch, run_ts))
     new = stamped.join(target.select(*keys), keys, "left_anti")
     return target.unionByName(new)
 
@@ -82,7 +96,7 @@ def upsert(target: DataFrame | None, batch: DataFrame, keys: list[str], run_ts)
     stamped = _stamp(batch, run_ts)
     if target is None:
         return stamped
-    stamped = _aligned(stamped, target.columns)
+    target, stamped = _aligned(target, stamped)
     kept = target.join(batch.select(*keys), keys, "left_anti")
     return stamped.unionByName(kept)
 
@@ -231,11 +245,15 @@ def scd2_merge(
     snapshot rows as new current versions. Every other history row passes
     through unchanged; keys missing from the snapshot stay current. A second
     load of the same snapshot, at any later ``run_ts``, changes nothing.
-    Snapshot columns the history lacks (such as a load stamp the history
-    does not keep) are dropped; history columns the snapshot lacks fail.
+    Columns in ``ignore`` that the history doesn't keep are dropped. Other
+    columns new with the snapshot are added, NULL in older versions; history
+    columns the snapshot lacks fail.
     """
     if history is None:
         history = empty_history(snapshot)
+    require_columns(history, snapshot, HISTORY_COLUMNS)
+    new = [f for f in snapshot.schema if f.name not in (*history.columns, *ignore)]
+    history = history.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in new])
     changes = detect_changes(snapshot, history, keys, tracked, ignore)
     ends, cond = _close_ends(changes, keys, updated, "__end")
     marked = history.join(ends.withColumn("__changed", F.lit(True)), cond, "left")

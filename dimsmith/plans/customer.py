@@ -217,13 +217,16 @@ def run_customer_job(inp: PipelineInputs, warehouse: Warehouse, run_ts=DEFAULT_R
 
     Every write goes to a new location; a rerun with the same ``run_ts``
     leaves the tables as one run would, because each step is idempotent.
+    Enrichment may be switched on later; a run without columns that the
+    tables already have fails before it writes anything.
     """
     tag = run_tag(run_ts)
     dim = build_customer_dimension(inp, enrich)
+    current_table = warehouse.table("dwd_customer")
+    load.require_columns(_without(current_table.read(), LANDING_IGNORED), dim)
     landing = warehouse.landing("dwd_pre_customer")
     landing.append(dim.drop(*LANDING_IGNORED), tag)
     batch = landing.read_run(tag)
-    current_table = warehouse.table("dwd_customer")
     current = current_table.commit(
         load.upsert(_without(current_table.read(), LANDING_IGNORED), batch, [KEY], run_ts), tag
     )

@@ -115,10 +115,10 @@ class LandingTable:
         return self.spark.read.parquet(f"{self.root}/{self.PARTITION}={tag}")
 
     def read(self, with_run: bool = False) -> DataFrame | None:
-        """Every run's rows, or None before the first append."""
+        """Every run's rows with the columns of all runs, or None before the first append."""
         if not _exists(self.spark, self.root):
             return None
-        df = self.spark.read.parquet(self.root)
+        df = self.spark.read.option("mergeSchema", "true").parquet(self.root)
         return df if with_run else df.drop(self.PARTITION)
 
 

@@ -17,6 +17,7 @@ batch, not the table, and nothing that a reader may be reading is overwritten.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -82,7 +83,20 @@ class OrderItemStream:
         entries = [(b, f"{out}/__bucket={b}", epoch_id, now) for b in touched]
         spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log)
 
+    def _keep_layout(self) -> None:
+        """Stores the number of buckets with the table; another number later would look for lines in the wrong folders."""
+        layout = f"{self.root}/_layout"
+        try:
+            stored = self.spark.read.schema("buckets int").parquet(layout).first()
+        except AnalysisException:
+            stored = None
+        if stored is None:
+            self.spark.createDataFrame([(self.buckets,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(layout)
+        elif stored["buckets"] != self.buckets:
+            raise ValueError(f"the table has {stored['buckets']} buckets, not {self.buckets}")
+
     def start(self, available_now: bool = True) -> StreamingQuery:
+        self._keep_layout()
         reader = self.spark.readStream.schema(SCHEMA).option("pathGlobFilter", self.file_glob)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
@@ -103,8 +117,15 @@ class OrderItemStream:
 
 
 def order_item_change_stream(spark: SparkSession, staging_dir: str) -> DataFrame:
-    """Streams the staged order-line export into a current table and returns that table."""
-    root = f"{shared_folder(spark)}/order_item_stream-{uuid.uuid4().hex[:12]}"
-    stream = OrderItemStream(spark, staging_dir, root, file_glob="cust_ord_item.parquet")
+    """Streams the staged order-line export, a file or a folder of files, into a current table and returns that table.
+
+    The table belongs to the export's path: a later call goes on where the last one ended.
+    """
+    root = f"{shared_folder(spark)}/order_item_stream-{hashlib.sha256(staging_dir.encode()).hexdigest()[:16]}"
+    export = f"{staging_dir}/cust_ord_item.parquet"
+    if all(f.rstrip("/").endswith("/cust_ord_item.parquet") for f in spark.read.schema(SCHEMA).parquet(export).inputFiles()):
+        stream = OrderItemStream(spark, staging_dir, root, file_glob="cust_ord_item.parquet")
+    else:
+        stream = OrderItemStream(spark, export, root)
     stream.start().awaitTermination()
     return stream.current()

@@ -3,9 +3,11 @@
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from dimsmith.plans.context import inputs
+from dimsmith.plans.customer import run_customer_job
 from dimsmith.plans.nightly import run_nightly
 from dimsmith.sources.sinks import Warehouse
 
@@ -52,3 +54,21 @@ def test_enriched_night_adds_optional_columns(spark, scratch, sf0001):
     assert {"is_prg_memb", "pref_lang", "invalid_email", "credit_card_count"} <= set(tables["dwd_customer"].columns)
     assert {"prod_name_en", "srvc_spec_id", "rsrc_spec_id"} <= set(tables["dwt_prod_summary"].columns)
     assert tables["dwd_customer"].where("is_prg_memb <> 0").count() == 0
+
+
+def test_columns_that_come_later_are_kept(spark, scratch, sf0001):
+    inp, warehouse = inputs(spark, sf0001), Warehouse(spark, f"{scratch}/later")
+    nights = [dt.datetime(2028, 1, day) for day in (1, 2, 3)]
+    plain = run_customer_job(inp, warehouse, nights[0])
+    assert "is_gift" not in plain["dwd_customer"].columns
+    enriched = run_customer_job(inp, warehouse, nights[1], enrich=True)
+    assert enriched["dwd_customer"].where("is_gift is null").count() == 0
+    current = enriched["dwd_hstr_customer"].where("is_current_record = 1")
+    assert current.count() > 0 and current.where("is_gift is null").count() == 0
+    landed = enriched["dwd_pre_customer"]
+    assert landed.where("is_gift is null").count() == landed.where("is_gift is not null").count()
+    before = {name: df.count() for name, df in enriched.items()}
+    with pytest.raises(ValueError, match="is_gift"):
+        run_customer_job(inp, warehouse, nights[2])
+    assert warehouse.landing("dwd_pre_customer").read().count() == before["dwd_pre_customer"]
+    assert warehouse.table("dwd_hstr_customer").read().count() == before["dwd_hstr_customer"]

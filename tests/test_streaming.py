@@ -2,10 +2,12 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from dimsmith.plans.orders import latest_versions
 from dimsmith.streaming import OrderItemStream
+from dimsmith.streaming.order_items import order_item_change_stream
 
 
 def bag(df):
@@ -49,3 +51,21 @@ def test_a_late_version_rewrites_only_its_bucket(spark, scratch, sf0001):
     after = stream.bucket_paths()
     assert sum(before[b] != after[b] for b in before) == 1
     assert bag(stream.current()) == bag(latest_versions(items.unionByName(late)))
+
+
+def test_file_and_folder_exports_stream_alike_and_resume(spark, scratch, sf0001):
+    items = spark.read.parquet(f"{sf0001}/cust_ord_item.parquet")
+    items.repartition(3).write.parquet(f"{scratch}/export/cust_ord_item.parquet")
+    expected = bag(latest_versions(items))
+    assert bag(order_item_change_stream(spark, sf0001)) == expected
+    assert bag(order_item_change_stream(spark, f"{scratch}/export")) == expected
+    late = items.limit(1).withColumn("cust_ord_item_id", F.lit(-1).cast("long"))
+    late.write.mode("append").parquet(f"{scratch}/export/cust_ord_item.parquet")
+    assert order_item_change_stream(spark, f"{scratch}/export").count() == sum(expected.values()) + 1
+
+
+def test_another_number_of_buckets_is_refused(spark, scratch, sf0001):
+    spark.read.parquet(f"{sf0001}/cust_ord_item.parquet").write.parquet(f"{scratch}/src")
+    OrderItemStream(spark, f"{scratch}/src", f"{scratch}/state", buckets=4).start().awaitTermination()
+    with pytest.raises(ValueError, match="4 buckets"):
+        OrderItemStream(spark, f"{scratch}/src", f"{scratch}/state", buckets=5).start()
