@@ -37,9 +37,11 @@ def page_records(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> DataFr
     response's ``page_id``.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+    rows = pages.select(
+        "page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"), F.length(payload).alias("size")
+    )
     first = (
-        rows.where(F.length("payload") >= SMALLEST_REVISIT).groupBy("digest")
+        rows.where(F.col("size") >= SMALLEST_REVISIT).groupBy("digest")
         .agg(F.min("page_id").alias("first_id"), F.count("*").alias("uses"))
         .where("uses > 1").select(F.col("digest").alias("_digest"), "first_id")
     )
@@ -55,7 +57,7 @@ def page_records(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> DataFr
         _field("WARC-Profile", F.when(revisit, REVISIT_PROFILE)),
         _field("WARC-Refers-To", F.when(revisit, F.concat(F.lit("<urn:page:"), F.col("first_id").cast("string"), F.lit(">")))),
         _field("Content-Type", F.lit("text/html; charset=utf-8")),
-        _field("Content-Length", F.when(revisit, 0).otherwise(F.length("payload"))),
+        _field("Content-Length", F.when(revisit, 0).otherwise(F.col("size"))),
     )
     return rows.select("page_id", header.cast("binary").alias("header"), "payload", "digest")
 
