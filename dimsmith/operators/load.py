@@ -1,8 +1,8 @@
 """Warehouse load operators: landing append, keyed type-1 upsert, type-2 history.
 
-All operators are pure ``DataFrame -> DataFrame`` functions; writing the
-result is the caller's business (``dimsmith.sources.sinks``). They never
-overwrite what they read, and every one is idempotent: applying the same
+The operators are pure ``DataFrame -> DataFrame`` functions. ``load_current``
+and ``load_history`` apply them to stored tables and write what changed. None
+overwrites what it reads, and every one is idempotent: applying the same
 batch again gives the same rows.
 
 Keys are not assumed unique. A key's target rows are replaced by *all* its
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimsmith.functions import timestamp_ntz, typed_null
+from dimsmith.sources.sinks import BucketedTable, materialize
 
 ETL_DATE = "etl_date"
 HISTORY_COLUMNS = (
@@ -119,9 +120,9 @@ def changed_keys(
 ) -> DataFrame:
     """Distinct keys whose bag of tracked values differs between snapshot and current history.
 
-    One aggregation over the tracked columns: snapshot rows count +1 and
-    current rows -1; any value combination whose counts do not cancel marks
-    its key. NULLs group together, so NULL equals NULL, and text compares
+    One aggregation over the tracked columns, within one shuffle by key:
+    snapshot rows count +1 and current rows -1; any value combination whose
+    counts do not cancel marks its key. NULLs group together, so NULL equals NULL, and text compares
     exactly. Keys only in the history are included; callers restrict to the
     snapshot's keys.
     """
@@ -129,6 +130,7 @@ def changed_keys(
     h = current_versions(history).select(*tracked).withColumn("__w", F.lit(-1))
     return (
         s.unionByName(h)
+        .repartition(*keys)
         .groupBy(*tracked)
         .agg(F.sum("__w").alias("__d"))
         .where(F.col("__d") != 0)
@@ -229,6 +231,15 @@ def empty_history(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def _widened(history: DataFrame | None, snapshot: DataFrame, ignore: tuple) -> DataFrame:
+    """``history`` (None: empty) with the columns that are new with ``snapshot``, NULL in its rows."""
+    if history is None:
+        history = empty_history(snapshot)
+    require_columns(history, snapshot, HISTORY_COLUMNS)
+    new = [f for f in snapshot.schema if f.name not in (*history.columns, *ignore)]
+    return history.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in new])
+
+
 def scd2_merge(
     history: DataFrame | None,
     snapshot: DataFrame,
@@ -249,11 +260,7 @@ def scd2_merge(
     columns new with the snapshot are added, NULL in older versions; history
     columns the snapshot lacks fail.
     """
-    if history is None:
-        history = empty_history(snapshot)
-    require_columns(history, snapshot, HISTORY_COLUMNS)
-    new = [f for f in snapshot.schema if f.name not in (*history.columns, *ignore)]
-    history = history.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in new])
+    history = _widened(history, snapshot, ignore)
     changes = detect_changes(snapshot, history, keys, tracked, ignore)
     ends, cond = _close_ends(changes, keys, updated, "__end")
     marked = history.join(ends.withColumn("__changed", F.lit(True)), cond, "left")
@@ -280,3 +287,35 @@ def as_of(history: DataFrame, at) -> DataFrame:
         (F.col("sys_effective_from_date") <= t)
         & (F.col("sys_effective_to_date").isNull() | (F.col("sys_effective_to_date") > t))
     )
+
+
+# ---------------------------------------------------------------- stored tables
+
+
+def load_current(table: BucketedTable, batch: DataFrame, run_ts) -> DataFrame:
+    """Upserts ``batch`` into a stored table, rewriting only the buckets its keys fall in; returns the table."""
+    table.replace(upsert(table.read_live(table.buckets_of(batch)), batch, table.keys, run_ts))
+    return table.read()
+
+
+def load_history(
+    table: BucketedTable, snapshot: DataFrame, updated: str, created: str, run_ts, ignore: tuple = (ETL_DATE,)
+) -> DataFrame:
+    """Merges ``snapshot`` into a stored type-2 history and returns the whole history.
+
+    Only buckets with changed keys are rewritten, and of those only the
+    current versions; versions closed now are added to the archive, where
+    nothing is ever rewritten. Keys missing from the snapshot stay current.
+    """
+    stored = table.read_live()
+    changes = snapshot
+    if stored is not None:
+        current = _widened(stored, snapshot, ignore)
+        changes = materialize(detect_changes(snapshot, current, table.keys, ignore=ignore), "history_changes")
+        touched = table.buckets_of(changes)
+        if not touched:
+            return table.read()
+        stored = table.read_live(touched)
+    merged = scd2_merge(stored, changes, table.keys, updated, created, run_ts, ignore=ignore)
+    table.replace(merged, archived=F.col("is_current_record") == 0)
+    return table.read()

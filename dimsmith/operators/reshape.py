@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimsmith.sources.sinks import materialize
-
 
 def pivot_max(
     df: DataFrame,
@@ -32,80 +30,33 @@ def pivot_max(
     return out.select(key, *[F.col(str(t)).alias(name) for name, t in tags])
 
 
-# Rows per key above which a key is split across tasks instead of windowed in one.
-HOT_GROUP_ROWS = 2_000_000
-
-
-def largest_group(df: DataFrame, key: str) -> int:
-    """Row count of the largest ``key`` group (one pre-aggregated count per key, then a max)."""
-    biggest = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).agg(F.max("__n")).first()[0]
-    return biggest or 0
-
-
-def next_in_order(
-    df: DataFrame,
-    key: str,
-    order: str,
-    value: str,
-    out: str,
-    partitions: int | None = None,
-    hot_rows: int = HOT_GROUP_ROWS,
-    largest: int | None = None,
-) -> DataFrame:
+def next_in_order(df: DataFrame, key: str, order: str, value: str, out: str, piece: int = 1_000_000) -> DataFrame:
     """Adds ``out``: ``value`` of the next row of the same ``key`` in ascending ``order``.
 
     Same result as ``lead(value) over (partition by key order by order)`` for
-    an ``order`` unique within each key, but a key with a huge number of rows
-    is not sent to one task. The rows are range-partitioned on
-    ``(key, order)``, so a hot key spans several partitions, and tagged with
-    their partition ("piece"). ``lead`` runs within each ``(key, piece)``,
-    and the last row of a piece takes the first row of the key's next piece;
-    a key has at most one piece per range partition, so that per-key step is
-    bounded by the partition count.
-
-    The tagged rows are written once to the shared checkpoint folder and read
-    by both steps: range bounds come from sampling, so two independent range
-    shuffles of the same rows may cut them differently.
-
-    The split costs a write and two extra shuffles, so it is taken only when
-    the largest key holds more than ``hot_rows`` rows (one cheap aggregate
-    decides, unless the caller already knows the ``largest`` group size) and a
-    checkpoint folder is set; otherwise the plain window runs.
+    an integer ``order`` that is unique within each key, but no task holds a
+    whole key. Each key is cut into pieces of ``piece`` consecutive order
+    values. ``lead`` runs within a piece, and the last row of a piece takes
+    the first row of the key's next piece. Rows with a NULL ``order`` come first.
     """
-    spark = df.sparkSession
-    has_folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not has_folder or (largest if largest is not None else largest_group(df, key)) <= hot_rows:
-        return df.withColumn(out, F.lead(value).over(Window.partitionBy(key).orderBy(order)))
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = materialize(
-        df.repartitionByRange(n, key, order).withColumn("__piece", F.spark_partition_id()), "next_in_order"
-    )
+    df = df.withColumn("__piece", F.coalesce(F.expr(f"`{order}` div {piece}L"), F.lit(-(2**63))))
     w = Window.partitionBy(key, "__piece").orderBy(order)
-    local = tagged.withColumns({out: F.lead(value).over(w), "__last": F.lead(F.lit(1)).over(w).isNull()})
-    firsts = tagged.groupBy(F.col(key).alias("__fkey"), F.col("__piece").alias("__fpiece")).agg(
+    local = df.withColumns({out: F.lead(value).over(w), "__last": F.lead(F.lit(1)).over(w).isNull()})
+    firsts = df.groupBy(F.col(key).alias("__fkey"), F.col("__piece").alias("__fpiece")).agg(
         F.min(F.struct(F.col(order).alias("o"), F.col(value).alias("v"))).alias("__first")
     )
     per_key = Window.partitionBy("__fkey").orderBy("__fpiece")
     following = firsts.select("__fkey", "__fpiece", F.lead(F.col("__first.v")).over(per_key).alias("__next_first"))
     cond = F.col(key).eqNullSafe(F.col("__fkey")) & (F.col("__piece") == F.col("__fpiece"))
-    joined = local.join(following, cond, "left")
+    joined = local.join(following.where(F.col("__next_first").isNotNull()), cond, "left")
     return joined.withColumn(
         out, F.when(F.col("__last"), F.col("__next_first")).otherwise(F.col(out))
     ).drop("__piece", "__last", "__fkey", "__fpiece", "__next_first")
 
 
-def month_index(col) -> "F.Column":
-    """Months since 1970-01 of a timestamp, a coarse time bucket for interval joins."""
-    return (F.year(col) - 1970) * 12 + F.month(col) - 1
-
-
-def span_months(start, finish) -> "F.Column":
-    """The month buckets a span ``[start, finish)`` touches; empty for NULL or non-positive spans."""
-    first, last = month_index(start), month_index(finish)
-    return F.when(
-        F.col(start).isNotNull() & F.col(finish).isNotNull() & (F.col(start) < F.col(finish)),
-        F.sequence(first, last),
-    ).otherwise(F.array().cast("array<int>"))
+def quarter_index(col) -> Column:
+    """Quarters since 1970 of a timestamp."""
+    return (F.year(col) - 1970) * 4 + F.quarter(col) - 1
 
 
 def interval_join(
@@ -118,33 +69,23 @@ def interval_join(
     finish: str,
     how: str = "left",
     point_filter=None,
-    hot_rows: int = HOT_GROUP_ROWS,
-    largest: int | None = None,
 ) -> DataFrame:
     """Joins each point to the spans of its key with ``start <= t < finish``.
 
-    The key equality makes this a hash or sort-merge join with a range
-    residual, never a nested loop: the work is the points times the spans of
-    each key. When some key holds more than ``hot_rows`` spans (one cheap
-    aggregate decides, unless the caller passes the ``largest`` count), each span is also exploded into the months it
-    touches and the join matches on the month too, so a point is compared
-    only with spans around its own time; the matches are the same. A point
+    Each span is repeated for the quarters it touches, and the join matches on
+    key and quarter. So a point meets only spans around its own time, and the
+    points of a huge key, or without one, are spread by their times. A point
     on a span's finish belongs to the next span; overlapping spans give
     several rows; with ``how="left"`` a point without a span keeps one row
     with NULL span columns. ``point_filter`` (a condition on the points)
     limits which points may match at all. Column names of the two sides must
     differ.
     """
-    cond = (
-        (F.col(point_key) == F.col(span_key))
-        & (F.col(start) <= F.col(t))
-        & (F.col(t) < F.col(finish))
-    )
+    cond = (F.col(point_key) == F.col(span_key)) & (F.col(start) <= F.col(t)) & (F.col(t) < F.col(finish))
     if point_filter is not None:
         cond = point_filter & cond
-    if (largest if largest is not None else largest_group(spans, span_key)) <= hot_rows:
-        return points.join(spans, cond, how)
-    spans = spans.withColumn("__span_month", F.explode(span_months(start, finish)))
-    points = points.withColumn("__point_month", month_index(t))
-    joined = points.join(spans, cond & (F.col("__point_month") == F.col("__span_month")), how)
-    return joined.drop("__point_month", "__span_month")
+    quarters = F.sequence(quarter_index(start), quarter_index(finish))
+    spans = spans.where(F.col(start) < F.col(finish)).withColumn("__span_quarter", F.explode(quarters))
+    points = points.withColumn("__point_quarter", quarter_index(t))
+    joined = points.join(spans, cond & (F.col("__point_quarter") == F.col("__span_quarter")), how)
+    return joined.drop("__point_quarter", "__span_quarter")

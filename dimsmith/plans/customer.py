@@ -212,7 +212,7 @@ def run_customer_job(inp: PipelineInputs, warehouse: Warehouse, run_ts=DEFAULT_R
 
     1. Appends the dimension, without ``etl_date``, to ``dwd_pre_customer``.
     2. Upserts ``dwd_customer`` by ``cust_id``, stamping ``run_ts``.
-    3. Versions ``dwd_hstr_customer`` from the new current table on
+    3. Versions ``dwd_hstr_customer`` from the landed rows on
        ``udate_party``, else ``cdate_party``, never tracking ``etl_date``.
 
     Every write goes to a new location; a rerun with the same ``run_ts``
@@ -221,28 +221,18 @@ def run_customer_job(inp: PipelineInputs, warehouse: Warehouse, run_ts=DEFAULT_R
     tables already have fails before it writes anything.
     """
     tag = run_tag(run_ts)
-    dim = build_customer_dimension(inp, enrich)
-    current_table = warehouse.table("dwd_customer")
-    load.require_columns(_without(current_table.read(), LANDING_IGNORED), dim)
+    dim = build_customer_dimension(inp, enrich).drop(*LANDING_IGNORED)
+    current = warehouse.table("dwd_customer", KEY)
+    load.require_columns(current.read(), dim)
     landing = warehouse.landing("dwd_pre_customer")
-    landing.append(dim.drop(*LANDING_IGNORED), tag)
+    landing.append(dim, tag)
     batch = landing.read_run(tag)
-    current = current_table.commit(
-        load.upsert(_without(current_table.read(), LANDING_IGNORED), batch, [KEY], run_ts), tag
-    )
-    history_table = warehouse.table("dwd_hstr_customer")
-    history = history_table.commit(
-        load.scd2_merge(
-            _without(history_table.read(), LANDING_IGNORED), current, [KEY],
-            "udate_party", "cdate_party", run_ts,
-        ),
-        tag,
-    )
-    return {"dwd_pre_customer": landing.read(), "dwd_customer": current, "dwd_hstr_customer": history}
-
-
-def _without(df: DataFrame | None, names) -> DataFrame | None:
-    return None if df is None else df.drop(*names)
+    history = warehouse.table("dwd_hstr_customer", KEY)
+    return {
+        "dwd_customer": load.load_current(current, batch, run_ts),
+        "dwd_hstr_customer": load.load_history(history, batch, "udate_party", "cdate_party", run_ts),
+        "dwd_pre_customer": landing.read(),
+    }
 
 
 # ---------------------------------------------------------------- reports over a staging folder
@@ -315,6 +305,5 @@ def customer_invalid_email(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 
 def customer_dimension_job(spark: SparkSession, staging_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """The current-state customer table after loading the dimension into an empty target."""
-    inp = inputs(spark, staging_dir)
-    return load.upsert(None, build_customer_dimension(inp), [KEY], run_ts)
+    """Runs the customer load into an empty warehouse in the shared checkpoint folder; returns its current-state table."""
+    return run_customer_job(inputs(spark, staging_dir), Warehouse.fresh(spark), run_ts)["dwd_customer"]

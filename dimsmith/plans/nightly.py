@@ -8,8 +8,6 @@ just committed.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from dimsmith.plans.customer import run_customer_job
 from dimsmith.plans.orders import run_quarantine
 from dimsmith.plans.product import run_product_job
 from dimsmith.plans.sales import run_sales_job
-from dimsmith.sources.sinks import Warehouse, shared_folder
+from dimsmith.sources.sinks import Warehouse
 
 
 def run_nightly(
@@ -55,5 +53,5 @@ def warehouse_nightly_run(
     Without ``warehouse_root`` a fresh warehouse is made in the shared
     checkpoint folder.
     """
-    root = warehouse_root or f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex[:12]}"
-    return table_counts(run_nightly(inputs(spark, staging_dir), Warehouse(spark, root), run_ts))
+    warehouse = Warehouse(spark, warehouse_root) if warehouse_root else Warehouse.fresh(spark)
+    return table_counts(run_nightly(inputs(spark, staging_dir), warehouse, run_ts))

@@ -56,4 +56,5 @@ def order_item_latest_version(spark: SparkSession, staging_dir: str) -> DataFram
 
 
 def order_item_superseded_rows(spark: SparkSession, staging_dir: str) -> DataFrame:
-    return superseded_rows(inputs(spark, staging_dir).table("cust_ord_item"))
+    """Writes the superseded order lines to the quarantine table of an empty warehouse and returns that table."""
+    return run_quarantine(inputs(spark, staging_dir), Warehouse.fresh(spark))

@@ -142,13 +142,7 @@ def resolve_plans(plans: DataFrame, accounts: DataFrame) -> DataFrame:
     return c.where(keep).select(*CLEAN_PLAN_COLUMNS, typed_null("bigint").alias("plan_prod_id"))
 
 
-def largest_spanned_account(accounts: DataFrame) -> int:
-    """Most plans on one single or chain account: the size of the largest span group."""
-    top = accounts.where(F.col("account_class").isin("single", "chain")).agg(F.max("n_plans")).first()[0]
-    return top or 0
-
-
-def plan_spans(plans: DataFrame, accounts: DataFrame, run_ts=DEFAULT_RUN_TS, largest: int | None = None) -> DataFrame:
+def plan_spans(plans: DataFrame, accounts: DataFrame, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Validity span of each plan on single and chain accounts.
 
     Start is ``frst_actv_date`` for an original plan, else ``prod_actv_date``.
@@ -157,7 +151,7 @@ def plan_spans(plans: DataFrame, accounts: DataFrame, run_ts=DEFAULT_RUN_TS, lar
     computed, even when they overlap or run backwards.
     """
     c = _classified(plans, accounts).where(F.col("account_class").isin("single", "chain"))
-    c = next_in_order(c, "bill_acct_id", "prod_id", "prod_actv_date", "__next_actv", largest=largest)
+    c = next_in_order(c, "bill_acct_id", "prod_id", "prod_actv_date", "__next_actv")
     return c.select(
         "prod_id",
         "bill_acct_id",
@@ -188,17 +182,21 @@ def products_with_parent(prod: DataFrame, offers: SmallTable, codes=C.DEFAULT_CO
     return p.withColumn("plan_prod_id", F.col("prnt_prod_id")).select(*PRODUCT_COLUMNS)
 
 
-def inherit_plan(orphans: DataFrame, relations: DataFrame, with_parent: DataFrame) -> DataFrame:
+def inherit_plan(
+    products: DataFrame, relations: DataFrame, with_parent: DataFrame, codes=C.DEFAULT_CODES
+) -> DataFrame:
     """Orphans take the plan of their related product (``prod_id1`` of a relation with ``prod_id2``).
 
-    One hop only: the related product must itself be a parented add-on.
-    An orphan with several relations gives a row per relation.
+    Orphans are the ``products`` without a plan that aren't SIM-card orders;
+    others pass as they are. One hop only: the related product must itself be
+    a parented add-on. An orphan with several relations gives a row per relation.
     """
+    is_orphan = F.col("plan_prod_id").isNull() & ~F.col("prod_ofr_id").isin(list(codes.sim_offers))
     rel = relations.select(F.col("prod_id1").alias("__related"), F.col("prod_id2").alias("__orphan"))
     parent_plans = with_parent.select(F.col("prod_id").alias("__rel_prod"), F.col("plan_prod_id").alias("__rel_plan"))
-    out = orphans.drop("plan_prod_id").join(rel, F.col("prod_id") == F.col("__orphan"), "left")
+    out = products.join(rel, is_orphan & (F.col("prod_id") == F.col("__orphan")), "left")
     out = out.join(parent_plans, F.col("__related") == F.col("__rel_prod"), "left")
-    return out.withColumn("plan_prod_id", F.col("__rel_plan")).select(*PRODUCT_COLUMNS)
+    return out.withColumn("plan_prod_id", F.coalesce("plan_prod_id", "__rel_plan")).select(*PRODUCT_COLUMNS)
 
 
 def orphan_products(
@@ -214,7 +212,7 @@ def orphan_products(
     p = p.withColumn("plan_prod_id", typed_null("bigint")).select(*PRODUCT_COLUMNS)
     if relations is None:
         return p
-    return inherit_plan(p, relations, with_parent if with_parent is not None else products_with_parent(prod, offers, codes))
+    return inherit_plan(p, relations, with_parent if with_parent is not None else products_with_parent(prod, offers, codes), codes)
 
 
 def sim_orders(prod: DataFrame, offers: SmallTable, codes=C.DEFAULT_CODES) -> DataFrame:
@@ -224,15 +222,18 @@ def sim_orders(prod: DataFrame, offers: SmallTable, codes=C.DEFAULT_CODES) -> Da
     return p.withColumn("plan_prod_id", F.col("prnt_prod_id")).select(*PRODUCT_COLUMNS)
 
 
-def total_products(resolved: DataFrame, with_parent: DataFrame, orphans: DataFrame, sims: DataFrame) -> DataFrame:
-    """Set union of the four product sets, aligned by name."""
-    return (
-        resolved.select(*PRODUCT_COLUMNS)
-        .unionByName(with_parent)
-        .unionByName(orphans)
-        .unionByName(sims)
-        .distinct()
-    )
+def addon_products(prod: DataFrame, offers: SmallTable, codes=C.DEFAULT_CODES) -> DataFrame:
+    """Live add-ons with and without a parent and live SIM-card orders, in one pass; the parent, if any, is their plan."""
+    is_sim = F.col("prod_ofr_id").isin(list(codes.sim_offers))
+    not_plan = F.coalesce(F.col("is_quote_tmplt"), F.lit(0)) == 0
+    wanted = offers.distinct_hinted(offers.df.where(is_sim | not_plan).select("prod_ofr_id"))
+    p = live_products(prod, codes).join(wanted, "prod_ofr_id", "inner")
+    return p.withColumn("plan_prod_id", F.col("prnt_prod_id")).select(*PRODUCT_COLUMNS)
+
+
+def total_products(resolved: DataFrame, addons: DataFrame) -> DataFrame:
+    """Set union of resolved plans and other products, aligned by name; a product exported twice counts once."""
+    return resolved.select(*PRODUCT_COLUMNS).unionByName(addons).distinct()
 
 
 def _with_candidate_flag(total: DataFrame, offers: SmallTable, codes) -> DataFrame:
@@ -266,35 +267,27 @@ def _span_columns(spans: DataFrame) -> DataFrame:
     )
 
 
-def assign_by_span(candidates: DataFrame, spans: DataFrame, largest: int | None = None) -> DataFrame:
+def assign_by_span(candidates: DataFrame, spans: DataFrame) -> DataFrame:
     """Each candidate with the plan of every account span that holds its ``cdate``.
 
     A candidate without a match, NULL account included, keeps one row with a
     NULL plan; overlapping spans give several rows.
     """
     joined = interval_join(
-        candidates.drop("plan_prod_id"), _span_columns(spans), "bill_acct_id", "__span_acct", "cdate", "__start", "__finish",
-        largest=largest,
+        candidates.drop("plan_prod_id"), _span_columns(spans), "bill_acct_id", "__span_acct", "cdate", "__start", "__finish"
     )
     return joined.withColumn("plan_prod_id", F.col("__span_plan")).select(*PRODUCT_COLUMNS)
 
 
-def assigned_plans(
-    total: DataFrame, offers: SmallTable, spans: DataFrame, codes=C.DEFAULT_CODES, largest: int | None = None
-) -> DataFrame:
+def assigned_plans(total: DataFrame, offers: SmallTable, spans: DataFrame, codes=C.DEFAULT_CODES) -> DataFrame:
     """``(prod_id, plan_prod_id)`` for every candidate: its plans by time span, or one NULL."""
     flagged = _with_candidate_flag(total, offers, codes)
     candidates = flagged.where(F.col("__candidate")).drop("__candidate")
-    return assign_by_span(candidates, spans, largest).select("prod_id", "plan_prod_id")
+    return assign_by_span(candidates, spans).select("prod_id", "plan_prod_id")
 
 
 def merge_plans(
-    total: DataFrame,
-    offers: SmallTable,
-    spans: DataFrame,
-    plans: DataFrame,
-    codes=C.DEFAULT_CODES,
-    largest: int | None = None,
+    total: DataFrame, offers: SmallTable, spans: DataFrame, plans: DataFrame, codes=C.DEFAULT_CODES
 ) -> DataFrame:
     """Every summary product with its final plan and that plan's offer.
 
@@ -309,7 +302,6 @@ def merge_plans(
     joined = interval_join(
         flagged, _span_columns(spans), "bill_acct_id", "__span_acct", "cdate", "__start", "__finish",
         point_filter=F.col("__candidate"),
-        largest=largest,
     )
     merged = joined.withColumn(
         "plan_prod_id", F.when(F.col("__candidate"), F.col("__span_plan")).otherwise(F.col("plan_prod_id"))
@@ -420,19 +412,17 @@ class ProductStages:
 
     @cached_property
     def total(self) -> DataFrame:
-        return total_products(self.resolved, self.with_parent, self.orphans, self.sims)
-
-    @cached_property
-    def largest_account(self) -> int:
-        return largest_spanned_account(self.accounts)
+        addons = addon_products(self.prod, self.inp.offers, self.inp.codes)
+        addons = inherit_plan(addons, self.inp.optional("prod_rel"), self.with_parent, self.inp.codes)
+        return total_products(self.resolved, addons)
 
     @cached_property
     def spans(self) -> DataFrame:
-        return plan_spans(self.plans, self.accounts, self.run_ts, self.largest_account)
+        return plan_spans(self.plans, self.accounts, self.run_ts)
 
     @cached_property
     def merged(self) -> DataFrame:
-        return merge_plans(self.total, self.inp.offers, self.spans, self.plans, self.inp.codes, self.largest_account)
+        return merge_plans(self.total, self.inp.offers, self.spans, self.plans, self.inp.codes)
 
     def summary(self, enrich: bool = False) -> DataFrame:
         """The product summary without its load stamp."""
@@ -463,11 +453,11 @@ def run_product_job(inp: PipelineInputs, warehouse: Warehouse, run_ts=DEFAULT_RU
     tag = run_tag(run_ts)
     summary = load.upsert(None, ProductStages(inp, run_ts).summary(enrich), [KEY], run_ts)
     landing = warehouse.landing("dwt_pre_prod_summary")
+    current = warehouse.table("dwt_prod_summary", KEY)
+    load.require_columns(current.read(), summary)
     landing.append(summary, tag)
     batch = landing.read_run(tag)
-    current_table = warehouse.table("dwt_prod_summary")
-    current = current_table.commit(load.upsert(current_table.read(), batch, [KEY], run_ts), tag)
-    return {"dwt_pre_prod_summary": landing.read(), "dwt_prod_summary": current}
+    return {"dwt_prod_summary": load.load_current(current, batch, run_ts), "dwt_pre_prod_summary": landing.read()}
 
 
 # ---------------------------------------------------------------- reports over a staging folder
@@ -526,7 +516,7 @@ def product_plan_spans(spark: SparkSession, staging_dir: str, run_ts=DEFAULT_RUN
 
 def product_assign_plan(spark: SparkSession, staging_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     st = _stages(spark, staging_dir, run_ts)
-    return assigned_plans(st.total, st.inp.offers, st.spans, st.inp.codes, st.largest_account)
+    return assigned_plans(st.total, st.inp.offers, st.spans, st.inp.codes)
 
 
 def product_merge_plan(spark: SparkSession, staging_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
@@ -559,5 +549,5 @@ def product_specs(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 
 def product_summary_job(spark: SparkSession, staging_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """The current-state product summary after loading into an empty target."""
-    return load.upsert(None, _stages(spark, staging_dir, run_ts).summary(), [KEY], run_ts)
+    """Runs the product load into an empty warehouse in the shared checkpoint folder; returns its current-state table."""
+    return run_product_job(inputs(spark, staging_dir), Warehouse.fresh(spark), run_ts)["dwt_prod_summary"]

@@ -35,8 +35,6 @@ ITEM_RENAMES = {"prod_spec_id": "coi_prod_spec_id", "cdate": "coi_cdate", "cuser
 INTERACTION_COLUMNS = ["bsn_inter_spec_id", "bsn_inter_st_id", "bsn_inter_rsn_tp_id", "bi_sale_cnl_id"]
 LABEL_COLUMNS = ["ord_item_actn_tp_name", "ord_item_actn_tp_shrt_code", "bsn_flow_spec", "bsn_inter_spec",
                  "bsn_inter_st", "ord_item_st", "ord_st"]
-# Landing-table columns the load ignores, and fact columns it does not keep.
-LANDING_IGNORED = ("ident_val1", "co_cdate", "co_cuser", "co_udate", "co_uuser", "co_sdate", "co_edate")
 WORK_COLUMNS = ("mobile_provider", "activation_prc1")
 
 
@@ -339,7 +337,7 @@ def run_sales_job(inp: PipelineInputs, warehouse: Warehouse, summary: DataFrame,
     The stamped fact is computed once, as this run's rows of ``dwf_pre_sales``;
     the current-state upsert of ``dwf_sales`` by ``cust_ord_item_id`` (all of a
     line's rows replaced together) reads them back from there, and
-    ``dwf_hstr_sales`` is versioned from the committed current table on
+    ``dwf_hstr_sales`` is versioned from the same rows on
     ``coi_udate``, else ``coi_cdate``, without ``etl_date``.
     """
     tag = run_tag(run_ts)
@@ -347,17 +345,9 @@ def run_sales_job(inp: PipelineInputs, warehouse: Warehouse, summary: DataFrame,
     landing = warehouse.landing("dwf_pre_sales")
     landing.append(load.upsert(None, fact, [KEY], run_ts), tag)
     batch = landing.read_run(tag)
-    current_table = warehouse.table("dwf_sales")
-    previous = current_table.read()
-    previous = None if previous is None else previous.drop(*LANDING_IGNORED)
-    current = current_table.commit(load.upsert(previous, batch, [KEY], run_ts), tag)
-    history_table = warehouse.table("dwf_hstr_sales")
-    previous_history = history_table.read()
-    previous_history = None if previous_history is None else previous_history.drop(*LANDING_IGNORED)
-    snapshot = current.drop(load.ETL_DATE)
-    history = history_table.commit(
-        load.scd2_merge(previous_history, snapshot, [KEY], "coi_udate", "coi_cdate", run_ts), tag
-    )
+    current = load.load_current(warehouse.table("dwf_sales", KEY), batch, run_ts)
+    snapshot = batch.drop(load.ETL_DATE)
+    history = load.load_history(warehouse.table("dwf_hstr_sales", KEY), snapshot, "coi_udate", "coi_cdate", run_ts)
     return {"dwf_pre_sales": landing.read(), "dwf_sales": current, "dwf_hstr_sales": history}
 
 
@@ -487,5 +477,6 @@ def sales_activation_price(spark: SparkSession, staging_dir: str, run_ts=DEFAULT
 
 
 def sales_fact_job(spark: SparkSession, staging_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """The current-state sales table after loading the fact into an empty target."""
-    return load.upsert(None, loadable(sales_fact(spark, staging_dir, run_ts)), [KEY], run_ts)
+    """Runs the sales load into an empty warehouse in the shared checkpoint folder; returns its current-state table."""
+    inp = inputs(spark, staging_dir)
+    return run_sales_job(inp, Warehouse.fresh(spark), _summary(inp, run_ts), run_ts)["dwf_sales"]

@@ -1,11 +1,11 @@
-"""Warehouse tables on a file system: versioned current-state tables and landing tables.
+"""Warehouse tables on a file system: bucketed current-state and history tables, and landing tables.
 
 A load reads its own target, and Spark cannot overwrite a parquet folder that
 the running plan reads: the job fails and the old data is gone. So a
-``VersionedTable`` never overwrites. Each load writes a new version folder
-and then appends one row naming it to the table's commit log; readers take
-the newest committed version. A stopped load leaves at most an unreferenced
-folder, and a rerun writes a fresh one.
+``BucketedTable`` never overwrites. Each load writes the buckets it changes to
+a new folder and then names them in the table's log; readers take the newest
+folder of each bucket. A stopped load leaves at most an unreferenced folder,
+and a rerun writes a fresh one.
 
 A ``LandingTable`` is append-only: each run writes its own ``load_run=<tag>``
 folder and nothing else, so a rerun with the same run tag replaces only its
@@ -15,11 +15,13 @@ own earlier attempt and earlier runs are never touched.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def run_tag(run_ts: dt.datetime) -> str:
@@ -41,14 +43,10 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     Used where one result feeds several branches of a plan, so that Spark
     computes it once; the written table also survives the loss of the
     executors that computed it. (``DataFrame.checkpoint`` would compute the
-    plan twice, once for the action and once to write it.) Without a
-    checkpoint folder the plan is returned as is.
+    plan twice, once for the action and once to write it.)
     """
     spark = df.sparkSession
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        return df
-    path = f"{folder.rstrip('/')}/tables/{label}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark).rstrip('/')}/tables/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
 
@@ -61,41 +59,89 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-class VersionedTable:
-    """A current-state table replaced as a whole by each load, via new versions."""
+class BucketedTable:
+    """A table split into hash buckets of its keys; a load rewrites only the buckets its rows fall in.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Rows that no later load can change, such as closed versions, go to an
+    archive: it is only ever added to. One log entry per load names what it
+    wrote, so readers see all of a load or nothing. Columns that come with a
+    later load are NULL in rows written before it. A table has one writer at
+    a time.
+    """
+
+    ARCHIVE = -1
+    LOG_SCHEMA = "load bigint, bucket int, path string, columns string"
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], buckets: int = 32):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.log = f"{self.root}/_commits"
+        self.keys = keys
+        self.buckets = buckets
+        self.log = f"{self.root}/_loads"
 
-    def current_path(self) -> str | None:
+    def _entries(self) -> list:
+        """The newest entry of each bucket and every archive entry (at most one a load)."""
         if not _exists(self.spark, self.log):
+            return []
+        log = self.spark.read.schema(self.LOG_SCHEMA).parquet(self.log)
+        part = F.when(F.col("bucket") == self.ARCHIVE, F.col("load"))
+        newest = log.groupBy("bucket", part).agg(F.max_by(F.struct(*log.columns), "load").alias("entry"))
+        return newest.select("entry.*").collect()
+
+    def bucket_paths(self) -> dict[int, str]:
+        """The newest folder of every bucket."""
+        return {e["bucket"]: e["path"] for e in self._entries() if e["path"] and e["bucket"] != self.ARCHIVE}
+
+    def _read(self, wanted) -> DataFrame | None:
+        entries = self._entries()
+        if not entries:
             return None
-        last = (
-            self.spark.read.parquet(self.log)
-            .orderBy(F.col("committed_at").desc(), F.col("version").desc())
-            .select("version")
-            .first()
-        )
-        return f"{self.root}/versions/{last['version']}"
+        columns = T.StructType.fromJson(json.loads(max(entries, key=lambda e: e["load"])["columns"]))
+        paths = [e["path"] for e in entries if e["path"] and wanted(e["bucket"])]
+        return self.spark.read.schema(columns).parquet(*paths) if paths else self.spark.createDataFrame([], columns)
 
     def read(self) -> DataFrame | None:
-        """The newest committed version, or None before the first load."""
-        path = self.current_path()
-        return None if path is None else self.spark.read.parquet(path)
-
-    def commit(self, df: DataFrame, tag: str) -> DataFrame:
-        """Writes ``df`` as a new version, records it, and returns the written table."""
-        version = f"{tag}-{uuid.uuid4().hex[:12]}"
-        path = f"{self.root}/versions/{version}"
-        df.write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame(
-            [(version, tag, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            "version string, run_tag string, committed_at timestamp_ntz",
-        )
-        entry.coalesce(1).write.mode("append").parquet(self.log)
-        return self.spark.read.parquet(path)
+        """All rows, or None before the first load."""
+        return self._read(lambda bucket: True)
+
+    def read_live(self, buckets: list[int] | None = None) -> DataFrame | None:
+        """The rows outside the archive, of all buckets or the given ones; None before the first load."""
+        return self._read(lambda bucket: bucket != self.ARCHIVE and (buckets is None or bucket in buckets))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.keys), F.lit(self.buckets))
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that ``rows`` fall in."""
+        return sorted(r[0] for r in rows.select(self._bucket()).distinct().collect())
+
+    def check_layout(self) -> None:
+        """Stores the number of buckets with the table; another number later would look for keys in the wrong folders."""
+        layout = f"{self.root}/_layout"
+        if not _exists(self.spark, layout):
+            self.spark.createDataFrame([(self.buckets,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(layout)
+            return
+        stored = self.spark.read.schema("buckets int").parquet(layout).first()["buckets"]
+        if stored != self.buckets:
+            raise ValueError(f"the table has {stored} buckets, not {self.buckets}")
+
+    def replace(self, rows: DataFrame, archived: Column | None = None) -> None:
+        """Writes ``rows`` in place of all live rows of their buckets; those where ``archived`` holds join the archive.
+
+        The rows are spread by key over a multiple of the bucket count, which
+        puts each bucket in files of its own tasks.
+        """
+        self.check_layout()
+        load = max((e["load"] for e in self._entries()), default=0) + 1
+        path = f"{self.root}/loads/{load:010d}-{uuid.uuid4().hex[:12]}"
+        bucket = self._bucket() if archived is None else F.when(archived, self.ARCHIVE).otherwise(self._bucket())
+        tasks = self.buckets * -(-int(self.spark.conf.get("spark.sql.shuffle.partitions")) // self.buckets)
+        rows.withColumn("__bucket", bucket).repartition(tasks, *self.keys).write.partitionBy("__bucket").parquet(path)
+        columns = rows.schema.json()
+        stored = self.spark.read.schema("__bucket int").parquet(path).distinct().collect()
+        entries = [(load, r[0], f"{path}/__bucket={r[0]}", columns) for r in stored]
+        entries = entries or [(load, self.ARCHIVE, None, columns)]
+        self.spark.createDataFrame(entries, self.LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log)
 
 
 class LandingTable:
@@ -123,14 +169,20 @@ class LandingTable:
 
 
 class Warehouse:
-    """Names warehouse tables under one root folder."""
+    """Names warehouse tables under one root folder; ``buckets`` is the number of buckets of each keyed table."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 32):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
+
+    @classmethod
+    def fresh(cls, spark: SparkSession) -> Warehouse:
+        """An empty warehouse in the shared checkpoint folder."""
+        return cls(spark, f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex[:12]}", buckets=8)
 
-    def table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{name}")
+    def table(self, name: str, *keys: str) -> BucketedTable:
+        return BucketedTable(self.spark, f"{self.root}/{name}", list(keys), self.buckets)
 
     def landing(self, name: str) -> LandingTable:
         return LandingTable(self.spark, f"{self.root}/{name}")

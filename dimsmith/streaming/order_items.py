@@ -8,29 +8,23 @@ table does not depend on arrival order or batch boundaries, a late older
 version never replaces a newer one, and replaying a batch after a restart
 changes nothing. Progress is kept in the stream's checkpoint folder.
 
-The current table is split into hash buckets of the line id. A small commit
-log names the newest folder of each bucket; a micro-batch reads and rewrites
-only the buckets its lines fall in, into new folders, so its cost follows the
-batch, not the table, and nothing that a reader may be reading is overwritten.
+The current table is split into hash buckets of the line id. A micro-batch
+reads and rewrites only the buckets its lines fall in, so its cost follows the
+batch, not the table.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
-import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dimsmith.plans.orders import KEY, latest_versions
 from dimsmith.sources import schemas
-from dimsmith.sources.sinks import shared_folder
+from dimsmith.sources.sinks import BucketedTable, shared_folder
 
 SCHEMA = schemas.CORE["cust_ord_item"]
-LOG_SCHEMA = "bucket int, path string, epoch bigint, committed_at timestamp_ntz"
 
 
 class OrderItemStream:
@@ -50,53 +44,17 @@ class OrderItemStream:
         self.root = root.rstrip("/")
         self.file_glob = file_glob
         self.max_files_per_trigger = max_files_per_trigger
-        self.buckets = buckets
-        self.log = f"{self.root}/_buckets"
+        self.table = BucketedTable(spark, f"{self.root}/lines", [KEY], buckets)
         self.checkpoint = f"{self.root}/_checkpoint"
 
-    def _with_bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("__bucket", F.pmod(F.xxhash64(KEY), F.lit(self.buckets)).cast("int"))
-
-    def bucket_paths(self) -> dict[int, str]:
-        """The newest committed folder of every bucket (at most ``buckets`` entries)."""
-        try:
-            log = self.spark.read.parquet(self.log)
-        except AnalysisException:
-            return {}
-        newest = log.groupBy("bucket").agg(F.max_by("path", F.struct("epoch", "committed_at")).alias("path"))
-        return {r["bucket"]: r["path"] for r in newest.collect()}
-
     def _merge(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = self._with_bucket(batch)
-        touched = sorted(r[0] for r in rows.select("__bucket").distinct().collect())
-        if not touched:
-            return
-        current = self.bucket_paths()
-        merged = rows.drop("__bucket")
-        old = [current[b] for b in touched if b in current]
-        if old:
-            merged = merged.unionByName(spark.read.schema(SCHEMA).parquet(*old))
-        out = f"{self.root}/versions/epoch={epoch_id:010d}-{uuid.uuid4().hex[:12]}"
-        self._with_bucket(latest_versions(merged)).write.partitionBy("__bucket").parquet(out)
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        entries = [(b, f"{out}/__bucket={b}", epoch_id, now) for b in touched]
-        spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log)
-
-    def _keep_layout(self) -> None:
-        """Stores the number of buckets with the table; another number later would look for lines in the wrong folders."""
-        layout = f"{self.root}/_layout"
-        try:
-            stored = self.spark.read.schema("buckets int").parquet(layout).first()
-        except AnalysisException:
-            stored = None
-        if stored is None:
-            self.spark.createDataFrame([(self.buckets,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(layout)
-        elif stored["buckets"] != self.buckets:
-            raise ValueError(f"the table has {stored['buckets']} buckets, not {self.buckets}")
+        touched = self.table.buckets_of(batch)
+        if touched:
+            old = self.table.read_live(touched)
+            self.table.replace(latest_versions(batch if old is None else batch.unionByName(old)))
 
     def start(self, available_now: bool = True) -> StreamingQuery:
-        self._keep_layout()
+        self.table.check_layout()
         reader = self.spark.readStream.schema(SCHEMA).option("pathGlobFilter", self.file_glob)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
@@ -110,10 +68,8 @@ class OrderItemStream:
 
     def current(self) -> DataFrame:
         """The current order-line table (empty before the first batch)."""
-        paths = list(self.bucket_paths().values())
-        if not paths:
-            return self.spark.createDataFrame([], SCHEMA)
-        return self.spark.read.schema(SCHEMA).parquet(*paths)
+        current = self.table.read()
+        return self.spark.createDataFrame([], SCHEMA) if current is None else current
 
 
 def order_item_change_stream(spark: SparkSession, staging_dir: str) -> DataFrame:

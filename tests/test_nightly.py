@@ -6,10 +6,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from dimsmith.operators.load import load_current, load_history
 from dimsmith.plans.context import inputs
 from dimsmith.plans.customer import run_customer_job
 from dimsmith.plans.nightly import run_nightly
-from dimsmith.sources.sinks import Warehouse
+from dimsmith.sources.sinks import BucketedTable, Warehouse
 
 RUN = dt.datetime(2028, 1, 1)
 NEXT = dt.datetime(2028, 1, 2)
@@ -72,3 +73,19 @@ def test_columns_that_come_later_are_kept(spark, scratch, sf0001):
         run_customer_job(inp, warehouse, nights[2])
     assert warehouse.landing("dwd_pre_customer").read().count() == before["dwd_pre_customer"]
     assert warehouse.table("dwd_hstr_customer").read().count() == before["dwd_hstr_customer"]
+
+
+def test_a_changed_line_rewrites_only_its_buckets(spark, scratch, sf0001):
+    items = spark.read.parquet(f"{sf0001}/cust.parquet").selectExpr("cust_id", "cust_since cdate", "cust_since udate", "st_id")
+    current, history = (BucketedTable(spark, f"{scratch}/{name}", ["cust_id"], buckets=16) for name in ("now", "history"))
+    load_current(current, items, RUN)
+    load_history(history, items, "udate", "cdate", RUN)
+    before = current.bucket_paths(), history.bucket_paths()
+    line = items.where("cust_id is not null").orderBy("cust_id").limit(1).withColumn("st_id", F.lit(-1).cast("long"))
+    now = load_current(current, line, NEXT)
+    versions = load_history(history, line, "udate", "cdate", NEXT)
+    for old, table in zip(before, (current, history)):
+        new = table.bucket_paths()
+        assert sum(old[b] != new[b] for b in old) == 1
+    assert now.count() == items.count() and now.where("st_id = -1").count() == 1
+    assert versions.count() == items.count() + 1 and versions.where("is_current_record = 0").count() == 1

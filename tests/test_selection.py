@@ -57,7 +57,7 @@ def test_exists_flag_keeps_row_count(spark):
 def test_next_in_order_equals_lead_even_when_keys_span_partitions(spark, rows):
     df = spark.createDataFrame(rows, "k int, o int, v int")
     expected = df.withColumn("n", F.lead("v").over(Window.partitionBy("k").orderBy("o")))
-    assert bag(next_in_order(df, "k", "o", "v", "n", partitions=3, hot_rows=0)) == bag(expected)
+    assert bag(next_in_order(df, "k", "o", "v", "n", piece=1000)) == bag(expected)
 
 
 def test_next_in_order_equals_lead_on_a_full_product_table(spark):
@@ -65,7 +65,7 @@ def test_next_in_order_equals_lead_on_a_full_product_table(spark):
 
     prod = spark.read.parquet(f"{data_root()}/sf0.1/prod.parquet").select("bill_acct_id", "prod_id", "prod_actv_date")
     expected = prod.withColumn("n", F.lead("prod_actv_date").over(Window.partitionBy("bill_acct_id").orderBy("prod_id")))
-    got = next_in_order(prod, "bill_acct_id", "prod_id", "prod_actv_date", "n", partitions=16, hot_rows=0)
+    got = next_in_order(prod, "bill_acct_id", "prod_id", "prod_actv_date", "n", piece=1000)
     assert bag(got.select(*expected.columns)) == bag(expected)
 
 
@@ -74,7 +74,7 @@ def test_next_in_order_equals_lead_on_a_full_product_table(spark):
     st.lists(st.tuples(st.integers(0, 2), st.integers(0, 40)), max_size=15),
     st.lists(st.tuples(st.integers(0, 2), st.one_of(st.none(), st.integers(0, 40)), st.one_of(st.none(), st.integers(0, 40))), max_size=10),
 )
-def test_month_bucketed_interval_join_equals_the_plain_one(spark, points, spans):
+def test_interval_join_equals_a_plain_range_join(spark, points, spans):
     import datetime as dt
 
     def day(n):
@@ -82,6 +82,24 @@ def test_month_bucketed_interval_join_equals_the_plain_one(spark, points, spans)
 
     p = spark.createDataFrame([(i, k, day(t)) for i, (k, t) in enumerate(points)], "pid int, pk int, t timestamp_ntz")
     s = spark.createDataFrame([(j, k, day(a), day(b)) for j, (k, a, b) in enumerate(spans)], "sid int, sk int, st timestamp_ntz, fin timestamp_ntz")
-    plain = interval_join(p, s, "pk", "sk", "t", "st", "fin")
-    bucketed = interval_join(p, s, "pk", "sk", "t", "st", "fin", hot_rows=0)
-    assert bag(bucketed.select(*plain.columns)) == bag(plain)
+    plain = p.join(s, F.expr("pk = sk and st <= t and t < fin"), "left")
+    assert bag(interval_join(p, s, "pk", "sk", "t", "st", "fin").select(*plain.columns)) == bag(plain)
+
+
+def test_interval_join_spreads_a_huge_key_and_missing_keys(spark):
+    p = spark.range(20_000).selectExpr(
+        "id pid", "if(id % 2 = 0, 7L, null) pk", "timestampadd(DAY, cast(id % 3000 as int), timestamp_ntz'2018-01-01') t"
+    )
+    s = spark.range(100).selectExpr(
+        "id sid", "7L sk", "timestampadd(DAY, cast(id * 30 as int), timestamp_ntz'2018-01-01') st",
+        "timestampadd(DAY, cast(id * 30 + 30 as int), timestamp_ntz'2018-01-01') fin",
+    )
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = interval_join(p, s, "pk", "sk", "t", "st", "fin").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(r["count"] for r in sizes) == 20_000
+    assert max(r["count"] for r in sizes) < 10_000

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimsmith.sources import schemas
-from dimsmith.sources.sinks import LandingTable, VersionedTable
+from dimsmith.sources.sinks import BucketedTable, LandingTable
 from dimsmith.sources.staging import Staging, StagingSchemaError
 
 
@@ -29,14 +29,28 @@ def test_optional_table_absent_is_empty_with_declared_schema(spark, sf0001):
     assert df.count() == 0 and df.schema == schemas.OPTIONAL["lylty_prg_memb"]
 
 
-def test_versioned_table_writes_new_versions_and_reads_the_newest(spark, scratch):
-    table = VersionedTable(spark, f"{scratch}/t")
+def test_bucketed_table_rewrites_only_touched_buckets_and_keeps_its_archive(spark, scratch):
+    table = BucketedTable(spark, f"{scratch}/t", ["id"], buckets=4)
     assert table.read() is None
-    table.commit(spark.range(3), "r1")
-    first = table.current_path()
-    grown = table.commit(table.read().union(spark.range(10, 12)), "r2")
-    assert grown.count() == 5 and table.current_path() != first
-    assert spark.read.parquet(first).count() == 3
+    table.replace(spark.range(100))
+    before = table.bucket_paths()
+    one = spark.range(5, 6)
+    [touched] = table.buckets_of(one)
+    changed = table.read_live([touched]).withColumn("old", F.col("id") == 5)
+    table.replace(changed, archived=F.col("old"))
+    after = table.bucket_paths()
+    assert [b for b in before if before[b] != after[b]] == [touched]
+    assert sorted(r["id"] for r in table.read().collect()) == list(range(100))
+    assert table.read_live().where("id = 5").count() == 0
+    assert table.read().where("old is null").count() == 100 - changed.count()
+    with pytest.raises(ValueError, match="4 buckets"):
+        BucketedTable(spark, f"{scratch}/t", ["id"], buckets=5).replace(one)
+
+
+def test_an_empty_load_makes_an_empty_table(spark, scratch):
+    table = BucketedTable(spark, f"{scratch}/t", ["id"])
+    table.replace(spark.range(0))
+    assert table.read().columns == ["id"] and table.read().count() == 0
 
 
 def test_landing_rerun_replaces_only_its_own_run(spark, scratch):

@@ -42,13 +42,13 @@ def test_a_late_version_rewrites_only_its_bucket(spark, scratch, sf0001):
     items.write.mode("append").parquet(f"{scratch}/src")
     stream = OrderItemStream(spark, f"{scratch}/src", f"{scratch}/state", buckets=16)
     stream.start().awaitTermination()
-    before = stream.bucket_paths()
+    before = stream.table.bucket_paths()
     assert len(before) == 16
     line = items.orderBy("cust_ord_item_id").limit(1)
     late = line.withColumn("udate", F.lit("2030-01-01 00:00:00").cast("timestamp_ntz"))
     late.write.mode("append").parquet(f"{scratch}/src")
     stream.start().awaitTermination()
-    after = stream.bucket_paths()
+    after = stream.table.bucket_paths()
     assert sum(before[b] != after[b] for b in before) == 1
     assert bag(stream.current()) == bag(latest_versions(items.unionByName(late)))
 
