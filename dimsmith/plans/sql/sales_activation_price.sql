@@ -126,6 +126,8 @@ fact AS (
     LEFT JOIN summary s ON s.prod_id = d.prod_id
     LEFT JOIN bb ON bb.cust_ord_id = d.cust_ord_id
     LEFT JOIN condo c ON c.prod_id = d.prod_id
+    LEFT JOIN dwt_msisdn_change_hstr h
+      ON h.is_current_record = 1 AND h.bill_acct_id = d.cust_bill_acct_id AND h.prod_id = coalesce(s.plan_prod_id, d.prod_id)
     JOIN prices p ON p.prod_id = d.prod_id
 ),
 plan_price AS (
