@@ -31,7 +31,7 @@ def run_nightly(
     tables.update(run_product_job(inp, warehouse, run_ts, enrich))
     tables.update(run_sales_job(inp, warehouse, tables["dwt_prod_summary"], run_ts))
     tables.update(run_customer_job(inp, warehouse, run_ts, enrich))
-    tables["stg_cust_ord_item_superseded"] = run_quarantine(inp, warehouse, run_ts)
+    tables["stg_cust_ord_item_superseded"] = run_quarantine(inp.table("cust_ord_item"), warehouse, run_ts)
     return tables
 
 

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimsmith.functions import timestamp_ntz
 from dimsmith.operators.selection import latest_rows
-from dimsmith.plans.context import DEFAULT_RUN_TS, PipelineInputs, inputs
+from dimsmith.plans.context import DEFAULT_RUN_TS, inputs
 from dimsmith.sources.sinks import Warehouse, run_tag
 
 KEY = "cust_ord_item_id"
@@ -39,10 +40,13 @@ def superseded_rows(items: DataFrame, latest: DataFrame | None = None) -> DataFr
     return items.exceptAll(latest.select(*items.columns))
 
 
-def run_quarantine(inp: PipelineInputs, warehouse: Warehouse, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """Writes this run's superseded order lines to the ``stg_cust_ord_item_superseded`` table."""
+def run_quarantine(items: DataFrame, warehouse: Warehouse, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Adds the superseded rows of ``items``, stamped ``etl_date``, to ``stg_cust_ord_item_superseded``; returns the table.
+
+    A rerun with the same ``run_ts`` replaces only its own rows.
+    """
     quarantine = warehouse.landing("stg_cust_ord_item_superseded")
-    quarantine.append(superseded_rows(inp.table("cust_ord_item")), run_tag(run_ts))
+    quarantine.append(superseded_rows(items).withColumn("etl_date", timestamp_ntz(run_ts)), run_tag(run_ts))
     return quarantine.read()
 
 
@@ -57,4 +61,4 @@ def order_item_latest_version(spark: SparkSession, staging_dir: str) -> DataFram
 
 def order_item_superseded_rows(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Writes the superseded order lines to the quarantine table of an empty warehouse and returns that table."""
-    return run_quarantine(inputs(spark, staging_dir), Warehouse.fresh(spark))
+    return run_quarantine(inputs(spark, staging_dir).table("cust_ord_item"), Warehouse.fresh(spark)).drop("etl_date")

@@ -17,11 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimsmith.functions import null_if_text
+from dimsmith.functions import flag, null_if_text
 from dimsmith.operators import load
 from dimsmith.operators.lookup import CodeBook, SmallTable, hint_small
 from dimsmith.operators.reshape import pivot_max
-from dimsmith.operators.selection import earliest_rows, latest_rows, row_with_greatest
+from dimsmith.operators.selection import earliest_rows, exists_flag, latest_rows, row_with_greatest
 from dimsmith.plans import codes as C
 from dimsmith.plans.context import DEFAULT_RUN_TS, PipelineInputs, inputs
 from dimsmith.plans.product import ProductStages
@@ -331,6 +331,50 @@ def loadable(fact: DataFrame) -> DataFrame:
     return fact.drop(*WORK_COLUMNS)
 
 
+def dropped_lines(inp: PipelineInputs) -> DataFrame:
+    """Every staged order line that the fact leaves out, with the first ``reason`` that applies.
+
+    Orders and interactions are first reduced to what the fact asks of them,
+    a row per id, so each staged line is judged once. A line without a reason
+    is in the fact.
+    """
+    c = inp.codes
+
+    def known(df: DataFrame, id_col: str, code_set: str) -> DataFrame:
+        return exists_flag(df, id_col, inp.code_book.codes(code_set), "code_id", f"known_{id_col}")
+
+    orders = inp.table("cust_ord").select("cust_ord_id", "ord_st_id", "bsn_flow_spec_id")
+    orders = known(known(orders, "ord_st_id", C.ORD_ST), "bsn_flow_spec_id", C.BSN_FLOW_SPEC)
+    orders = orders.groupBy("cust_ord_id").agg(F.max(F.col("known_ord_st_id") * F.col("known_bsn_flow_spec_id")).alias("order_coded"))
+    talks = inp.table("bsn_inter").select("bsn_inter_id", "bsn_inter_spec_id", "bsn_inter_st_id")
+    talks = known(known(talks, "bsn_inter_spec_id", C.BSN_INTER_SPEC), "bsn_inter_st_id", C.BSN_INTER_ST)
+    sale = flag(F.col("bsn_inter_spec_id").isin(list(c.sales_interaction_specs)))
+    coded = sale * F.col("known_bsn_inter_spec_id") * F.col("known_bsn_inter_st_id")
+    talks = talks.groupBy("bsn_inter_id").agg(F.max(sale).alias("is_sale"), F.max(coded).alias("sale_coded"))
+    prices = inp.table("prod_prc").where(F.col("prc_chrg_tp_id").isin(list(c.activation_charge_types)))
+    lines = inp.table("cust_ord_item").select(KEY, "cust_ord_id", "bsn_inter_id", "prod_id", "ord_item_actn_tp_id", "ord_item_st_id")
+    lines = known(known(lines, "ord_item_actn_tp_id", C.ORD_ITEM_ACTN_TP), "ord_item_st_id", C.ORD_ITEM_ST)
+    lines = exists_flag(lines, "prod_id", prices, "prod_id", "is_priced")
+    lines = lines.join(orders, "cust_ord_id", "left").join(talks, "bsn_inter_id", "left")
+    all_coded = F.col("order_coded") * F.col("sale_coded") * F.col("known_ord_item_actn_tp_id") * F.col("known_ord_item_st_id")
+    reason = (
+        F.when(F.col("order_coded").isNull(), "no order")
+        .when(F.col("is_sale").isNull(), "no interaction")
+        .when(F.col("is_sale") == 0, "not a sale")
+        .when(all_coded == 0, "unknown code")
+        .when(F.col("is_priced") == 0, "no price")
+    )
+    lines = lines.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return lines.select(KEY, "cust_ord_id", "bsn_inter_id", "prod_id", "reason")
+
+
+def run_dropped_lines(inp: PipelineInputs, warehouse: Warehouse, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Writes this run's dropped lines to the ``dwf_sales_dropped`` table; returns them."""
+    dropped = warehouse.landing("dwf_sales_dropped")
+    dropped.append(dropped_lines(inp), run_tag(run_ts))
+    return dropped.read_run(run_tag(run_ts))
+
+
 def run_sales_job(inp: PipelineInputs, warehouse: Warehouse, summary: DataFrame, run_ts=DEFAULT_RUN_TS) -> dict:
     """The nightly sales load; returns the written tables.
 
@@ -480,3 +524,8 @@ def sales_fact_job(spark: SparkSession, staging_dir: str, run_ts=DEFAULT_RUN_TS)
     """Runs the sales load into an empty warehouse in the shared checkpoint folder; returns its current-state table."""
     inp = inputs(spark, staging_dir)
     return run_sales_job(inp, Warehouse.fresh(spark), _summary(inp, run_ts), run_ts)["dwf_sales"]
+
+
+def sales_dropped_lines(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Writes the order lines that the sales fact leaves out to a quarantine table and returns them."""
+    return run_dropped_lines(inputs(spark, staging_dir), Warehouse.fresh(spark))
