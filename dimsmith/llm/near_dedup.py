@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimsmith.llm.components import connected, spanning_links
@@ -58,16 +58,21 @@ def fingerprint(text: str | None, shingle: int = 4) -> int:
     return int.from_bytes(np.packbits(2 * votes > n).tobytes(), "big")
 
 
+def _text_hash() -> Column:
+    """Tells rows with the same ``doc_id`` and other texts apart."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """``doc_id`` and ``print`` (the fingerprint's 64 bits as a long) of every row."""
+    """``doc_id``, ``text_hash`` and ``print`` (the fingerprint's 64 bits as a long) of every row."""
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            prints = np.array([fingerprint(t, shingle) for t in frame["text"]], np.uint64)
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "print": prints.view(np.int64)})
+            prints = np.array([fingerprint(t, shingle) for t in frame.pop("text")], np.uint64)
+            yield frame.assign(print=prints.view(np.int64))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(batches, f"doc_id {kind}, print long")
+    return docs.select("doc_id", _text_hash().alias("text_hash"), "text").mapInPandas(batches, f"doc_id {kind}, text_hash long, print long")
 
 
 def distance(a: np.ndarray, b: np.ndarray | np.uint64, mask: np.uint64) -> np.ndarray:
@@ -193,36 +198,43 @@ def print_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     return routed.groupBy("shard").applyInPandas(search, "a long, b long").distinct()
 
 
+def _grouped(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """``fingerprints`` with ``first``: ``doc_id`` and ``text_hash`` of the row that comes first in its group."""
+    prints = written(fingerprints(docs, shingle), "fingerprints")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    distinct = written(prints.groupBy("print").agg(F.min(row).alias("first")), "distinct-fingerprints")
+    roots = connected(print_links(distinct.select("print"), max_bits))
+    rooted = distinct.join(roots, distinct["print"] == roots["node"], "left").select("print", "first", F.coalesce("root", "print").alias("root"))
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    return prints.join(rooted.select("print", "root").join(smallest, "root").select("print", "first"), "print")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """``doc_id``, ``print`` and ``component_id`` of every row: the smallest ``doc_id`` that links reach.
 
     Rows are linked if their fingerprints differ in at most ``max_bits`` bits.
     Repeated rows share a component; a null ``doc_id`` counts as larger than others.
     """
-    prints = written(fingerprints(docs, shingle), "fingerprints")
-    distinct = written(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    roots = connected(print_links(distinct.select("print"), max_bits))
-    rooted = distinct.join(roots, distinct["print"] == roots["node"], "left").select(
-        "print", "first_id", F.coalesce("root", "print").alias("root")
-    )
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(rooted.join(smallest, "root").select("print", "component_id"), "print").select("doc_id", "print", "component_id")
+    return _grouped(docs, shingle, max_bits).select("doc_id", "print", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with one row of each near-duplicate group, that of the smallest ``doc_id``. All columns are kept.
 
-    Where that ``doc_id`` is repeated within its group, one of its rows stays.
+    Rows with the same ``doc_id`` and unlike texts are judged each on its own.
+    Of rows that repeat both, one stays.
     """
-    groups = written(near_duplicates(docs, shingle, max_bits), "near-copies")
-    kept = groups.where("doc_id <=> component_id").groupBy("doc_id").agg(F.count("*").alias("_rows"), F.countDistinct("print").alias("_prints"))
-    gone = groups.where("not (doc_id <=> component_id)").select(F.col("doc_id").alias("_id")).distinct()
-    left = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
-    again = kept.where("_rows > 1").select(F.col("doc_id").alias("_id"))
+    groups = written(_grouped(docs, shingle, max_bits), "near-copies")
+    stays = F.expr("doc_id <=> first.doc_id and text_hash = first.text_hash")
+    key = [F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text")]
+    gone = groups.where(~stays).select(*key).distinct()
+    again = groups.where(stays).groupBy(*key).count().where("count > 1").drop("count")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (_text_hash() == F.col("_text"))
+    left = docs.join(gone, same, "left_anti")
     if again.isEmpty():
         return left
-    same = F.col("doc_id").eqNullSafe(F.col("_id"))
-    return left.join(again, same, "left_anti").unionByName(left.join(again, same, "left_semi").dropDuplicates(["doc_id"]))
+    once = left.join(again, same, "left_semi").withColumn("_text", _text_hash()).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    return left.join(again, same, "left_anti").unionByName(once)
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
