@@ -128,3 +128,21 @@ OPTIONAL = {
 }
 
 ALL = {**CORE, **OPTIONAL}
+
+# In the database, each code set of gnl_code is a table of its own: the set, its table and its id column.
+CODE_TABLES = (
+    ("GNL_ST", "gnl_st", "gnl_st_id"),
+    ("CUST_TP", "cust_tp", "cust_tp_id"),
+    ("PARTY_TP", "gnl_tp", "gnl_tp_id"),
+    ("CUST_ACCT_SUB_TP", "gnl_tp", "gnl_tp_id"),
+    ("ORD_ITEM_ACTN_TP", "ord_item_actn_tp", "ord_item_actn_tp_id"),
+    ("BSN_FLOW_SPEC", "bsn_flow_spec", "bsn_flow_spec_id"),
+    ("BSN_INTER_SPEC", "bsn_inter_spec", "bsn_inter_spec_id"),
+    ("BSN_INTER_ST", "bsn_inter_st", "bsn_inter_st_id"),
+    ("ORD_ITEM_ST", "ord_item_st", "ord_item_st_id"),
+    ("ORD_ST", "ord_st", "ord_st_id"),
+    ("GNL_CHAR", "gnl_char", "char_id"),
+    ("PRC_CHRG_TP", "prc_chrg_tp", "prc_chrg_tp_id"),
+)
+# Tables that the database keeps in the warehouse schema, under their own names.
+WAREHOUSE_TABLES = ("dwf_gift_detail", "dwt_msisdn_change_hstr")

@@ -9,9 +9,11 @@ stops the job instead of being silently cast or filled with NULLs.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimsmith.sources import schemas
@@ -65,7 +67,9 @@ class Staging:
     ``root`` holds one ``<name>.parquet`` file or folder per table. With
     ``jdbc_url`` set, tables are read over JDBC as ``<jdbc_schema>.<prefix><name>``
     instead, split into parallel range scans where ``partitioning`` names a
-    column for the table.
+    column for the table. ``schemas.WAREHOUSE_TABLES`` are read from
+    ``warehouse_schema``, and ``gnl_code`` is put together from the tables of
+    its code sets.
     """
 
     spark: SparkSession
@@ -74,6 +78,7 @@ class Staging:
     jdbc_properties: dict = field(default_factory=dict)
     jdbc_schema: str = "dwh_stg"
     jdbc_prefix: str = "stg_dce_"
+    warehouse_schema: str = "dwh"
     partitioning: dict = field(default_factory=dict)
     _frames: dict = field(default_factory=dict, repr=False)
     _absent: set = field(default_factory=set, repr=False)
@@ -94,7 +99,7 @@ class Staging:
     def _read(self, name: str) -> DataFrame:
         declared = schemas.ALL[name]
         if self.jdbc_url:
-            df = self._jdbc(name)
+            df = self._code_sets() if name == "gnl_code" else self._jdbc(name)
             check_schema(name, df.schema, declared)
             return df.select(*declared.fieldNames())
         path = self.path(name)
@@ -118,20 +123,26 @@ class Staging:
         self.optional(name)
         return name in self._absent
 
-    def _jdbc(self, name: str) -> DataFrame:
-        reader = (
-            self.spark.read.format("jdbc")
-            .option("url", self.jdbc_url)
-            .option("dbtable", f"{self.jdbc_schema}.{self.jdbc_prefix}{name}")
-            .option("preferTimestampNTZ", "true")
-            .options(**self.jdbc_properties)
-        )
+    def _code_sets(self) -> DataFrame:
+        """The database's code tables as one; a name or short code that a table lacks is NULL."""
+        parts = []
+        for code_set, table, id_col in schemas.CODE_TABLES:
+            df = self._jdbc(table)
+            texts = [F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in ("name", "shrt_code")]
+            parts.append(df.select(F.col(id_col).cast("bigint").alias("code_id"), F.lit(code_set).alias("ent_code_name"), *texts))
+        return reduce(DataFrame.unionByName, parts)
+
+    def jdbc_options(self, name: str) -> dict[str, str]:
+        """Spark's JDBC options for one table."""
+        table = f"{self.warehouse_schema}.{name}" if name in schemas.WAREHOUSE_TABLES else f"{self.jdbc_schema}.{self.jdbc_prefix}{name}"
+        options = {"url": self.jdbc_url, "dbtable": table, "preferTimestampNTZ": "true", **self.jdbc_properties}
         part = self.partitioning.get(name)
         if part is not None:
-            reader = (
-                reader.option("partitionColumn", part.column)
-                .option("lowerBound", str(part.lower))
-                .option("upperBound", str(part.upper))
-                .option("numPartitions", str(part.num_partitions))
-            )
-        return reader.load()
+            options |= {
+                "partitionColumn": part.column, "lowerBound": str(part.lower), "upperBound": str(part.upper),
+                "numPartitions": str(part.num_partitions),
+            }
+        return options
+
+    def _jdbc(self, name: str) -> DataFrame:
+        return self.spark.read.format("jdbc").options(**self.jdbc_options(name)).load()

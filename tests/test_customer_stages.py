@@ -111,3 +111,10 @@ def test_customer_job_loads_and_reruns_idempotently(spark, scratch):
     again = customer.run_customer_job(inp, wh, run)
     assert {k: Counter(tuple(r) for r in v.collect()) for k, v in again.items()} == snap
     assert first["dwd_customer"].select("cust_id").distinct().count() == first["dwd_customer"].count()
+
+
+def test_cards_count_over_all_accounts_of_a_customer(spark):
+    dim = spark.createDataFrame([(1,), (2,)], "cust_id bigint")
+    accounts = frame(spark, "cust_acct", [{"cust_acct_id": a, "cust_id": c} for a, c in ((1, 1), (2, 1), (3, 2))])
+    cards = frame(spark, "credit_card_cust_acct", [{"cust_acct_id": a} for a in (1, 2, 2, 9, None)])
+    assert dict(customer.add_card_count(dim, accounts, cards).collect()) == {1: 3, 2: None}

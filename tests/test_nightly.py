@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from dimsmith.__main__ import main
 from dimsmith.operators.load import load_current, load_history
 from dimsmith.plans.context import inputs
 from dimsmith.plans.customer import run_customer_job
@@ -89,3 +90,10 @@ def test_a_changed_line_rewrites_only_its_buckets(spark, scratch, sf0001):
         assert sum(old[b] != new[b] for b in old) == 1
     assert now.count() == items.count() and now.where("st_id = -1").count() == 1
     assert versions.count() == items.count() + 1 and versions.where("is_current_record = 0").count() == 1
+
+
+def test_the_command_loads_a_night(spark, scratch, sf0001, capsys):
+    main([sf0001, f"{scratch}/warehouse", "--run-time", "2028-01-01 00:00:00"])
+    assert "dwf_hstr_sales" in capsys.readouterr().out
+    stamps = Warehouse(spark, f"{scratch}/warehouse").table("dwf_sales", "cust_ord_item_id").read().select("etl_date").distinct().collect()
+    assert [r[0] for r in stamps] == [RUN]

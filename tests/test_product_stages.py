@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from dimsmith.plans.product import ProductStages, add_localized_names, build_specs
+from dimsmith.plans.product import ProductStages, add_localized_names, build_specs, orphan_products
 from tests.frames import codes, frame, staged, ts
 
 OFFERS = [
@@ -89,3 +89,12 @@ def test_specs_give_one_row_per_pair(spark):
     rows = build_specs(ps, sv, pr, rs).collect()
     assert len([r for r in rows if r.prod_id == 1]) == 6
     assert [(r.srvc_spec_id, r.rsrc_spec_id) for r in rows if r.prod_id == 2] == [(None, 201)]
+
+
+def test_orphans_inherit_the_plan_of_a_related_product(spark, scratch):
+    addon = lambda pid, parent=None: {"prod_id": pid, "prod_ofr_id": 20, "bill_acct_id": 1, "st_id": 10606, "cdate": ts(5), "prnt_prod_id": parent}
+    st = _stages(spark, scratch, [plan(1, 1, 10606), addon(30, parent=1), addon(31), addon(32), addon(33)])
+    # 31 is related to an add-on with a plan, 32 to one without.
+    relations = frame(spark, "prod_rel", [{"prod_id1": 30, "prod_id2": 31}, {"prod_id1": 31, "prod_id2": 32}])
+    rows = orphan_products(st.inp.table("prod"), st.inp.offers, relations=relations).collect()
+    assert sorted((r.prod_id, r.plan_prod_id) for r in rows) == [(31, 1), (32, None), (33, None)]

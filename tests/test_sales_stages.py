@@ -94,3 +94,23 @@ def test_plan_price_sums_over_the_fact_grain(spark):
     fact = spark.createDataFrame([(100, money(2)), (100, money(2)), (100, None), (None, money(9))], "prnt_prod_id bigint, activation_prc1 decimal(18,2)")
     rows = sales.plan_prices(fact).collect()
     assert [(r.prnt_prod_id, r.plan_prc) for r in rows] == [(100, money(4))]
+
+
+def test_each_active_service_of_the_specification_gives_a_row(spark):
+    lines = spark.createDataFrame([(1, 7), (2, 8), (3, None)], "cust_ord_item_id bigint, prod_spec_id bigint")
+    bridge = frame(spark, "prod_spec_srvc_spec", [
+        {"prod_spec_id": 7, "srvc_spec_id": 70, "is_actv": 1},
+        {"prod_spec_id": 7, "srvc_spec_id": 71, "is_actv": 1},
+        {"prod_spec_id": 7, "srvc_spec_id": 72, "is_actv": 0},
+    ])
+    services = frame(spark, "srvc_spec", [{"srvc_spec_id": 70, "name": "Voice"}, {"srvc_spec_id": 72, "name": "Data"}])
+    out = sales.add_service_spec(lines, bridge, services).select("cust_ord_item_id", "srvc_spec_id", "srvc_spec_name")
+    assert Counter(map(tuple, out.collect())) == Counter([(1, 70, "Voice"), (1, 71, None), (2, None, None), (3, None, None)])
+
+
+def test_specification_flags_keep_one_row_per_line(spark):
+    lines = spark.createDataFrame([(1, 7), (2, 8)], "cust_ord_item_id bigint, prod_spec_id bigint")
+    spec = {"prod_spec_id": 7, "is_bill": 1, "is_chrg": 0, "is_inst_rqrd": 1, "is_shpmt_rqrd": 0, "st_id": 5}
+    out = sales.add_spec_flags(lines, frame(spark, "prod_spec", [spec, spec]))
+    rows = out.select("cust_ord_item_id", "is_bill", "is_chrg", "is_inst_rqrd", "is_shpmt_rqrd", "prod_spec_st_id").collect()
+    assert sorted(map(tuple, rows)) == [(1, 1, 0, 1, 0, 5), (2, None, None, None, None, None)]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dimsmith.sources import schemas
 from dimsmith.sources.sinks import BucketedTable, LandingTable
-from dimsmith.sources.staging import Staging, StagingSchemaError
+from dimsmith.sources.staging import JdbcPartitioning, Staging, StagingSchemaError
 
 
 def test_declared_schema_matches_the_export(spark, sf0001):
@@ -59,3 +59,19 @@ def test_landing_rerun_replaces_only_its_own_run(spark, scratch):
     landing.append(spark.range(3), "r2")
     landing.append(spark.range(3), "r2")
     assert landing.read().count() == 5
+
+
+def test_database_tables_and_options(spark):
+    staging = Staging(spark, jdbc_url="jdbc:none", jdbc_properties={"user": "u"}, partitioning={"prod": JdbcPartitioning("prod_id", 1, 9, 4)})
+    assert staging.jdbc_options("cust") == {"url": "jdbc:none", "dbtable": "dwh_stg.stg_dce_cust", "preferTimestampNTZ": "true", "user": "u"}
+    assert staging.jdbc_options("dwf_gift_detail")["dbtable"] == "dwh.dwf_gift_detail"
+    assert staging.jdbc_options("dwt_msisdn_change_hstr")["dbtable"] == "dwh.dwt_msisdn_change_hstr"
+    parts = staging.jdbc_options("prod")
+    assert [parts[k] for k in ("partitionColumn", "lowerBound", "upperBound", "numPartitions")] == ["prod_id", "1", "9", "4"]
+
+
+def test_code_sets_of_a_database_make_one_code_table(spark, monkeypatch):
+    ids = {table: id_col for _, table, id_col in schemas.CODE_TABLES}
+    monkeypatch.setattr(Staging, "_jdbc", lambda self, name: spark.createDataFrame([(7, name)], f"{ids[name]} int, name string"))
+    codes = Staging(spark, jdbc_url="jdbc:none").table("gnl_code")
+    assert {tuple(r) for r in codes.collect()} == {(7, s, table, None) for s, table, _ in schemas.CODE_TABLES}
