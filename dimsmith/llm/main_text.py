@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 # Elements whose text is never shown as part of the page.
 HIDDEN = {"script", "style", "head", "title", "noscript", "template", "svg", "math", "iframe", "object", "canvas", "select", "textarea", "button"}
+# Elements that can stand in a page's head; all others, and text, end a head that was left open.
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 # Elements without an end tag.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Elements that go on within a line of text; all others begin a new block.
@@ -89,6 +91,8 @@ class PageReader(HTMLParser):
         return j
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body" and any(e.tag == "head" for e in self.open) or self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self._close("head")
         if tag == "br":
             self.handle_data(" ")
         if tag not in INLINE:
@@ -126,6 +130,8 @@ class PageReader(HTMLParser):
             pass
 
     def handle_data(self, data):
+        if self.open[-1].tag == "head" and data.strip():
+            self._close("head")
         element = self.open[-1]
         if element.hidden:
             return
