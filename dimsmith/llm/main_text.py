@@ -11,7 +11,7 @@ goes with its neighbours.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -38,21 +38,29 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that pages often leave open; the next of the kind ends them.
 UNCLOSED = {"p", "li", "td", "th", "tr", "dt", "dd", "option"}
 AROUND = {"nav", "footer", "aside", "form", "menu", "dialog"}
-# Words in class, id and role that name what stands around the text.
+# Words in class, id and role that name what stands around the text. An article inside such an element is the page's own
+# all the same, unless a word of OTHER_WORDS says that it holds other texts.
 AROUND_WORDS = re.compile(
-    r"(^|[\s_-])(ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|header|masthead|footer|sidebar|side|widget|related|recommended|"
+    r"(^|[\s_-])(ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|footer|sidebar|side|widget|related|recommended|"
     r"comments?|disqus|respond|reply|replies|share|sharing|social|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscribe|signup|login|search|"
     r"pagination|pager|contentinfo|complementary|navigation|alert)($|[\s_-])",
     re.IGNORECASE,
 )
+OTHER_WORDS = re.compile(
+    r"(^|[\s_-])(ads?|advert\w*|sponsor\w*|promo\w*|related|recommended|comments?|disqus|respond|reply|replies|widget|sidebar|footer)($|[\s_-])", re.IGNORECASE,
+)
+# These name a part of the text where they stand in it or on a heading.
+HEADER_WORDS = re.compile(r"(^|[\s_-])(header|masthead)($|[\s_-])", re.IGNORECASE)
+# has-sidebar and the like tell what stands beside an element, not what it is.
+BESIDE = re.compile(r"(?<![^\s_-])(has|have|with|without|no)[_-]\S*", re.IGNORECASE)
 SPACE = re.compile(r"\s+")
 # What the classifier adds up for a block: above 0 speaks for content.
-WEIGHTS = {"bias": -0.5, "content": 4.0, "around": -12.0, "links": -4.0, "words": 1.0, "sentence": 0.5, "heading": 0.5}
+WEIGHTS = {"bias": -0.5, "content": 4.0, "around": -12.0, "other": -12.0, "named": -8.0, "links": -4.0, "words": 1.0, "sentence": 0.5, "heading": 0.5}
 FOLLOWING, SAME_ELEMENT = 0.5, 1.0
 
 
 class Element(NamedTuple):
-    """An open element; all but ``tag`` also tell of the elements around it."""
+    """An open element; all but ``tag`` also tell of the elements around it. ``named`` has the numbers of those that a word puts around the text."""
 
     tag: str
     box: int
@@ -61,6 +69,7 @@ class Element(NamedTuple):
     content: bool = False
     around: bool = False
     heading: bool = False
+    named: tuple[int, ...] = ()
 
 
 class Block:
@@ -69,10 +78,11 @@ class Block:
     def __init__(self, element: Element):
         self.element, self.parts, self.linked = element, [], 0
 
-    def score(self, text: str) -> float:
+    def score(self, text: str, words: dict[int, str]) -> float:
         w, e = WEIGHTS, self.element
+        named = min((w[words[n]] for n in e.named if n in words), default=0.0)
         return (
-            w["bias"] + w["content"] * e.content + w["around"] * e.around + w["links"] * min(1.0, self.linked / len(text))
+            w["bias"] + w["content"] * e.content + w["around"] * e.around + named + w["links"] * min(1.0, self.linked / len(text))
             + w["words"] * min(2.0, text.count(" ") / 10) + w["sentence"] * (text[-1] in ".!?:;") + w["heading"] * e.heading
         )
 
@@ -85,6 +95,9 @@ class PageReader(HTMLParser):
         self.open = [Element("", 0)]
         self.blocks: list[Block] = []
         self.count, self.fresh = 0, True
+        self.words: dict[int, str] = {}
+        self.titled: set[int] = set()
+        self.articles: list[tuple[int, ...]] = []
 
     def updatepos(self, i, j):
         """Line numbers aren't needed."""
@@ -103,15 +116,28 @@ class PageReader(HTMLParser):
             self._close(tag)
         self.count += 1
         outer, around, hidden = self.open[-1], tag in AROUND, tag in HIDDEN
+        named = outer.named
         if tag == "header":
             around = not outer.content
+        elif tag == "h1":
+            self.titled.update(named)
+        elif tag == "main":
+            named = ()
+        elif tag == "article":
+            if not any(e.tag == tag for e in self.open):
+                named = tuple(n for n in named if self.words[n] == "other")
+            self.articles.append(named)
         if attrs:
             names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-            around = around or bool(names and tag not in WHOLE and AROUND_WORDS.search(names))
+            if names and tag not in WHOLE:
+                names = BESIDE.sub("", names)
+                if AROUND_WORDS.search(names) or not outer.content and tag not in HEADINGS and HEADER_WORDS.search(names):
+                    named = (*named, self.count)
+                    self.words[self.count] = "other" if OTHER_WORDS.search(names) else "named"
             hidden = hidden or any(k == "hidden" for k, _ in attrs)
         self.open.append(Element(
             tag, outer.box if tag in INLINE or tag in UNCLOSED else self.count, outer.hidden or hidden, outer.link or tag == "a",
-            outer.content or tag in CONTENT, outer.around or around, outer.heading or tag in HEADINGS,
+            outer.content or tag in CONTENT, outer.around or around, outer.heading or tag in HEADINGS, named,
         ))
 
     def handle_startendtag(self, tag, attrs):
@@ -146,6 +172,19 @@ class PageReader(HTMLParser):
             block.linked += len(data)
 
 
+def page_wrappers(reader: PageReader) -> set[int]:
+    """Elements that hold over half of the page's text, with its title or only article: no word in their class makes them boilerplate."""
+    held, total = Counter(), 0
+    for block in reader.blocks:
+        if not block.element.around:
+            size = sum(map(len, block.parts)) - block.linked
+            total += size
+            for n in block.element.named:
+                held[n] += size
+    holders = reader.titled.union(*reader.articles) if len(reader.articles) == 1 else reader.titled
+    return {n for n in holders if 2 * held[n] > total}
+
+
 def cheapest_labels(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
     """True for content. A label against a block's score costs the score, an edge between unlike labels its weight.
 
@@ -211,7 +250,9 @@ def main_text(html: str | None) -> str:
         if block.element.box in last:
             edges.append((last[block.element.box], i, SAME_ELEMENT))
         last[block.element.box] = i
-    labels = cheapest_labels([b.score(t) for b, t in blocks], edges)
+    wrappers = page_wrappers(reader)
+    words = {n: kind for n, kind in reader.words.items() if n not in wrappers}
+    labels = cheapest_labels([b.score(t, words) for b, t in blocks], edges)
     return "\n".join(t for (_, t), keep in zip(blocks, labels) if keep)
 
 
