@@ -114,10 +114,10 @@ def schedule(spark: SparkSession, plan: DataFrame) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3, block: int = 1024) -> DataFrame:
-    """The mix of ``docs`` (``doc_id``, ``source``, ``size``) as pieces of documents in slots.
+    """The mix of ``docs`` (``doc_id``, ``source``, ``text_hash``, ``size``) as pieces of documents in slots.
 
     One row per slot and document in it: ``slot``, ``doc_id``, ``source``,
-    ``size``, ``source_size``, ``target``, ``position`` (words of its source
+    ``text_hash``, ``size``, ``source_size``, ``target``, ``position`` (words of its source
     before the document), ``first`` and ``words`` (which of its words the slot
     takes). A document that the mix leaves out has one row with null ``slot``
     and 0 ``words``, and so has a document without words. Each source gives
@@ -127,14 +127,15 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int
     """
     plan = written(_plan(source_targets(docs, weights, most), block), "mix-plan")
     start, end = F.col("position"), F.col("position") + F.col("size")
+    order = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text_hash")))
     placed = (
-        docs.select("doc_id", "size", _group(F.col("source")).alias("group"), F.xxhash64("doc_id").alias("_order"))
+        docs.select("doc_id", "text_hash", "size", _group(F.col("source")).alias("group"), order.alias("_order"))
         .withColumn("chunk", F.pmod("_order", F.lit(CHUNKS)))
     )
-    placed = running_total(placed, "size", ["group"], "chunk", ["_order", "doc_id", "size"], "position")
+    placed = running_total(placed, "size", ["group"], "chunk", ["_order", "doc_id", "size", "text_hash"], "position")
     filled = F.sequence(F.floor(start / block), F.floor((end - 1) / block))
     parts = placed.select(
-        "group", "doc_id", "size", "position",
+        "group", "doc_id", "text_hash", "size", "position",
         F.explode(F.when(F.col("size") > 0, filled).otherwise(F.array(-1 - F.col("chunk")))).alias("block"),
     )
     turn, blocks = F.col("turn"), F.col("blocks")
@@ -151,39 +152,54 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int
         .withColumn("words", F.when(F.col("slot").isNull(), 0).otherwise(F.greatest(words, F.lit(0))))
         .withColumn("first", first - start)
         .join(plan.select("group", "source", "source_size", "target"), "group")
-        .select("slot", "doc_id", "source", "size", "source_size", "target", "position", "first", "words")
+        .select("slot", "doc_id", "source", "text_hash", "size", "source_size", "target", "position", "first", "words")
     )
 
 
-def words_taken(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3) -> DataFrame:
-    """One row per row of ``docs`` (``doc_id``, ``source``, ``text``): how many of its words the mix takes."""
-    sized = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
+def _taken(docs: DataFrame, weights: tuple[int, ...], most: int) -> DataFrame:
+    """``words_taken`` with ``source`` and ``text_hash``, which tell rows with the same ``doc_id`` apart."""
+    sized = docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), word_count(F.col("text")).alias("size"))
     return (
-        mix_sources(sized, weights, most)
+        mix_sources(written(sized, "mix-sizes"), weights, most)
         .withColumn("_same", F.when(F.col("size") == 0, F.monotonically_increasing_id()))
-        .groupBy("source", "position", "doc_id", "size", "source_size", "target", "_same")
+        .groupBy("source", "position", "doc_id", "text_hash", "size", "source_size", "target", "_same")
         .agg(F.sum("words").alias("taken"))
-        .select("doc_id", "size", "source_size", "target", "taken")
     )
 
 
+def words_taken(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3) -> DataFrame:
+    """One row per row of ``docs`` (``doc_id``, ``source``, ``text``): how many of its words the mix takes."""
+    return _taken(docs, weights, most).select("doc_id", "size", "source_size", "target", "taken")
+
+
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3) -> DataFrame:
     """``docs`` in the mix's proportions: each document as often as the mix takes it, in whole copies.
 
     The mix cuts at most one document of a source; that one counts as whole
     when at least half of it is taken. Documents without words are left out.
-    Rows with the same ``doc_id`` count as one document of their joint size.
+    Each row is a document of its own, also where ids are null or repeated.
     """
     copies = (
-        words_taken(docs, weights, most).groupBy(F.col("doc_id").alias("_id"))
-        .agg(F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("_copies"))
-        .where("_copies > 0")
-    )
-    return (
-        docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-        .select(*[docs[c] for c in docs.columns])
+        _taken(docs, weights, most).where("size > 0")
+        .groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_hash").alias("_text"))
+        .agg(F.sum(F.round(F.col("taken") / F.col("size"))).cast("long").alias("_copies"), F.count("*").alias("_rows"))
+        .where("_copies > 0").withColumn("_key", F.monotonically_increasing_id())
     )
+    copies = written(copies, "mix-copies")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (F.xxhash64("text") == F.col("_text"))
+    again = copies.where("_rows > 1")
+    found = docs.join(copies.where("_rows = 1"), same).select(*docs.columns, "_copies")
+    if not again.isEmpty():
+        found = found.unionByName(_shared_out(docs.join(again, same)).select(*docs.columns, "_copies"))
+    return found.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(*docs.columns)
+
+
+def _shared_out(repeated: DataFrame) -> DataFrame:
+    """Divides the ``_copies`` of each ``_key`` evenly among its ``_rows`` rows."""
+    rows = written(repeated.withColumn("_row", F.monotonically_increasing_id()).withColumn("_one", F.lit(1)), "mix-repeated")
+    rows = running_total(rows.withColumn("_chunk", F.pmod("_row", F.lit(CHUNKS))), "_one", ["_key"], "_chunk", ["_row"], "_before")
+    upto = lambda n: F.floor(n * F.col("_copies") / F.col("_rows"))
+    return rows.withColumn("_copies", upto(F.col("_before") + 1) - upto(F.col("_before")))
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
