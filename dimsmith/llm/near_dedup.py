@@ -10,6 +10,9 @@ that share most shingles differ in few bits. Every pair of fingerprints within
 * A vantage-point tree divides a quarter's values by their Hamming distance to
   vantage points. Its leaves are shards. A fingerprint lives in one shard and
   also visits each shard that its radius reaches by the triangle inequality.
+* Where too many fingerprints share a quarter's value for one shard, they are
+  divided again by each of the other quarters, as two of them within 4 bits are
+  also close in one of those.
 * A shard goes on dividing its fingerprints and visitors in the same way until
   few are left, and compares these in full.
 
@@ -80,38 +83,58 @@ def distance(a: np.ndarray, b: np.ndarray | np.uint64, mask: np.uint64) -> np.nd
     return np.bitwise_count((a ^ b) & mask).astype(np.int64)
 
 
+def parted(width: int, count: int) -> list[np.uint64]:
+    """Masks of ``count`` stretches of a fingerprint, of ``width`` bits each; the last has what is left."""
+    masks = [np.uint64(((1 << width) - 1) << (width * k)) for k in range(count - 1)]
+    return [*masks, np.uint64(2**64 - (1 << width * (count - 1)))]
+
+
 class VantageTree:
     """Divides points by distance to vantage points, down to leaves of about ``leaf`` points.
 
-    A node is (vantage point, radius, near child, far child); a leaf is its number.
+    Points within ``max_bits`` of each other differ in at most ``max_bits // n``
+    bits in one of ``n`` ``masks``, so each mask has a tree of its own. Points
+    alike in a mask that are too many for a leaf go on to trees of the others.
+    A node is (vantage point, radius, near child, far child, mask, reach), a
+    list of trees that all get the points, or the number of a leaf. ``leaves``
+    has the mask and reach of each.
     """
 
-    def __init__(self, points: np.ndarray, mask: np.uint64, leaf: float):
-        self.mask, self.leaves = mask, 0
-        self.root = self._grow(points, leaf)
+    def __init__(self, points: np.ndarray, masks: list[np.uint64], leaf: float, max_bits: int):
+        self.max_bits, self.leaf, self.leaves = max_bits, leaf, []
+        self.root = self._trees(points, masks)
 
-    def _grow(self, points: np.ndarray, leaf: float):
-        split = division(points, self.mask) if len(points) > leaf else None
+    def _trees(self, points: np.ndarray, masks: list[np.uint64]) -> list:
+        reach = self.max_bits // len(masks)
+        return [self._grow(points[np.argsort(points & m, kind="stable")], m, reach, [o for o in masks if o != m]) for m in masks]
+
+    def _grow(self, points: np.ndarray, mask: np.uint64, reach: int, others: list[np.uint64]):
+        split = division(points, mask) if len(points) > self.leaf else None
         if split is None:
-            self.leaves += 1
-            return self.leaves - 1
+            if len(points) > self.leaf and others:
+                return self._trees(points, others)
+            self.leaves.append((mask, reach))
+            return len(self.leaves) - 1
         vantage, radius, away = split
-        return vantage, radius, self._grow(points[away <= radius], leaf), self._grow(points[away > radius], leaf)
+        near, far = (self._grow(points[side], mask, reach, others) for side in (away <= radius, away > radius))
+        return vantage, radius, near, far, mask, reach
 
-    def visits(self, points: np.ndarray, reach: int) -> Iterator[tuple[int, np.ndarray]]:
-        """(leaf, indexes of the points that have something of it within ``reach``)."""
-        stack = [(self.root, np.arange(len(points)))]
+    def visits(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(leaf, indexes of the points that have something of it within reach, which of these live in it)."""
+        stack = [(self.root, np.arange(len(points)), np.ones(len(points), bool))]
         while stack:
-            node, at = stack.pop()
+            node, at, home = stack.pop()
             if not len(at):
                 continue
             if isinstance(node, int):
-                yield node, at
-                continue
-            vantage, radius, near, far = node
-            away = distance(points[at], vantage, self.mask)
-            stack.append((near, at[away - reach <= radius]))
-            stack.append((far, at[away + reach > radius]))
+                yield node, at, home
+            elif isinstance(node, list):
+                stack.extend((tree, at, home) for tree in node)
+            else:
+                vantage, radius, near, far, mask, reach = node
+                away = distance(points[at], vantage, mask)
+                for child, inside, close in ((near, away <= radius, away - reach <= radius), (far, away > radius, away + reach > radius)):
+                    stack.append((child, at[close], (home & inside)[close]))
 
 
 def division(points: np.ndarray, mask: np.uint64) -> tuple[np.uint64, int, np.ndarray] | None:
@@ -173,25 +196,18 @@ def print_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     count = prints.count()
     sample = prints.sample(min(1.0, SAMPLE / max(count, 1)), seed=1).limit(2 * SAMPLE).toPandas()["print"].to_numpy(np.int64).view(np.uint64)
     parts = 4 if max_bits >= 4 else max_bits + 1
-    width, reach = 64 // parts, max_bits // parts
-    masks = [np.uint64(((1 << width) - 1) << (width * k)) for k in range(parts)]
-    masks[-1] = np.uint64(2**64 - (1 << width * (parts - 1)))
     leaf = max(8.0, len(sample) * SHARD_SIZE / max(count, 1))
-    trees = [VantageTree(np.sort(sample & mask), mask, leaf) for mask in masks] if len(sample) else []
+    tree = VantageTree(sample, parted(64 // parts, parts), leaf, max_bits)
 
     def route(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             points = frame["print"].to_numpy(np.int64).view(np.uint64)
-            for part, tree in enumerate(trees):
-                home = np.empty(len(points), np.int64)
-                for leaf, at in tree.visits(points, 0):
-                    home[at] = leaf
-                for leaf, at in tree.visits(points, reach):
-                    yield pd.DataFrame({"shard": part * 2**32 + leaf, "print": points[at].view(np.int64), "home": home[at] == leaf})
+            for shard, at, home in tree.visits(points):
+                yield pd.DataFrame({"shard": shard, "print": points[at].view(np.int64), "home": home})
 
     def search(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         points, home = frame["print"].to_numpy(np.int64).view(np.uint64), frame["home"].to_numpy(bool)
-        links = shard_links(points[home], points, masks[int(key[0]) // 2**32], reach, max_bits)
+        links = shard_links(points[home], points, *tree.leaves[int(key[0])], max_bits)
         return pd.DataFrame(links.view(np.int64), columns=["a", "b"])
 
     routed = prints.mapInPandas(route, "shard long, print long, home boolean")
