@@ -19,10 +19,12 @@ def main(arguments: list[str] | None = None) -> None:
     parser.add_argument("warehouse", help="folder of the warehouse; made by the first night")
     parser.add_argument("--run-time", type=parse_run_ts, help="YYYY-MM-DD HH:MM:SS, stamped on all rows; now, if left out")
     parser.add_argument("--enrich", action="store_true", help="add the columns that come from optional staging tables")
+    parser.add_argument("--since", metavar="STAGING", help="the export of the load before; only sales that changed since then are rebuilt")
     args = parser.parse_args(arguments)
     spark = SparkSession.builder.appName("dimsmith").getOrCreate()
     run_ts = args.run_time or dt.datetime.now().replace(microsecond=0)
-    tables = run_nightly(inputs(spark, args.staging), Warehouse(spark, args.warehouse), run_ts, args.enrich)
+    last = inputs(spark, args.since) if args.since else None
+    tables = run_nightly(inputs(spark, args.staging), Warehouse(spark, args.warehouse), run_ts, args.enrich, last)
     table_counts(tables).show(truncate=False)
 
 

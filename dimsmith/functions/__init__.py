@@ -5,8 +5,9 @@ from dimsmith.functions.columns import (
     flag,
     null_if_text,
     parse_run_ts,
+    row_digest,
     timestamp_ntz,
     typed_null,
 )
 
-__all__ = ["decode_values", "flag", "null_if_text", "parse_run_ts", "timestamp_ntz", "typed_null"]
+__all__ = ["decode_values", "flag", "null_if_text", "parse_run_ts", "row_digest", "timestamp_ntz", "typed_null"]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,6 +39,19 @@ def flag(cond: Column) -> Column:
     return F.when(cond, F.lit(1)).otherwise(F.lit(0))
 
 
+def row_digest(columns: list[str], order: int = 0) -> Column:
+    """A 64-bit digest of a row's values by column name; the order of columns doesn't matter, nor do those that are NULL.
+
+    So a row keeps its digest when the table gets another column. ``order`` 1
+    gives a second digest that is independent of the first.
+    """
+    def one(name: str) -> Column:
+        value, label = F.col(name), F.lit(name)
+        return F.when(value.isNotNull(), F.xxhash64(value, label) if order else F.xxhash64(label, value)).otherwise(F.lit(0))
+
+    return reduce(lambda a, b: a.bitwiseXOR(b), [one(c) for c in columns])
+
+
 def parse_run_ts(value: dt.datetime | str) -> dt.datetime:
     """Accepts a datetime or ``YYYY-MM-DD HH:MM:SS`` text."""
     if isinstance(value, dt.datetime):

@@ -10,6 +10,7 @@ from dimsmith.operators.selection import (
     one_row_per_key,
     row_with_greatest,
 )
+from dimsmith.operators.skew import heavy_keys, shared_join
 
 __all__ = [
     "CodeBook",
@@ -17,6 +18,7 @@ __all__ = [
     "bounded_broadcast",
     "earliest_rows",
     "exists_flag",
+    "heavy_keys",
     "interval_join",
     "is_bounded",
     "latest_rows",
@@ -25,4 +27,5 @@ __all__ = [
     "one_row_per_key",
     "pivot_max",
     "row_with_greatest",
+    "shared_join",
 ]

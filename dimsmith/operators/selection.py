@@ -4,8 +4,7 @@ These replace ``rank()`` / ``row_number()`` windows. A window sends every row
 of a key to one task and sorts it there; a hot key (a reseller with a tenth of
 all order lines) then lands on one executor. Here each selection is a grouped
 aggregate, which Spark combines map-side before the shuffle, joined back on
-the key where whole rows are needed; adaptive execution splits a skewed join
-partition across tasks.
+the key where whole rows are needed.
 """
 
 from __future__ import annotations
@@ -13,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimsmith.operators.skew import shared_join
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -89,11 +90,15 @@ def row_with_greatest(df: DataFrame, key: str, order: str, columns: list[str]) -
     )
 
 
-def exists_flag(df: DataFrame, key: str, other: DataFrame, other_key: str, name: str) -> DataFrame:
+def exists_flag(
+    df: DataFrame, key: str, other: DataFrame, other_key: str, name: str, heavy: DataFrame | None = None
+) -> DataFrame:
     """Adds ``name`` = 1 when ``other`` has a row with ``other_key`` equal to ``key``, else 0.
 
     ``other`` is reduced to its distinct non-NULL keys first, so ``df`` keeps
-    its row count however many matches there are.
+    its row count however many matches there are. Where some keys may have very
+    many rows in ``df``, give them as ``heavy`` (from ``heavy_keys``), so that
+    several tasks share each.
     """
     marks = (
         other.where(F.col(other_key).isNotNull())
@@ -101,8 +106,11 @@ def exists_flag(df: DataFrame, key: str, other: DataFrame, other_key: str, name:
         .distinct()
         .withColumn("__mark", F.lit(1))
     )
+    joined = (
+        df.join(marks, F.col(key) == F.col("__mark_key"), "left") if heavy is None
+        else shared_join(df, marks, key, "__mark_key", heavy)
+    )
     return (
-        df.join(marks, F.col(key) == F.col("__mark_key"), "left")
-        .withColumn(name, F.coalesce(F.col("__mark"), F.lit(0)))
+        joined.withColumn(name, F.coalesce(F.col("__mark"), F.lit(0)))
         .drop("__mark_key", "__mark")
     )

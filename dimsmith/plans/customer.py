@@ -295,7 +295,7 @@ def customer_preference_defaults(spark: SparkSession, staging_dir: str) -> DataF
 def customer_languages(spark: SparkSession, staging_dir: str) -> DataFrame:
     inp = inputs(spark, staging_dir)
     out = add_languages(inp.table("cust").select(KEY, "party_id"), inp.optional("apl_user"), inp.small("lang"))
-    return out.select(KEY, "pref_lang_id", "ntf_pref_lang_id", "pref_lang", "ntf_pref_lang")
+    return out.select(KEY, "pref_lang", "ntf_pref_lang")
 
 
 def customer_invalid_email(spark: SparkSession, staging_dir: str) -> DataFrame:

@@ -14,22 +14,30 @@ from pyspark.sql import functions as F
 from dimsmith.plans.context import DEFAULT_RUN_TS, PipelineInputs, inputs
 from dimsmith.plans.customer import run_customer_job
 from dimsmith.plans.orders import run_quarantine
+from dimsmith.plans.product import KEY as PRODUCT_KEY
 from dimsmith.plans.product import run_product_job
 from dimsmith.plans.sales import run_sales_job
+from dimsmith.plans.sales_changes import run_sales_changes
 from dimsmith.sources.sinks import Warehouse
 
 
 def run_nightly(
-    inp: PipelineInputs, warehouse: Warehouse, run_ts=DEFAULT_RUN_TS, enrich: bool = False
+    inp: PipelineInputs, warehouse: Warehouse, run_ts=DEFAULT_RUN_TS, enrich: bool = False, last: PipelineInputs | None = None
 ) -> dict[str, DataFrame]:
     """Runs the three jobs and the order-line quarantine; returns every written table.
 
     With ``enrich`` the customer dimension and product summary also carry the
-    columns that come from optional staging tables.
+    columns that come from optional staging tables. With ``last``, the export
+    that the warehouse was loaded from before, only the sales fact's rows that
+    a change since then touches are rebuilt.
     """
     tables = {}
+    summary = warehouse.table("dwt_prod_summary", PRODUCT_KEY).read() if last else None
     tables.update(run_product_job(inp, warehouse, run_ts, enrich))
-    tables.update(run_sales_job(inp, warehouse, tables["dwt_prod_summary"], run_ts))
+    if summary is None:
+        tables.update(run_sales_job(inp, warehouse, tables["dwt_prod_summary"], run_ts))
+    else:
+        tables.update(run_sales_changes(last, inp, warehouse, summary, tables["dwt_prod_summary"], run_ts))
     tables.update(run_customer_job(inp, warehouse, run_ts, enrich))
     tables["stg_cust_ord_item_superseded"] = run_quarantine(inp.table("cust_ord_item"), warehouse, run_ts)
     return tables

@@ -22,6 +22,7 @@ from dimsmith.operators import load
 from dimsmith.operators.lookup import CodeBook, SmallTable, hint_small
 from dimsmith.operators.reshape import pivot_max
 from dimsmith.operators.selection import earliest_rows, exists_flag, latest_rows, row_with_greatest
+from dimsmith.operators.skew import heavy_keys, shared_join
 from dimsmith.plans import codes as C
 from dimsmith.plans.context import DEFAULT_RUN_TS, PipelineInputs, inputs
 from dimsmith.plans.product import ProductStages
@@ -264,9 +265,12 @@ def plan_prices(fact: DataFrame) -> DataFrame:
 
 
 def add_activation_price(fact: DataFrame) -> DataFrame:
-    """``activation_prc``: the summed child prices for a bundle line without a price, else its own."""
+    """``activation_prc``: the summed child prices for a bundle line without a price, else its own.
+
+    ``fact`` is read three times, so it should be a stored table.
+    """
     pp = plan_prices(fact).withColumnRenamed("prnt_prod_id", "__plan")
-    out = fact.join(pp, F.col("prod_id") == F.col("__plan"), "left")
+    out = shared_join(fact, pp, "prod_id", "__plan", heavy_keys(fact, "prod_id"))
     fallback = F.col("activation_prc1").isNull() & (F.col("is_bndl") == 1)
     return out.withColumn(
         "activation_prc", F.when(fallback, F.col("plan_prc")).otherwise(F.col("activation_prc1")).cast("decimal(28,2)")
@@ -276,15 +280,17 @@ def add_activation_price(fact: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- the fact
 
 
-def build_sales_fact(inp: PipelineInputs, summary: DataFrame) -> DataFrame:
+def build_sales_fact(inp: PipelineInputs, summary: DataFrame, items: DataFrame | None = None) -> DataFrame:
     """The sales fact without its load stamp, keeping ``activation_prc1`` and ``mobile_provider``.
 
     ``summary`` is the product summary (``plan_prod_id``, ``product_category``
-    per ``prod_id``) of the same run.
+    per ``prod_id``) of the same run. ``items`` are the order lines to build it
+    for, by default all.
     """
     c = inp.codes
     char_vals = inp.table("cust_ord_char_val")
-    fact = build_sales_base(inp.table("cust_ord_item"), inp.table("cust_ord"), inp.table("bsn_inter"), c)
+    items = inp.table("cust_ord_item") if items is None else items
+    fact = build_sales_base(items, inp.table("cust_ord"), inp.table("bsn_inter"), c)
     # Order-level attributes, all keyed by cust_ord_id.
     fact = add_by_key(fact, build_referrals(char_vals, inp.code_book, c), "cust_ord_id")
     fact = add_by_key(fact, build_broadband_providers(char_vals, c), "cust_ord_id")
@@ -354,7 +360,8 @@ def dropped_lines(inp: PipelineInputs) -> DataFrame:
     prices = inp.table("prod_prc").where(F.col("prc_chrg_tp_id").isin(list(c.activation_charge_types)))
     lines = inp.table("cust_ord_item").select(KEY, "cust_ord_id", "bsn_inter_id", "prod_id", "ord_item_actn_tp_id", "ord_item_st_id")
     lines = known(known(lines, "ord_item_actn_tp_id", C.ORD_ITEM_ACTN_TP), "ord_item_st_id", C.ORD_ITEM_ST)
-    lines = exists_flag(lines, "prod_id", prices, "prod_id", "is_priced")
+    heavy = heavy_keys(inp.table("cust_ord_item"), "prod_id")
+    lines = exists_flag(lines, "prod_id", prices, "prod_id", "is_priced", heavy)
     lines = lines.join(orders, "cust_ord_id", "left").join(talks, "bsn_inter_id", "left")
     all_coded = F.col("order_coded") * F.col("sale_coded") * F.col("known_ord_item_actn_tp_id") * F.col("known_ord_item_st_id")
     reason = (
@@ -384,12 +391,18 @@ def run_sales_job(inp: PipelineInputs, warehouse: Warehouse, summary: DataFrame,
     ``dwf_hstr_sales`` is versioned from the same rows on
     ``coi_udate``, else ``coi_cdate``, without ``etl_date``.
     """
+    return load_sales_fact(loadable(build_sales_fact(inp, summary)), warehouse, run_ts)
+
+
+def load_sales_fact(fact: DataFrame, warehouse: Warehouse, run_ts) -> dict:
+    """Loads all rows of some order lines into the landing, current-state and history tables; returns these."""
     tag = run_tag(run_ts)
-    fact = loadable(build_sales_fact(inp, summary))
+    target = warehouse.table("dwf_sales", KEY)
+    load.require_columns(target.read(), fact)
     landing = warehouse.landing("dwf_pre_sales")
     landing.append(load.upsert(None, fact, [KEY], run_ts), tag)
     batch = landing.read_run(tag)
-    current = load.load_current(warehouse.table("dwf_sales", KEY), batch, run_ts)
+    current = load.load_current(target, batch, run_ts)
     snapshot = batch.drop(load.ETL_DATE)
     history = load.load_history(warehouse.table("dwf_hstr_sales", KEY), snapshot, "coi_udate", "coi_cdate", run_ts)
     return {"dwf_pre_sales": landing.read(), "dwf_sales": current, "dwf_hstr_sales": history}
@@ -471,7 +484,7 @@ def sales_product(spark: SparkSession, staging_dir: str, run_ts=DEFAULT_RUN_TS)
 def sales_msisdn(spark: SparkSession, staging_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     inp = inputs(spark, staging_dir)
     out = add_msisdn(_lines_with_product(inp, run_ts), inp.optional("dwt_msisdn_change_hstr"))
-    return out.select(KEY, "prod_id", "prnt_prod_id", "msisdn_number")
+    return out.select(KEY, "cust_bill_acct_id", "prod_id", "prnt_prod_id", "msisdn_number")
 
 
 def _lines_with_provider(inp: PipelineInputs, run_ts) -> DataFrame:

@@ -8,7 +8,7 @@ stops the job instead of being silently cast or filled with NULLs.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -123,6 +123,13 @@ class Staging:
         self.optional(name)
         return name in self._absent
 
+    def with_tables(self, tables: dict[str, DataFrame]) -> Staging:
+        """This export with some of its tables, or tables that it lacks, given as DataFrames."""
+        for name, df in tables.items():
+            check_schema(name, df.schema, schemas.ALL[name])
+        given = {name: df.select(*schemas.ALL[name].fieldNames()) for name, df in tables.items()}
+        return replace(self, _frames=self._frames | given, _absent=self._absent - set(given))
+
     def _code_sets(self) -> DataFrame:
         """The database's code tables as one; a name or short code that a table lacks is NULL."""
         parts = []

@@ -95,5 +95,7 @@ def test_a_changed_line_rewrites_only_its_buckets(spark, scratch, sf0001):
 def test_the_command_loads_a_night(spark, scratch, sf0001, capsys):
     main([sf0001, f"{scratch}/warehouse", "--run-time", "2028-01-01 00:00:00"])
     assert "dwf_hstr_sales" in capsys.readouterr().out
-    stamps = Warehouse(spark, f"{scratch}/warehouse").table("dwf_sales", "cust_ord_item_id").read().select("etl_date").distinct().collect()
-    assert [r[0] for r in stamps] == [RUN]
+    sales = Warehouse(spark, f"{scratch}/warehouse").table("dwf_sales", "cust_ord_item_id")
+    assert [r[0] for r in sales.read().select("etl_date").distinct().collect()] == [RUN]
+    main([sf0001, f"{scratch}/warehouse", "--run-time", "2028-01-02 00:00:00", "--since", sf0001])
+    assert [r[0] for r in sales.read().select("etl_date").distinct().collect()] == [RUN]  # nothing changed, so nothing was rebuilt
