@@ -11,10 +11,12 @@ batch rows, and history versions a key's whole bag of rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimsmith.functions import timestamp_ntz, typed_null
+from dimsmith.functions import row_digest, timestamp_ntz, typed_null
 from dimsmith.sources.sinks import BucketedTable, materialize
 
 ETL_DATE = "etl_date"
@@ -261,7 +263,11 @@ def scd2_merge(
     columns the snapshot lacks fail.
     """
     history = _widened(history, snapshot, ignore)
-    changes = detect_changes(snapshot, history, keys, tracked, ignore)
+    return merge_changes(history, detect_changes(snapshot, history, keys, tracked, ignore), keys, updated, created, run_ts)
+
+
+def merge_changes(history: DataFrame, changes: DataFrame, keys: list[str], updated: str, created: str, run_ts) -> DataFrame:
+    """``history`` with the current versions of the keys in ``changes`` closed, and the rows of ``changes`` as new ones."""
     ends, cond = _close_ends(changes, keys, updated, "__end")
     marked = history.join(ends.withColumn("__changed", F.lit(True)), cond, "left")
     closing = F.coalesce(F.col("__changed"), F.lit(False)) & (F.col("is_current_record") == 1)
@@ -292,9 +298,53 @@ def as_of(history: DataFrame, at) -> DataFrame:
 # ---------------------------------------------------------------- stored tables
 
 
+DIGESTS = ("__digest0", "__digest1")
+
+
+def _digested(df: DataFrame, tracked: list[str]) -> DataFrame:
+    """``df`` with two digests of its tracked columns; a column that it lacks counts as NULL."""
+    own = [c for c in tracked if c in df.columns]
+    return df.withColumns({name: row_digest(own, i) for i, name in enumerate(DIGESTS)})
+
+
+def changed_by_digest(snapshot: DataFrame, current: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct keys whose rows in ``snapshot`` and ``current``, both with digests, differ as bags.
+
+    The digests of a key's rows are summed, so their order doesn't matter, and
+    one row for each key and task is shuffled. Like ``changed_keys``, keys of
+    ``current`` alone are included.
+    """
+    def signed(df: DataFrame, sign: int) -> DataFrame:
+        return df.select(*keys, *[(F.col(d).cast("decimal(20,0)") * sign).alias(d) for d in DIGESTS], F.lit(sign).alias("__rows"))
+
+    sums = signed(snapshot, 1).unionByName(signed(current, -1)).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in (*DIGESTS, "__rows")])
+    return sums.where(" or ".join(f"{c} <> 0" for c in (*DIGESTS, "__rows"))).select(*keys)
+
+
+def stored_digests(table: BucketedTable, tracked: list[str], entries: list) -> DataFrame:
+    """Keys and digests of the current versions in a stored history; other columns are read only in buckets without digests."""
+    known = table.buckets_with(DIGESTS[0], entries)
+    others = [e["bucket"] for e in entries if e["bucket"] not in (*known, table.ARCHIVE)]
+    parts = []
+    if known:
+        parts.append(current_versions(table.read_live(known, entries, hidden=True)).select(*table.keys, *DIGESTS))
+    if others or not known:
+        parts.append(_digested(current_versions(table.read_live(others, entries)), tracked).select(*table.keys, *DIGESTS))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _as_stored(table: BucketedTable, rows: DataFrame, entries: list) -> DataFrame:
+    """``rows`` with the types that the table's columns have, on which buckets and digests depend."""
+    kinds = dict(table.read_live([], entries).dtypes) if entries else {}
+    return rows.select(*[F.col(c).cast(kinds.get(c, kind)).alias(c) for c, kind in rows.dtypes])
+
+
 def load_current(table: BucketedTable, batch: DataFrame, run_ts) -> DataFrame:
     """Upserts ``batch`` into a stored table, rewriting only the buckets its keys fall in; returns the table."""
-    table.replace(upsert(table.read_live(table.buckets_of(batch)), batch, table.keys, run_ts))
+    entries = table.entries()
+    batch = _as_stored(table, batch, entries)
+    live = table.read_live(table.buckets_of(batch), entries) if entries else None
+    table.replace(upsert(live, batch, table.keys, run_ts), entries=entries)
     return table.read()
 
 
@@ -303,19 +353,26 @@ def load_history(
 ) -> DataFrame:
     """Merges ``snapshot`` into a stored type-2 history and returns the whole history.
 
-    Only buckets with changed keys are rewritten, and of those only the
-    current versions; versions closed now are added to the archive, where
-    nothing is ever rewritten. Keys missing from the snapshot stay current.
+    Changes are found by digests that are stored with each version, so the
+    history's tracked columns aren't read for that. Only buckets with changed
+    keys are rewritten, and of those only the current versions; versions closed
+    now are added to the archive, where nothing is ever rewritten. Keys missing
+    from the snapshot stay current.
     """
-    stored = table.read_live()
+    entries = table.entries()
+    snapshot = _as_stored(table, snapshot, entries)
+    history = _widened(table.read_live([], entries) if entries else None, snapshot, ignore)
+    tracked = [c for c in history.columns if c not in (*ignore, *HISTORY_COLUMNS)]
     changes = snapshot
-    if stored is not None:
-        current = _widened(stored, snapshot, ignore)
-        changes = materialize(detect_changes(snapshot, current, table.keys, ignore=ignore), "history_changes")
+    if entries:
+        changed = changed_by_digest(_digested(snapshot, tracked), stored_digests(table, tracked, entries), table.keys)
+        aliases, cond = _null_safe_keys(table.keys, "__chg")
+        changed = changed.select(*[F.col(k).alias(a) for k, a in zip(table.keys, aliases)])
+        changes = materialize(snapshot.join(changed, cond, "left_semi"), "history_changes")
         touched = table.buckets_of(changes)
         if not touched:
-            return table.read()
-        stored = table.read_live(touched)
-    merged = scd2_merge(stored, changes, table.keys, updated, created, run_ts, ignore=ignore)
-    table.replace(merged, archived=F.col("is_current_record") == 0)
+            return table.read(entries)
+        history = _widened(table.read_live(touched, entries), snapshot, ignore)
+    merged = merge_changes(history, changes, table.keys, updated, created, run_ts)
+    table.replace(_digested(merged, tracked), F.col("is_current_record") == 0, entries)
     return table.read()

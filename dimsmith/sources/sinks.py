@@ -65,11 +65,13 @@ class BucketedTable:
     Rows that no later load can change, such as closed versions, go to an
     archive: it is only ever added to. One log entry per load names what it
     wrote, so readers see all of a load or nothing. Columns that come with a
-    later load are NULL in rows written before it. A table has one writer at
-    a time.
+    later load are NULL in rows written before it. Columns whose names begin
+    with ``HIDDEN`` are stored, but only read on request. A table has one
+    writer at a time.
     """
 
     ARCHIVE = -1
+    HIDDEN = "__"
     LOG_SCHEMA = "load bigint, bucket int, path string, columns string"
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str], buckets: int = 32):
@@ -79,34 +81,43 @@ class BucketedTable:
         self.buckets = buckets
         self.log = f"{self.root}/_loads"
 
-    def _entries(self) -> list:
-        """The newest entry of each bucket and every archive entry (at most one a load)."""
-        if not _exists(self.spark, self.log):
+    def entries(self) -> list:
+        """The newest log entry of each bucket and every archive entry (at most one a load).
+
+        The other methods read them anew; a load that needs them several times can hand them over.
+        """
+        try:
+            log = self.spark.read.schema(self.LOG_SCHEMA).parquet(self.log)
+        except AnalysisException:
             return []
-        log = self.spark.read.schema(self.LOG_SCHEMA).parquet(self.log)
         part = F.when(F.col("bucket") == self.ARCHIVE, F.col("load"))
         newest = log.groupBy("bucket", part).agg(F.max_by(F.struct(*log.columns), "load").alias("entry"))
         return newest.select("entry.*").collect()
 
     def bucket_paths(self) -> dict[int, str]:
         """The newest folder of every bucket."""
-        return {e["bucket"]: e["path"] for e in self._entries() if e["path"] and e["bucket"] != self.ARCHIVE}
+        return {e["bucket"]: e["path"] for e in self.entries() if e["path"] and e["bucket"] != self.ARCHIVE}
+
+    def buckets_with(self, column: str, entries: list) -> list[int]:
+        """The buckets whose files have ``column``."""
+        return [e["bucket"] for e in entries if e["bucket"] != self.ARCHIVE and f'"name":"{column}"' in e["columns"].replace(" ", "")]
 
-    def _read(self, wanted) -> DataFrame | None:
-        entries = self._entries()
+    def _read(self, wanted, entries: list | None, hidden: bool) -> DataFrame | None:
+        entries = self.entries() if entries is None else entries
         if not entries:
             return None
         columns = T.StructType.fromJson(json.loads(max(entries, key=lambda e: e["load"])["columns"]))
         paths = [e["path"] for e in entries if e["path"] and wanted(e["bucket"])]
-        return self.spark.read.schema(columns).parquet(*paths) if paths else self.spark.createDataFrame([], columns)
+        rows = self.spark.read.schema(columns).parquet(*paths) if paths else self.spark.createDataFrame([], columns)
+        return rows if hidden else rows.drop(*[c for c in rows.columns if c.startswith(self.HIDDEN)])
 
-    def read(self) -> DataFrame | None:
+    def read(self, entries: list | None = None) -> DataFrame | None:
         """All rows, or None before the first load."""
-        return self._read(lambda bucket: True)
+        return self._read(lambda bucket: True, entries, False)
 
-    def read_live(self, buckets: list[int] | None = None) -> DataFrame | None:
+    def read_live(self, buckets: list[int] | None = None, entries: list | None = None, hidden: bool = False) -> DataFrame | None:
         """The rows outside the archive, of all buckets or the given ones; None before the first load."""
-        return self._read(lambda bucket: bucket != self.ARCHIVE and (buckets is None or bucket in buckets))
+        return self._read(lambda bucket: bucket != self.ARCHIVE and (buckets is None or bucket in buckets), entries, hidden)
 
     def _bucket(self) -> Column:
         return F.pmod(F.hash(*self.keys), F.lit(self.buckets))
@@ -125,23 +136,23 @@ class BucketedTable:
         if stored != self.buckets:
             raise ValueError(f"the table has {stored} buckets, not {self.buckets}")
 
-    def replace(self, rows: DataFrame, archived: Column | None = None) -> None:
+    def replace(self, rows: DataFrame, archived: Column | None = None, entries: list | None = None) -> None:
         """Writes ``rows`` in place of all live rows of their buckets; those where ``archived`` holds join the archive.
 
         The rows are spread by key over a multiple of the bucket count, which
         puts each bucket in files of its own tasks.
         """
         self.check_layout()
-        load = max((e["load"] for e in self._entries()), default=0) + 1
+        load = max((e["load"] for e in (self.entries() if entries is None else entries)), default=0) + 1
         path = f"{self.root}/loads/{load:010d}-{uuid.uuid4().hex[:12]}"
         bucket = self._bucket() if archived is None else F.when(archived, self.ARCHIVE).otherwise(self._bucket())
         tasks = self.buckets * -(-int(self.spark.conf.get("spark.sql.shuffle.partitions")) // self.buckets)
         rows.withColumn("__bucket", bucket).repartition(tasks, *self.keys).write.partitionBy("__bucket").parquet(path)
         columns = rows.schema.json()
-        stored = self.spark.read.schema("__bucket int").parquet(path).distinct().collect()
-        entries = [(load, r[0], f"{path}/__bucket={r[0]}", columns) for r in stored]
-        entries = entries or [(load, self.ARCHIVE, None, columns)]
-        self.spark.createDataFrame(entries, self.LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log)
+        files = self.spark.read.schema("__bucket int").parquet(path).inputFiles()
+        stored = sorted({int(f.rsplit("/__bucket=", 1)[1].split("/")[0]) for f in files if "/__bucket=" in f})
+        new = [(load, b, f"{path}/__bucket={b}", columns) for b in stored] or [(load, self.ARCHIVE, None, columns)]
+        self.spark.createDataFrame(new, self.LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log)
 
 
 class LandingTable:

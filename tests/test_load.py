@@ -6,6 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from dimsmith.operators import load
+from dimsmith.sources.sinks import BucketedTable
 
 RUN = dt.datetime(2028, 1, 1)
 LATER = dt.datetime(2029, 1, 1)
@@ -144,3 +145,37 @@ def test_as_of_reads_the_versions_current_at_a_time(spark):
     assert bag(load.as_of(h, dt.datetime(2027, 9, 1)), ["v"]) == Counter([("a",)])
     assert bag(load.as_of(h, RUN), ["v"]) == Counter([("b",)])
     assert load.as_of(h, dt.datetime(2020, 1, 1)).count() == 0
+
+
+def test_stored_history_finds_changes_by_digests(spark, scratch):
+    """The scan that looks for changes reads no tracked column, and finds what a comparison of all columns finds."""
+    def rows(changed):
+        return spark.range(300).selectExpr(
+            "id % 100 k", f"if(id in ({changed}), 'new', 'old') a", "cast(null as string) b", "timestamp_ntz'2024-01-01' udate", "timestamp_ntz'2023-01-01' cdate"
+        )
+
+    table = BucketedTable(spark, f"{scratch}/history", ["k"], buckets=4)
+    load.load_history(table, rows("-1"), "udate", "cdate", RUN)
+    entries = table.entries()
+    digests = load.stored_digests(table, ["a", "b"], entries)
+    plan = digests._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<k:bigint,is_current_record:int,__digest0:bigint,__digest1:bigint>" in plan
+    assert "__digest0" not in table.read().columns
+    snapshot = rows("7, 107, 50").withColumn("c", F.when(F.col("k") == 9, "later")).withColumn("k", F.col("k").cast("int"))
+    before = table.read()
+    found = load.load_history(table, snapshot, "udate", "cdate", LATER)
+    assert {r[0] for r in found.where("is_current_record = 0").select("k").collect()} == {7, 50, 9}
+    whole = load.scd2_merge(before, snapshot, ["k"], "udate", "cdate", LATER)
+    assert Counter(map(str, found.collect())) == Counter(map(str, whole.select(*found.columns).collect()))
+
+
+def test_history_stored_without_digests_gets_them_bucket_by_bucket(spark, scratch):
+    rows = spark.range(50).selectExpr("id k", "'a' a", "timestamp_ntz'2024-01-01' udate", "timestamp_ntz'2023-01-01' cdate")
+    table = BucketedTable(spark, f"{scratch}/history", ["k"], buckets=4)
+    table.replace(load.scd2_merge(None, rows, ["k"], "udate", "cdate", RUN))
+    one = rows.withColumn("a", F.when(F.col("k") == 3, "b").otherwise(F.col("a")))
+    assert load.load_history(table, one, "udate", "cdate", LATER).count() == 51
+    assert len(table.buckets_with(load.DIGESTS[0], table.entries())) == 1
+    assert load.load_history(table, one, "udate", "cdate", LATER).count() == 51
+    two = one.withColumn("a", F.when(F.col("k") > 40, "c").otherwise(F.col("a")))
+    assert load.load_history(table, two, "udate", "cdate", LATER).count() == 60
