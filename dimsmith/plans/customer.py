@@ -101,13 +101,11 @@ def add_gift_flag(dim: DataFrame, gifts: DataFrame) -> DataFrame:
 def add_referral_flag(dim: DataFrame, invitations: DataFrame, codes=C.DEFAULT_CODES) -> DataFrame:
     """``is_referral``: 1 when the customer sent an invitation in the referral status to someone else.
 
-    The target must be present and differ from the source value; a
-    self-referral does not count.
+    Both values must be present and differ; a self-referral does not count.
     """
     referrals = invitations.where(
         (F.col("st_id") == codes.referral_invitation_status)
-        & F.col("trgt_alt_val").isNotNull()
-        & ~F.col("src_alt_val").eqNullSafe(F.col("trgt_alt_val"))
+        & (F.col("src_alt_val") != F.col("trgt_alt_val"))
     )
     return exists_flag(dim, KEY, referrals, "src_cust_id", "is_referral")
 

@@ -424,6 +424,13 @@ class ProductStages:
     def merged(self) -> DataFrame:
         return merge_plans(self.total, self.inp.offers, self.spans, self.plans, self.inp.codes)
 
+    def names_and_specs(self) -> DataFrame:
+        """Every product of the summary with its English and French names, one row for each service and resource pair."""
+        inp = self.inp
+        named = add_localized_names(self.total, inp.small("prod_ofr_lang"), inp.offers, inp.codes)
+        specs = build_specs(inp.optional("prod_srvc"), inp.optional("srvc"), inp.optional("prod_rsrc"), inp.optional("rsrc"))
+        return add_specs(named, specs).select(KEY, "prod_name_en", "prod_name_fr", "srvc_spec_id", "rsrc_spec_id")
+
     def summary(self, enrich: bool = False) -> DataFrame:
         """The product summary without its load stamp."""
         inp = self.inp
