@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dimsmith.functions import timestamp_ntz
 from dimsmith.operators.selection import latest_rows
+from dimsmith.operators.timeline import load_timeline
 from dimsmith.plans.context import DEFAULT_RUN_TS, inputs
 from dimsmith.sources.sinks import Warehouse, run_tag
 
@@ -50,6 +51,11 @@ def run_quarantine(items: DataFrame, warehouse: Warehouse, run_ts=DEFAULT_RUN_TS
     return quarantine.read()
 
 
+def run_item_history(items: DataFrame, warehouse: Warehouse, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Adds the received versions of order lines to their history ``dwf_hstr_order_item``, late ones included; returns it."""
+    return load_timeline(warehouse.table("dwf_hstr_order_item", KEY), items, version_time(), run_ts)
+
+
 def order_item_scan_typed(spark: SparkSession, staging_dir: str) -> DataFrame:
     """The order-line export read with its declared schema; fails on a missing or retyped column."""
     return inputs(spark, staging_dir).table("cust_ord_item")

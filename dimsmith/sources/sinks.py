@@ -72,7 +72,7 @@ class BucketedTable:
 
     ARCHIVE = -1
     HIDDEN = "__"
-    LOG_SCHEMA = "load bigint, bucket int, path string, columns string"
+    LOG_SCHEMA = "load bigint, bucket int, path string, columns string, label string"
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str], buckets: int = 32):
         self.spark = spark
@@ -102,6 +102,10 @@ class BucketedTable:
         """The buckets whose files have ``column``."""
         return [e["bucket"] for e in entries if e["bucket"] != self.ARCHIVE and f'"name":"{column}"' in e["columns"].replace(" ", "")]
 
+    @staticmethod
+    def last_label(entries: list) -> str | None:
+        return max(entries, key=lambda e: e["load"])["label"] if entries else None
+
     def _read(self, wanted, entries: list | None, hidden: bool) -> DataFrame | None:
         entries = self.entries() if entries is None else entries
         if not entries:
@@ -136,9 +140,11 @@ class BucketedTable:
         if stored != self.buckets:
             raise ValueError(f"the table has {stored} buckets, not {self.buckets}")
 
-    def replace(self, rows: DataFrame, archived: Column | None = None, entries: list | None = None) -> None:
+    def replace(self, rows: DataFrame, archived: Column | None = None, entries: list | None = None, label: str | None = None) -> None:
         """Writes ``rows`` in place of all live rows of their buckets; those where ``archived`` holds join the archive.
 
+        ``label`` is kept with the load; ``last_label`` gives that of the newest one.
+
         The rows are spread by key over a multiple of the bucket count, which
         puts each bucket in files of its own tasks.
         """
@@ -151,7 +157,7 @@ class BucketedTable:
         columns = rows.schema.json()
         files = self.spark.read.schema("__bucket int").parquet(path).inputFiles()
         stored = sorted({int(f.rsplit("/__bucket=", 1)[1].split("/")[0]) for f in files if "/__bucket=" in f})
-        new = [(load, b, f"{path}/__bucket={b}", columns) for b in stored] or [(load, self.ARCHIVE, None, columns)]
+        new = [(load, b, f"{path}/__bucket={b}", columns, label) for b in stored] or [(load, self.ARCHIVE, None, columns, label)]
         self.spark.createDataFrame(new, self.LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log)
 
 
