@@ -17,7 +17,6 @@ choices pass through the driver.
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Iterator
 from functools import cache
@@ -33,6 +32,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dimsmith.llm.storage import written
+from dimsmith.llm.tokens import byte_vocabulary
 
 WEIGHTS = (1.0, 0.001, 0.001)
 TEXTS_AT_ONCE = 500
@@ -50,14 +50,7 @@ class ByteEncoder:
 
     def __init__(self, path: str):
         self.slow = Tokenizer.from_file(path)
-        with open(path) as file:
-            found = json.load(file)
-        # The vocabulary spells each byte as a printable character: itself, or one from 256 on.
-        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        spelled = {chr(b): b for b in printable}
-        spelled |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
-        special = {t["content"]: t["id"] for t in found["added_tokens"]}
-        ranks = {bytes(map(spelled.__getitem__, t)): i for t, i in found["model"]["vocab"].items() if t not in special}
+        ranks, special = byte_vocabulary(path)
         self.fast = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(self, text: str) -> np.ndarray:

@@ -3,7 +3,8 @@
 Texts can only be equal if their lengths are, then if hashes of their first
 bytes are, and only what is still together after both is hashed in full. Each
 step counts small keys with partial aggregation before the shuffle, so a text
-with millions of copies is a single counted row.
+with millions of copies is a single counted row. Texts themselves stay where they
+are; only lengths and hashes are shuffled.
 """
 
 from __future__ import annotations
@@ -11,16 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimsmith.llm.sieve import bitmap, free_name, sifted
 from dimsmith.llm.storage import written
+from dimsmith.operators.skew import heavy_keys, shared_join
 
 PREFIX = 256
 
 
-def _shared(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The key values that more than one row has."""
-    return rows.groupBy(*keys).count().where("count > 1").drop("count")
-
-
 def duplicate_groups(docs: DataFrame, text: Column | None = None) -> DataFrame:
     """Groups of equal texts, only those with several rows: one row per text and ``doc_id`` in it.
 
@@ -30,46 +28,49 @@ def duplicate_groups(docs: DataFrame, text: Column | None = None) -> DataFrame:
     null ``doc_id`` is less than any other.
     """
     text = F.coalesce(F.col("text") if text is None else text, F.lit(""))
-    shapes = written(
-        docs.select("doc_id", F.octet_length(text).alias("length"), F.xxhash64(F.substring(text, 1, PREFIX)).alias("start")),
-        "text-shapes",
-    )
+    length, start = F.octet_length(text), F.xxhash64(F.substring(text, 1, PREFIX))
+    shapes = written(docs.select(length.alias("length"), start.alias("start")), "text-shapes")
+    rows = docs.select("doc_id", text.alias("text"))
     for keys in (["length"], ["length", "start"]):
-        shapes = shapes.join(_shared(shapes, keys), keys, "left_semi")
-    left = shapes.select(F.col("doc_id").alias("_id")).distinct()
-    hashed = (
-        docs.join(left, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-        .groupBy(F.sha2(text, 256).alias("sha256"), "doc_id").agg(F.count("*").alias("copies"))
-    )
-    hashed = written(hashed, "equal-texts")
+        shared = bitmap(shapes.groupBy(*keys).count().where("count > 1"), F.xxhash64(*keys))
+        shapes = sifted(shapes, F.xxhash64(*keys), shared, True)
+    text = F.col("text")
+    left = sifted(rows, F.xxhash64(F.octet_length(text), F.xxhash64(F.substring(text, 1, PREFIX))), shared, True)
+    hashed = written(left.groupBy(F.sha2(text, 256).alias("sha256"), "doc_id").agg(F.count("*").alias("copies")), "equal-texts")
     groups = (
-        hashed.groupBy("sha256").agg(F.max("doc_id").alias("keep_id"), F.sum("copies").alias("group_size"))
+        hashed.groupBy(F.col("sha256").alias("_sha256")).agg(F.max("doc_id").alias("keep_id"), F.sum("copies").alias("group_size"))
         .where("group_size > 1")
     )
-    return hashed.join(groups, "sha256")
+    return shared_join(hashed, groups, "sha256", "_sha256", heavy_keys(hashed, "sha256"), "inner").drop("_sha256")
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each text: that of the largest ``doc_id``.
 
-    Of rows that repeat both text and ``doc_id``, one stays. All columns are kept.
+    Of rows that repeat both text and ``doc_id``, one stays. All columns are
+    kept. Only rows whose ``doc_id`` may be one to drop are shuffled.
     """
     groups = duplicate_groups(docs)
-    key = F.sha2(F.coalesce("text", F.lit("")), 256)
+    own, sha, more = (free_name(docs, n) for n in ("id", "sha", "again"))
     gone = written(groups.where("not (doc_id <=> keep_id) or copies > 1"), "dropped-copies").select(
-        F.col("doc_id").alias("_id"), F.col("sha256").alias("_sha"), F.expr("doc_id <=> keep_id").alias("_again")
+        F.col("doc_id").alias(own), F.col("sha256").alias(sha), F.expr("doc_id <=> keep_id").alias(more)
     )
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (key == F.col("_sha"))
-    kept = docs.join(gone.where("not _again"), same, "left_anti")
-    again = gone.where("_again")
-    if again.isEmpty():
-        return kept
-    once = kept.join(again, same, "left_semi").withColumn("_key", key).dropDuplicates(["doc_id", "_key"]).drop("_key")
-    return kept.join(again, same, "left_anti").unionByName(once)
+    bits = bitmap(gone, F.xxhash64(own))
+    judged = sifted(docs, F.xxhash64("doc_id"), bits, True)
+    same = F.col("doc_id").eqNullSafe(F.col(own)) & (F.sha2(F.coalesce("text", F.lit("")), 256) == F.col(sha))
+    kept = judged.join(gone.where(~F.col(more)), same, "left_anti")
+    again = gone.where(more)
+    if not again.isEmpty():
+        once = kept.join(again, same, "left_semi").withColumn(sha, F.sha2(F.coalesce("text", F.lit("")), 256))
+        kept = kept.join(again, same, "left_anti").unionByName(once.dropDuplicates(["doc_id", sha]).drop(sha))
+    return sifted(docs, F.xxhash64("doc_id"), bits, False).unionByName(kept)
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with the copy of its text that stays, the number of copies, and its text's digest."""
+    """Every document with the copy of its text that stays, the number of copies, and its text's digest.
+
+    Rows that repeat both ``doc_id`` and text are all marked as kept.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     groups = duplicate_groups(docs).select(
         F.col("doc_id").alias("_id"), F.col("sha256").alias("_sha"), "keep_id", "group_size"

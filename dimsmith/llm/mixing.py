@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dimsmith.llm.sieve import free_name
 from dimsmith.llm.storage import written
 from dimsmith.llm.totals import running_total
 
@@ -113,6 +114,13 @@ def schedule(spark: SparkSession, plan: DataFrame) -> DataFrame:
     return turns.unionByName(short)
 
 
+def _order(doc_id: str = "doc_id", text_hash: Column | str = "text_hash") -> Column:
+    """Where a document stands among those of its source: by hashes, whose first part names a chunk."""
+    text = F.col(text_hash) if isinstance(text_hash, str) else text_hash
+    place = F.xxhash64(doc_id, F.when(F.col(doc_id).isNull(), text))
+    return F.struct(F.pmod(place, F.lit(CHUNKS)).alias("chunk"), place.alias("place"), F.col(doc_id).alias("doc_id"), text.alias("text_hash"))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3, block: int = 1024) -> DataFrame:
     """The mix of ``docs`` (``doc_id``, ``source``, ``text_hash``, ``size``) as pieces of documents in slots.
 
@@ -127,12 +135,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int
     """
     plan = written(_plan(source_targets(docs, weights, most), block), "mix-plan")
     start, end = F.col("position"), F.col("position") + F.col("size")
-    order = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text_hash")))
-    placed = (
-        docs.select("doc_id", "text_hash", "size", _group(F.col("source")).alias("group"), order.alias("_order"))
-        .withColumn("chunk", F.pmod("_order", F.lit(CHUNKS)))
-    )
-    placed = running_total(placed, "size", ["group"], "chunk", ["_order", "doc_id", "size", "text_hash"], "position")
+    placed = docs.select("doc_id", "text_hash", "size", _group(F.col("source")).alias("group"), _order().alias("order"))
+    placed = running_total(placed.withColumn("chunk", F.col("order.chunk")), "size", ["group"], "chunk", ["order"], "position").drop("order")
     filled = F.sequence(F.floor(start / block), F.floor((end - 1) / block))
     parts = placed.select(
         "group", "doc_id", "text_hash", "size", "position",
@@ -175,31 +179,50 @@ def words_taken(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3) -> DataFrame:
     """``docs`` in the mix's proportions: each document as often as the mix takes it, in whole copies.
 
-    The mix cuts at most one document of a source; that one counts as whole
-    when at least half of it is taken. Documents without words are left out.
-    Each row is a document of its own, also where ids are null or repeated.
+    The mix goes through a source's documents in a fixed order, again and again,
+    so up to some document it takes each once more than after it. Hence one row
+    for each source tells the copies of all its documents, which needn't be
+    shuffled. The mix cuts at most one document of a source; that one counts as
+    whole when at least half of it is taken. Documents without words are left
+    out. Each row is a document of its own, also where ids are null or repeated.
     """
     copies = (
-        _taken(docs, weights, most).where("size > 0")
-        .groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_hash").alias("_text"))
-        .agg(F.sum(F.round(F.col("taken") / F.col("size"))).cast("long").alias("_copies"), F.count("*").alias("_rows"))
-        .where("_copies > 0").withColumn("_key", F.monotonically_increasing_id())
+        _taken(docs, weights, most).where("size > 0").groupBy("source", _order().alias("order"))
+        .agg(F.sum(F.round(F.col("taken") / F.col("size"))).cast("long").alias("copies"), F.count("*").alias("rows"))
     )
     copies = written(copies, "mix-copies")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (F.xxhash64("text") == F.col("_text"))
-    again = copies.where("_rows > 1")
-    found = docs.join(copies.where("_rows = 1"), same).select(*docs.columns, "_copies")
-    if not again.isEmpty():
-        found = found.unionByName(_shared_out(docs.join(again, same)).select(*docs.columns, "_copies"))
-    return found.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(*docs.columns)
-
-
-def _shared_out(repeated: DataFrame) -> DataFrame:
-    """Divides the ``_copies`` of each ``_key`` evenly among its ``_rows`` rows."""
-    rows = written(repeated.withColumn("_row", F.monotonically_increasing_id()).withColumn("_one", F.lit(1)), "mix-repeated")
-    rows = running_total(rows.withColumn("_chunk", F.pmod("_row", F.lit(CHUNKS))), "_one", ["_key"], "_chunk", ["_row"], "_before")
-    upto = lambda n: F.floor(n * F.col("_copies") / F.col("_rows"))
-    return rows.withColumn("_copies", upto(F.col("_before") + 1) - upto(F.col("_before")))
+    fewest = copies.groupBy(F.col("source").alias("of")).agg(
+        F.min(F.floor(F.col("copies") / F.col("rows"))).alias("fewest"), F.max(F.ceil(F.col("copies") / F.col("rows"))).alias("most")
+    )
+    turns = copies.join(fewest, F.col("source").eqNullSafe(F.col("of"))).groupBy("of", "fewest", "most").agg(
+        F.max(F.when(F.col("copies") > F.col("fewest") * F.col("rows"), F.struct("order", "copies", "rows"))).alias("last")
+    )
+    plan = free_name(docs, "plan")
+    turns = written(turns, "mix-turns").select(F.struct("*").alias(plan))
+
+    place, last = _order(text_hash=F.xxhash64("text")), F.col(f"{plan}.last.order")
+    found = docs.where(F.col("text").rlike(WORD)).join(turns, F.col("source").eqNullSafe(F.col(f"{plan}.of")))
+    number = free_name(docs, "copies")
+    plain = found.where(last.isNull() | (place != last)).withColumn(
+        number, F.when(place < last, F.col(f"{plan}.most")).otherwise(F.col(f"{plan}.fewest"))
+    )
+    shared = _shared_out(found.where(place == last), f"{plan}.last", number)
+    copy = free_name(docs, "copy")
+    found = plain.select(*docs.columns, number).unionByName(shared.select(*docs.columns, number)).where(F.col(number) > 0)
+    return found.withColumn(copy, F.explode(F.sequence(F.lit(1).cast("long"), number))).select(*docs.columns)
+
+
+def _shared_out(repeated: DataFrame, group: str, name: str) -> DataFrame:
+    """Adds ``name``: the ``copies`` of each ``group``, which equal rows have in common, divided evenly among its ``rows`` rows."""
+    row, one, chunk, key, before = (free_name(repeated, n) for n in ("row", "one", "chunk", "key", "before"))
+    rows = repeated.withColumns({row: F.monotonically_increasing_id(), one: F.lit(1), key: F.xxhash64(f"{group}.order")})
+    rows = written(rows.withColumn(chunk, F.pmod(row, F.lit(CHUNKS))), "mix-repeated")
+    rows = running_total(rows, one, [key], chunk, [row], before)
+
+    def upto(n: Column) -> Column:
+        return F.floor(n * F.col(f"{group}.copies") / F.col(f"{group}.rows"))
+
+    return rows.withColumn(name, upto(F.col(before) + 1) - upto(F.col(before)))
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

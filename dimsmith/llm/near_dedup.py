@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimsmith.llm.components import connected, spanning_links
+from dimsmith.llm.sieve import bitmap, free_name, sifted
 from dimsmith.llm.storage import written
 
 SHARD_SIZE = 4096
@@ -242,15 +243,17 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -
     """
     groups = written(_grouped(docs, shingle, max_bits), "near-copies")
     stays = F.expr("doc_id <=> first.doc_id and text_hash = first.text_hash")
-    key = [F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text")]
-    gone = groups.where(~stays).select(*key).distinct()
+    own, text = free_name(docs, "id"), free_name(docs, "text_hash")
+    key = [F.col("doc_id").alias(own), F.col("text_hash").alias(text)]
+    gone = written(groups.where(~stays).select(*key).distinct(), "dropped-near-copies")
     again = groups.where(stays).groupBy(*key).count().where("count > 1").drop("count")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (_text_hash() == F.col("_text"))
-    left = docs.join(gone, same, "left_anti")
-    if again.isEmpty():
-        return left
-    once = left.join(again, same, "left_semi").withColumn("_text", _text_hash()).dropDuplicates(["doc_id", "_text"]).drop("_text")
-    return left.join(again, same, "left_anti").unionByName(once)
+    bits = bitmap(gone.unionByName(again), F.xxhash64(own))
+    same = F.col("doc_id").eqNullSafe(F.col(own)) & (_text_hash() == F.col(text))
+    left = sifted(docs, F.xxhash64("doc_id"), bits, True).join(gone, same, "left_anti")
+    if not again.isEmpty():
+        once = left.join(again, same, "left_semi").withColumn(text, _text_hash()).dropDuplicates(["doc_id", text]).drop(text)
+        left = left.join(again, same, "left_anti").unionByName(once)
+    return sifted(docs, F.xxhash64("doc_id"), bits, False).unionByName(left)
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
