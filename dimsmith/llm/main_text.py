@@ -20,8 +20,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Elements whose text is never shown as part of the page.
-HIDDEN = {"script", "style", "head", "title", "noscript", "template", "svg", "math", "iframe", "object", "canvas", "select", "textarea", "button"}
+# Elements whose text is never shown as part of the page. The line of text around them goes on after them.
+HIDDEN = {
+    "script", "style", "head", "title", "noscript", "template", "svg", "iframe", "object", "canvas", "select", "textarea", "button", "audio", "video",
+    "annotation", "annotation-xml",
+}
 # Elements that can stand in a page's head; all others, and text, end a head that was left open.
 IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 # Elements without an end tag.
@@ -30,6 +33,10 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
     "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
+    "map", "meter", "nobr", "output", "picture", "progress",
+    # formulas
+    "math", "merror", "mfrac", "mi", "mmultiscripts", "mn", "mo", "mover", "mpadded", "mphantom", "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle",
+    "msub", "msubsup", "msup", "mtable", "mtd", "mtext", "mtr", "munder", "munderover", "semantics",
 } | VOID - {"hr"}
 # Elements that hold a page's text, and elements that hold what stands around it.
 CONTENT = {"article", "main"}
@@ -55,7 +62,7 @@ HEADER_WORDS = re.compile(r"(^|[\s_-])(header|masthead)($|[\s_-])", re.IGNORECAS
 BESIDE = re.compile(r"(?<![^\s_-])(has|have|with|without|no)[_-]\S*", re.IGNORECASE)
 SPACE = re.compile(r"\s+")
 # What the classifier adds up for a block: above 0 speaks for content.
-WEIGHTS = {"bias": -0.5, "content": 4.0, "around": -12.0, "other": -12.0, "named": -8.0, "links": -4.0, "words": 1.0, "sentence": 0.5, "heading": 0.5}
+WEIGHTS = {"bias": -0.5, "content": 4.0, "around": -12.0, "other": -12.0, "named": -8.0, "links": -3.0, "words": 1.0, "sentence": 0.5, "heading": 0.5}
 FOLLOWING, SAME_ELEMENT = 0.5, 1.0
 
 
@@ -108,8 +115,7 @@ class PageReader(HTMLParser):
             self._close("head")
         if tag == "br":
             self.handle_data(" ")
-        if tag not in INLINE:
-            self.fresh = True
+        self._end_line(tag)
         if tag in VOID:
             return
         if tag in UNCLOSED and any(e.tag == tag for e in self.open[-3:]):
@@ -146,10 +152,13 @@ class PageReader(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        if tag not in INLINE:
-            self.fresh = True
         if any(e.tag == tag for e in self.open):
             self._close(tag)
+        self._end_line(tag)
+
+    def _end_line(self, tag: str) -> None:
+        if tag not in INLINE and tag not in HIDDEN and not self.open[-1].hidden:
+            self.fresh = True
 
     def _close(self, tag: str) -> None:
         while self.open.pop().tag != tag:
