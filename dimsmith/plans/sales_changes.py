@@ -52,13 +52,14 @@ def touched_lines(last: PipelineInputs, now: PipelineInputs, last_summary: DataF
     lines = last.table("cust_ord_item").select(*columns).unionByName(now.table("cust_ord_item").select(*columns))
     if shared_tables_differ(last, now):
         return lines.select(KEY).distinct()
-    changes = [(changed_values(last_summary.select(*SUMMARY_COLUMNS), summary.select(*SUMMARY_COLUMNS), "prod_id"), "prod_id", "prod_id")]
+    # The changed keys by the lines' column that has them, so that lines are searched once for each column.
+    changes = {"prod_id": [changed_values(last_summary.select(*SUMMARY_COLUMNS), summary.select(*SUMMARY_COLUMNS), "prod_id")]}
     for name, key, column, used in PARENTS:
         before, after = [inp.optional(name).select(*(used or inp.optional(name).columns)) for inp in (last, now)]
-        changes.append((changed_values(before, after, key), key, column))
+        changes.setdefault(column, []).append(changed_values(before, after, key))
     found = [
-        lines.join(keys.withColumnRenamed(key, "changed"), F.col(column) == F.col("changed"), "left_semi").select(KEY, "prod_id")
-        for keys, key, column in changes
+        lines.join(reduce(DataFrame.union, keys).toDF("changed"), F.col(column) == F.col("changed"), "left_semi").select(KEY, "prod_id")
+        for column, keys in changes.items()
     ]
     direct = materialize(reduce(DataFrame.unionByName, found).distinct(), "touched_lines")
     plans = _plans(last_summary, summary).join(direct.select("prod_id").distinct(), "prod_id", "left_semi")
@@ -83,7 +84,7 @@ def rebuilt_lines(now: PipelineInputs, summary: DataFrame, touched: DataFrame) -
     children = _plans(summary).join(products, F.col("plan_prod_id") == F.col("plan"), "left_semi").select("prod_id").distinct()
     needed = touched.unionByName(items.join(children, "prod_id", "left_semi").select(KEY)).distinct()
     needed = materialize(needed, "needed_lines")
-    fact = build_sales_fact(now, summary, items.join(needed, KEY, "left_semi"))
+    fact = build_sales_fact(now, summary, materialize(items.join(needed, KEY, "left_semi"), "needed_items"))
     return fact.join(touched, KEY, "left_semi").select(*fact.columns)
 
 
