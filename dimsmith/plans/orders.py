@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dimsmith.functions import timestamp_ntz
 from dimsmith.operators.selection import latest_rows
+from dimsmith.operators.skew import heavy_keys, shared_join
 from dimsmith.operators.timeline import load_timeline
 from dimsmith.plans.context import DEFAULT_RUN_TS, inputs
 from dimsmith.sources.sinks import Warehouse, run_tag
@@ -36,11 +37,24 @@ def latest_versions(items: DataFrame) -> DataFrame:
 
 
 def superseded_rows(items: DataFrame, latest: DataFrame | None = None) -> DataFrame:
-    """The stored rows minus one copy of each latest version (bag difference, NULL equal to NULL)."""
-    latest = latest_versions(items) if latest is None else latest
+    """The stored rows minus one copy of each latest version (bag difference, NULL equal to NULL).
+
+    A line with a single row has nothing to set aside. So without a given
+    ``latest``, whole rows are compared only for lines with several.
+    """
+    if latest is None:
+        items = lines_with_several_rows(items)
+        latest = latest_versions(items)
     return items.exceptAll(latest.select(*items.columns))
 
 
+def lines_with_several_rows(items: DataFrame) -> DataFrame:
+    """The rows of order lines that have more than one, and those without a line id."""
+    several = items.where(F.col(KEY).isNotNull()).groupBy(F.col(KEY).alias("__line")).count().where("count > 1").select("__line")
+    found = shared_join(items, several, KEY, "__line", heavy_keys(items, KEY), "left_semi")
+    return found.unionByName(items.where(F.col(KEY).isNull()))
+
+
 def run_quarantine(items: DataFrame, warehouse: Warehouse, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Adds the superseded rows of ``items``, stamped ``etl_date``, to ``stg_cust_ord_item_superseded``; returns the table.
 
