@@ -1,8 +1,9 @@
 """Sales fact: one row per sales order line, charge and service, with its labels and prices.
 
 The fact starts from order lines of sales interactions and is widened by
-keyed left joins. Joins that share a key are chained so that Spark keeps
-the fact partitioned by that key between them: order-level attributes on
+keyed left joins. These run on the lines' keys alone; the lines' own many
+columns join the result once. Joins that share a key are chained so that Spark
+keeps the rows partitioned by that key between them: order-level attributes on
 ``cust_ord_id``, product-level ones on ``prod_id``. Code and offer tables are
 broadcast after a size check.
 
@@ -37,6 +38,8 @@ INTERACTION_COLUMNS = ["bsn_inter_spec_id", "bsn_inter_st_id", "bsn_inter_rsn_tp
 LABEL_COLUMNS = ["ord_item_actn_tp_name", "ord_item_actn_tp_shrt_code", "bsn_flow_spec", "bsn_inter_spec",
                  "bsn_inter_st", "ord_item_st", "ord_st"]
 WORK_COLUMNS = ("mobile_provider", "activation_prc1")
+# What other tables add to a line depends on these of its columns, apart from code and offer tables.
+LINE_KEYS = [KEY, "cust_ord_id", "bsn_inter_id", "prod_id", "cust_id", "cust_bill_acct_id"]
 
 
 # ---------------------------------------------------------------- order-level attributes
@@ -138,11 +141,10 @@ def build_prices(prod_prc: DataFrame, code_book: CodeBook, codes=C.DEFAULT_CODES
 # ---------------------------------------------------------------- line stages
 
 
-def build_sales_base(items: DataFrame, orders: DataFrame, interactions: DataFrame, codes=C.DEFAULT_CODES) -> DataFrame:
-    """Order lines of sales interactions joined to their order and interaction.
+def sales_lines(items: DataFrame, orders: DataFrame, interactions: DataFrame, codes=C.DEFAULT_CODES) -> DataFrame:
+    """Order lines of sales interactions, with any of their columns, joined to their order and interaction.
 
-    Lines whose order or interaction is missing drop; repeated lines each
-    keep a row. A NULL ``dlv_st`` becomes the default delivery status.
+    Lines whose order or interaction is missing drop; repeated lines each keep a row.
     """
     o = orders.select(*ORDER_COLUMNS)
     item_cols = [F.col(c).alias(ITEM_RENAMES.get(c, c)) for c in items.columns if c != "cust_ord_id"]
@@ -152,11 +154,20 @@ def build_sales_base(items: DataFrame, orders: DataFrame, interactions: DataFram
         F.col("sale_cnl_id").alias("bi_sale_cnl_id"),
     )
     base = o.join(i, "cust_ord_id", "inner").join(bi, "bsn_inter_id", "inner")
-    base = base.withColumn("dlv_st", F.coalesce(F.col("dlv_st"), F.lit(codes.default_delivery_status)))
     columns = ORDER_COLUMNS + [ITEM_RENAMES.get(c, c) for c in items.columns if c != "cust_ord_id"] + INTERACTION_COLUMNS
     return base.select(*columns)
 
 
+def with_delivery_status(lines: DataFrame, codes=C.DEFAULT_CODES) -> DataFrame:
+    """``lines``, where a NULL ``dlv_st`` becomes the default delivery status."""
+    return lines.withColumn("dlv_st", F.coalesce(F.col("dlv_st"), F.lit(codes.default_delivery_status)))
+
+
+def build_sales_base(items: DataFrame, orders: DataFrame, interactions: DataFrame, codes=C.DEFAULT_CODES) -> DataFrame:
+    """``sales_lines`` with their delivery status."""
+    return with_delivery_status(sales_lines(items, orders, interactions, codes), codes)
+
+
 def add_labels(fact: DataFrame, code_book: CodeBook) -> DataFrame:
     """Labels of the six coded roles; a line whose code is NULL or unknown in any role drops."""
     f = code_book.decode(fact, "ord_item_actn_tp_id", C.ORD_ITEM_ACTN_TP,
@@ -267,14 +278,24 @@ def plan_prices(fact: DataFrame) -> DataFrame:
 def add_activation_price(fact: DataFrame) -> DataFrame:
     """``activation_prc``: the summed child prices for a bundle line without a price, else its own.
 
-    ``fact`` is read three times, so it should be a stored table.
+    Only the bundle lines without a price are joined to the sums. ``fact`` is
+    read several times, so it should be a stored table.
     """
     pp = plan_prices(fact).withColumnRenamed("prnt_prod_id", "__plan")
-    out = shared_join(fact, pp, "prod_id", "__plan", heavy_keys(fact, "prod_id"))
-    fallback = F.col("activation_prc1").isNull() & (F.col("is_bndl") == 1)
-    return out.withColumn(
-        "activation_prc", F.when(fallback, F.col("plan_prc")).otherwise(F.col("activation_prc1")).cast("decimal(28,2)")
-    ).drop("__plan", "plan_prc")
+    unpriced = F.col("activation_prc1").isNull() & F.coalesce(F.col("is_bndl") == 1, F.lit(False))
+    bundles = fact.where(unpriced)
+    summed = shared_join(bundles, pp, "prod_id", "__plan", heavy_keys(bundles, "prod_id"))
+    summed = summed.withColumn("activation_prc", F.col("plan_prc").cast("decimal(28,2)")).drop("__plan", "plan_prc")
+    own = fact.where(~unpriced).withColumn("activation_prc", F.col("activation_prc1").cast("decimal(28,2)"))
+    return own.unionByName(summed)
+
+
+def add_line_columns(attributes: DataFrame, items: DataFrame) -> DataFrame:
+    """``attributes``, which has a row or more for some values of ``LINE_KEYS``, with all columns of the order lines that have these values."""
+    named = attributes.withColumnsRenamed({k: f"__{k}" for k in LINE_KEYS})
+    lines = items.withColumnsRenamed(ITEM_RENAMES)
+    same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in LINE_KEYS]
+    return lines.join(named, same, "inner").drop(*[f"__{k}" for k in LINE_KEYS])
 
 
 # ---------------------------------------------------------------- the fact
@@ -290,16 +311,11 @@ def build_sales_fact(inp: PipelineInputs, summary: DataFrame, items: DataFrame |
     c = inp.codes
     char_vals = inp.table("cust_ord_char_val")
     items = inp.table("cust_ord_item") if items is None else items
-    fact = build_sales_base(items, inp.table("cust_ord"), inp.table("bsn_inter"), c)
+    fact = sales_lines(items.select(*LINE_KEYS).distinct(), inp.table("cust_ord"), inp.table("bsn_inter"), c)
     # Order-level attributes, all keyed by cust_ord_id.
     fact = add_by_key(fact, build_referrals(char_vals, inp.code_book, c), "cust_ord_id")
     fact = add_by_key(fact, build_broadband_providers(char_vals, c), "cust_ord_id")
     fact = add_by_key(fact, build_order_mnp(char_vals, c).withColumnRenamed("is_mnp", "order_is_mnp"), "cust_ord_id")
-    # Broadcast lookups.
-    fact = add_labels(fact, inp.code_book)
-    fact = add_offer_spec(fact, inp.offers)
-    fact = add_spec_flags(fact, inp.small("prod_spec"))
-    fact = add_service_spec(fact, inp.small("prod_spec_srvc_spec"), inp.optional("srvc_spec"))
     # Product-level attributes, keyed by prod_id.
     fact = add_product(fact, summary)
     fact = add_by_key(fact, build_condo_units(inp.table("prod"), inp.table("addr"), c), "prod_id")
@@ -309,6 +325,12 @@ def build_sales_fact(inp: PipelineInputs, summary: DataFrame, items: DataFrame |
     fact = add_customer(fact, inp.table("cust"))
     fact = add_msisdn(fact, inp.optional("dwt_msisdn_change_hstr"))
     fact = add_mnp_flag(add_provider(fact, c), c)
+    fact = with_delivery_status(add_line_columns(fact, items), c)
+    # Broadcast lookups.
+    fact = add_labels(fact, inp.code_book)
+    fact = add_offer_spec(fact, inp.offers)
+    fact = add_spec_flags(fact, inp.small("prod_spec"))
+    fact = add_service_spec(fact, inp.small("prod_spec_srvc_spec"), inp.optional("srvc_spec"))
     # The plan price sums over the fact and is joined back to it: store the fact once.
     fact = add_activation_price(materialize(fact, "sales_fact"))
     return fact.select(*FACT_COLUMNS)

@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from dimsmith.plans import sales
+from dimsmith.plans import orders, sales
 from dimsmith.plans.codes import DEFAULT_CODES
 from tests.frames import frame, money, ts
 
@@ -114,3 +114,21 @@ def test_specification_flags_keep_one_row_per_line(spark):
     out = sales.add_spec_flags(lines, frame(spark, "prod_spec", [spec, spec]))
     rows = out.select("cust_ord_item_id", "is_bill", "is_chrg", "is_inst_rqrd", "is_shpmt_rqrd", "prod_spec_st_id").collect()
     assert sorted(map(tuple, rows)) == [(1, 1, 0, 1, 0, 5), (2, None, None, None, None, None)]
+
+
+def test_line_columns_join_every_copy_and_missing_keys(spark):
+    row = {"cust_ord_item_id": 1, "cust_ord_id": 1, "bsn_inter_id": 1, "prod_id": 1, "cust_id": None, "ofr_name": "a", "prod_spec_id": 7}
+    items = frame(spark, "cust_ord_item", [row, row, row | {"cust_id": 5, "ofr_name": "b"}, row | {"cust_ord_item_id": None, "ofr_name": "c"}])
+    keys = items.select(*sales.LINE_KEYS).distinct()
+    assert keys.count() == 3
+    out = sales.add_line_columns(keys.withColumn("seen", keys["cust_id"]), items)
+    found = Counter((r["cust_ord_item_id"], r["ofr_name"], r["coi_prod_spec_id"], r["seen"]) for r in out.collect())
+    assert found == Counter({(1, "a", 7, None): 2, (1, "b", 7, 5): 1, (None, "c", 7, None): 1})
+
+
+def test_only_lines_with_several_rows_are_compared(spark):
+    rows = [(1, "a", 1), (2, "b", 1), (2, "b", 1), (3, "c", 1), (3, "d", 2), (None, "e", 1), (None, "e", 1)]
+    items = frame(spark, "cust_ord_item", [{"cust_ord_item_id": i, "ofr_name": n, "cdate": ts(day)} for i, n, day in rows])
+    names = lambda df: sorted(r["ofr_name"] for r in df.collect())
+    assert names(orders.lines_with_several_rows(items)) == ["b", "b", "c", "d", "e", "e"]
+    assert names(orders.superseded_rows(items)) == names(orders.superseded_rows(items, orders.latest_versions(items))) == ["b", "c", "e"]
