@@ -24,6 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Tables are written once and read a few times, so small files count for more than quick writing.
+COMPRESSION = "zstd"
+
+
 def run_tag(run_ts: dt.datetime) -> str:
     """Folder-safe label of a run time."""
     return run_ts.strftime("%Y%m%dT%H%M%S%f")
@@ -47,7 +51,7 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_folder(spark).rstrip('/')}/tables/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", COMPRESSION).parquet(path)
     return spark.read.parquet(path)
 
 
@@ -153,7 +157,7 @@ class BucketedTable:
         path = f"{self.root}/loads/{load:010d}-{uuid.uuid4().hex[:12]}"
         bucket = self._bucket() if archived is None else F.when(archived, self.ARCHIVE).otherwise(self._bucket())
         tasks = self.buckets * -(-int(self.spark.conf.get("spark.sql.shuffle.partitions")) // self.buckets)
-        rows.withColumn("__bucket", bucket).repartition(tasks, *self.keys).write.partitionBy("__bucket").parquet(path)
+        rows.withColumn("__bucket", bucket).repartition(tasks, *self.keys).write.option("compression", COMPRESSION).partitionBy("__bucket").parquet(path)
         columns = rows.schema.json()
         files = self.spark.read.schema("__bucket int").parquet(path).inputFiles()
         stored = sorted({int(f.rsplit("/__bucket=", 1)[1].split("/")[0]) for f in files if "/__bucket=" in f})
@@ -171,7 +175,7 @@ class LandingTable:
         self.root = root.rstrip("/")
 
     def append(self, df: DataFrame, tag: str) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/{self.PARTITION}={tag}")
+        df.write.mode("overwrite").option("compression", COMPRESSION).parquet(f"{self.root}/{self.PARTITION}={tag}")
 
     def read_run(self, tag: str) -> DataFrame:
         """The rows one run appended, read back from what it wrote."""
