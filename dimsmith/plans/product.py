@@ -52,6 +52,8 @@ SUMMARY_COLUMNS = [
     "prod_udate", "frst_actv_date", "prod_actv_date", "edate", "plan_prod_id", "plan_prod_ofr_id",
     "is_plan", "prod_status", "product_category",
 ]
+# Whole product rows that a task compares to find repeated ones.
+ROWS_AT_ONCE = 500_000
 ENRICHED_COLUMNS = ["prod_name_en", "prod_name_fr", "srvc_spec_id", "rsrc_spec_id"]
 
 
@@ -231,9 +233,18 @@ def addon_products(prod: DataFrame, offers: SmallTable, codes=C.DEFAULT_CODES) -
     return p.withColumn("plan_prod_id", F.col("prnt_prod_id")).select(*PRODUCT_COLUMNS)
 
 
-def total_products(resolved: DataFrame, addons: DataFrame) -> DataFrame:
-    """Set union of resolved plans and other products, aligned by name; a product exported twice counts once."""
-    return resolved.select(*PRODUCT_COLUMNS).unionByName(addons).distinct()
+def total_products(resolved: DataFrame, addons: DataFrame, rows: int = 0) -> DataFrame:
+    """Set union of resolved plans and other products, aligned by name; a product exported twice counts once.
+
+    ``rows`` is about how many there are. If they are many, they are dealt out by
+    product to as many tasks as it takes before repeated ones are looked for, so
+    that a task's memory doesn't grow with the export.
+    """
+    total = resolved.select(*PRODUCT_COLUMNS).unionByName(addons)
+    if rows > ROWS_AT_ONCE:
+        tasks = max(-(-rows // ROWS_AT_ONCE), int(total.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        total = total.repartition(tasks, KEY)
+    return total.distinct()
 
 
 def _with_candidate_flag(total: DataFrame, offers: SmallTable, codes) -> DataFrame:
@@ -414,7 +425,7 @@ class ProductStages:
     def total(self) -> DataFrame:
         addons = addon_products(self.prod, self.inp.offers, self.inp.codes)
         addons = inherit_plan(addons, self.inp.optional("prod_rel"), self.with_parent, self.inp.codes)
-        return total_products(self.resolved, addons)
+        return total_products(self.resolved, addons, self.prod.count())
 
     @cached_property
     def spans(self) -> DataFrame:

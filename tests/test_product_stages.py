@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from dimsmith.plans import product
 from dimsmith.plans.product import ProductStages, add_localized_names, build_specs, orphan_products
 from tests.frames import codes, frame, staged, ts
 
@@ -98,3 +99,12 @@ def test_orphans_inherit_the_plan_of_a_related_product(spark, scratch):
     relations = frame(spark, "prod_rel", [{"prod_id1": 30, "prod_id2": 31}, {"prod_id1": 31, "prod_id2": 32}])
     rows = orphan_products(st.inp.table("prod"), st.inp.offers, relations=relations).collect()
     assert sorted((r.prod_id, r.plan_prod_id) for r in rows) == [(31, 1), (32, None), (33, None)]
+
+
+def test_many_products_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(product, "ROWS_AT_ONCE", 2)
+    columns = ", ".join(f"{c} long" for c in product.PRODUCT_COLUMNS)
+    rows = spark.createDataFrame([(i // 2,) * len(product.PRODUCT_COLUMNS) for i in range(200)], columns)
+    total = product.total_products(rows.limit(50), rows, 200)
+    assert total.rdd.getNumPartitions() == 100
+    assert sorted(r["prod_id"] for r in total.collect()) == list(range(100))
