@@ -347,11 +347,12 @@ def add_localized_names(df: DataFrame, translations, offers: SmallTable, codes=C
     """``prod_name_<lang>`` from the greatest offer translation, else the product's name; ``is_plan``.
 
     ``translations`` (a DataFrame or ``SmallTable``) has a row per offer and
-    language, so its pivot is broadcast when proven small.
+    language, so its pivot is broadcast when proven small. Repeated rows are
+    dropped before the pivot, which has to sort texts.
     """
     langs = [(f"__name_{suffix}", code) for suffix, code in codes.languages]
     src = translations.df if isinstance(translations, SmallTable) else translations
-    names = hint_small(translations, pivot_max(src, "prod_ofr_id", "lang", "name", langs))
+    names = hint_small(translations, pivot_max(src.select("prod_ofr_id", "lang", "name").distinct(), "prod_ofr_id", "lang", "name", langs))
     out = df.join(names.withColumnRenamed("prod_ofr_id", "__tr_ofr"), F.col("prod_ofr_id") == F.col("__tr_ofr"), "left")
     out = add_is_plan(out, offers)
     out = out.withColumns(
