@@ -340,11 +340,14 @@ def _as_stored(table: BucketedTable, rows: DataFrame, entries: list) -> DataFram
 
 
 def load_current(table: BucketedTable, batch: DataFrame, run_ts) -> DataFrame:
-    """Upserts ``batch`` into a stored table, rewriting only the buckets its keys fall in; returns the table."""
+    """Upserts ``batch`` into a stored table, rewriting only the buckets its keys fall in; returns the table.
+
+    ``batch`` is read several times, so it should be a stored table too.
+    """
     entries = table.entries()
     batch = _as_stored(table, batch, entries)
     live = table.read_live(table.buckets_of(batch), entries) if entries else None
-    table.replace(upsert(live, batch, table.keys, run_ts), entries=entries)
+    table.replace(upsert(live, batch, table.keys, run_ts), entries=entries, spread=False)
     return table.read()
 
 
@@ -374,5 +377,5 @@ def load_history(
             return table.read(entries)
         history = _widened(table.read_live(touched, entries), snapshot, ignore)
     merged = merge_changes(history, changes, table.keys, updated, created, run_ts)
-    table.replace(_digested(merged, tracked), F.col("is_current_record") == 0, entries)
+    table.replace(_digested(merged, tracked), F.col("is_current_record") == 0, entries, spread=False)
     return table.read()

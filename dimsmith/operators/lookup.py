@@ -1,4 +1,4 @@
-"""Code-table lookups with size-checked broadcasts.
+"""Code-table lookups with size-checked broadcasts, and a filter of bounded size for joins to many keys.
 
 Code and offer tables are fixed in size, so joining them by broadcast avoids
 shuffling the large side. The size is checked, not assumed: a table is
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # Row bound under which a lookup table is broadcast to every executor.
 BROADCAST_MAX_ROWS = 100_000
 
+# Bits of a key filter; 64 of them make one broadcast row.
+FILTER_BITS = 2**26
+
 
 def is_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
@@ -25,6 +28,22 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if is_bounded(df, max_rows) else df
 
 
+def may_match(rows: DataFrame, keys: DataFrame, names: list[str], mark: str) -> DataFrame:
+    """``rows`` with the boolean ``mark``, false only where no row of ``keys`` has the same ``names``.
+
+    Wide rows without the mark need not be shuffled for a join to ``keys``.
+    Each key sets one of ``FILTER_BITS`` bits by its hash, so what is broadcast
+    is bounded for any number of keys, and some rows are marked by chance. NULL
+    keys equal each other. The key columns have the same types on both sides.
+    """
+    bit = F.pmod(F.xxhash64(*names), F.lit(FILTER_BITS))
+    own = keys.select(bit.alias("__bit")).withColumn("__set", F.expr("shiftleft(1L, cast(__bit % 64 as int))"))
+    words = own.groupBy(F.floor(F.col("__bit") / 64).alias("__word")).agg(F.bit_or("__set").alias("__bits"))
+    marked = rows.withColumn("__bit", bit).withColumn("__word", F.floor(F.col("__bit") / 64)).join(F.broadcast(words), "__word", "left")
+    is_set = F.getbit("__bits", (F.col("__bit") % 64).cast("int")) == 1
+    return marked.select(*rows.columns, F.coalesce(is_set, F.lit(False)).alias(mark))
+
+
 class SmallTable:
     """A table expected to be small; its size is checked once, on first use."""
 

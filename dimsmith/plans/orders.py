@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimsmith.functions import timestamp_ntz
+from dimsmith.operators.lookup import may_match
 from dimsmith.operators.selection import latest_rows
 from dimsmith.operators.skew import heavy_keys, shared_join
 from dimsmith.operators.timeline import load_timeline
@@ -50,8 +51,9 @@ def superseded_rows(items: DataFrame, latest: DataFrame | None = None) -> DataFr
 
 def lines_with_several_rows(items: DataFrame) -> DataFrame:
     """The rows of order lines that have more than one, and those without a line id."""
-    several = items.where(F.col(KEY).isNotNull()).groupBy(F.col(KEY).alias("__line")).count().where("count > 1").select("__line")
-    found = shared_join(items, several, KEY, "__line", heavy_keys(items, KEY), "left_semi")
+    several = items.where(F.col(KEY).isNotNull()).groupBy(KEY).count().where("count > 1").select(KEY)
+    likely = may_match(items, several, [KEY], "__likely").where("__likely").drop("__likely")
+    found = shared_join(likely, several.withColumnRenamed(KEY, "__line"), KEY, "__line", heavy_keys(items, KEY), "left_semi")
     return found.unionByName(items.where(F.col(KEY).isNull()))
 
 

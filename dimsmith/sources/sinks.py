@@ -144,20 +144,28 @@ class BucketedTable:
         if stored != self.buckets:
             raise ValueError(f"the table has {stored} buckets, not {self.buckets}")
 
-    def replace(self, rows: DataFrame, archived: Column | None = None, entries: list | None = None, label: str | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, archived: Column | None = None, entries: list | None = None, label: str | None = None, spread: bool = True
+    ) -> None:
         """Writes ``rows`` in place of all live rows of their buckets; those where ``archived`` holds join the archive.
 
         ``label`` is kept with the load; ``last_label`` gives that of the newest one.
 
         The rows are spread by key over a multiple of the bucket count, which
-        puts each bucket in files of its own tasks.
+        puts each bucket in files of its own tasks. Without ``spread`` they are
+        written by the tasks that have them, each with a file for every bucket.
+        That saves shuffling whole rows, and suits rows read from stored tables,
+        which come in few and large tasks.
         """
         self.check_layout()
         load = max((e["load"] for e in (self.entries() if entries is None else entries)), default=0) + 1
         path = f"{self.root}/loads/{load:010d}-{uuid.uuid4().hex[:12]}"
         bucket = self._bucket() if archived is None else F.when(archived, self.ARCHIVE).otherwise(self._bucket())
-        tasks = self.buckets * -(-int(self.spark.conf.get("spark.sql.shuffle.partitions")) // self.buckets)
-        rows.withColumn("__bucket", bucket).repartition(tasks, *self.keys).write.option("compression", COMPRESSION).partitionBy("__bucket").parquet(path)
+        laid = rows.withColumn("__bucket", bucket)
+        if spread:
+            tasks = self.buckets * -(-int(self.spark.conf.get("spark.sql.shuffle.partitions")) // self.buckets)
+            laid = laid.repartition(tasks, *self.keys)
+        laid.write.option("compression", COMPRESSION).partitionBy("__bucket").parquet(path)
         columns = rows.schema.json()
         files = self.spark.read.schema("__bucket int").parquet(path).inputFiles()
         stored = sorted({int(f.rsplit("/__bucket=", 1)[1].split("/")[0]) for f in files if "/__bucket=" in f})

@@ -179,3 +179,15 @@ def test_history_stored_without_digests_gets_them_bucket_by_bucket(spark, scratc
     assert load.load_history(table, one, "udate", "cdate", LATER).count() == 51
     two = one.withColumn("a", F.when(F.col("k") > 40, "c").otherwise(F.col("a")))
     assert load.load_history(table, two, "udate", "cdate", LATER).count() == 60
+
+
+def test_stored_rows_are_loaded_by_the_tasks_that_read_them(spark, scratch):
+    """A file for each bucket from the one task, not one for each of the shuffle's tasks."""
+    rows = spark.range(1000).selectExpr("id k", "'a' a", "timestamp_ntz'2024-01-01' udate", "timestamp_ntz'2023-01-01' cdate")
+    rows.coalesce(1).write.parquet(f"{scratch}/rows")
+    stored = spark.read.parquet(f"{scratch}/rows")
+    current = load.load_current(BucketedTable(spark, f"{scratch}/current", ["k"], buckets=4), stored, RUN)
+    history = load.load_history(BucketedTable(spark, f"{scratch}/history", ["k"], buckets=4), stored, "udate", "cdate", RUN)
+    for table in (current, history):
+        assert table.count() == 1000 and table.distinct().count() == 1000
+    assert len(current.inputFiles()) == 4
