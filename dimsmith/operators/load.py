@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimsmith.functions import row_digest, timestamp_ntz, typed_null
+from dimsmith.operators.lookup import may_match
 from dimsmith.sources.sinks import BucketedTable, materialize
 
 ETL_DATE = "etl_date"
@@ -357,7 +358,8 @@ def load_history(
     """Merges ``snapshot`` into a stored type-2 history and returns the whole history.
 
     Changes are found by digests that are stored with each version, so the
-    history's tracked columns aren't read for that. Only buckets with changed
+    history's tracked columns aren't read for that. Few rows of other keys are
+    shuffled to find and close versions. Only buckets with changed
     keys are rewritten, and of those only the current versions; versions closed
     now are added to the archive, where nothing is ever rewritten. Keys missing
     from the snapshot stay current.
@@ -369,13 +371,19 @@ def load_history(
     changes = snapshot
     if entries:
         changed = changed_by_digest(_digested(snapshot, tracked), stored_digests(table, tracked, entries), table.keys)
+        changed = materialize(changed, "changed_keys")
         aliases, cond = _null_safe_keys(table.keys, "__chg")
+        likely = may_match(snapshot, changed, table.keys, "__likely").where("__likely").drop("__likely")
         changed = changed.select(*[F.col(k).alias(a) for k, a in zip(table.keys, aliases)])
-        changes = materialize(snapshot.join(changed, cond, "left_semi"), "history_changes")
+        changes = materialize(likely.join(changed, cond, "left_semi"), "history_changes")
         touched = table.buckets_of(changes)
         if not touched:
             return table.read(entries)
-        history = _widened(table.read_live(touched, entries), snapshot, ignore)
+        history = may_match(_widened(table.read_live(touched, entries), snapshot, ignore), changes, table.keys, "__likely")
+        same = history.where(~F.col("__likely")).drop("__likely")
+        history = history.where("__likely").drop("__likely")
     merged = merge_changes(history, changes, table.keys, updated, created, run_ts)
+    if entries:
+        merged = merged.unionByName(same)
     table.replace(_digested(merged, tracked), F.col("is_current_record") == 0, entries, spread=False)
     return table.read()
