@@ -16,7 +16,8 @@ def test_key_filter_marks_every_match_and_few_others(spark):
     assert may_match(rows, keys.limit(0), ["k"], "likely").where("likely").count() == 0
 
 
-def test_order_lines_are_filtered_before_they_are_shuffled(spark, sf0001):
-    items = spark.read.parquet(f"{sf0001}/cust_ord_item.parquet")
-    plan = lines_with_several_rows(items)._jdf.queryExecution().optimizedPlan().toString()
-    assert "getbit" in plan or "bit_get" in plan
+def test_order_lines_are_filtered_before_they_are_shuffled(spark):
+    items = spark.range(100).selectExpr("id % 90 cust_ord_item_id", "'x' ofr_name")
+    found = lines_with_several_rows(items)
+    assert found.count() == 20
+    assert "getbit" in found._jdf.queryExecution().optimizedPlan().toString()
