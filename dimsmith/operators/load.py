@@ -340,15 +340,34 @@ def _as_stored(table: BucketedTable, rows: DataFrame, entries: list) -> DataFram
     return rows.select(*[F.col(c).cast(kinds.get(c, kind)).alias(c) for c, kind in rows.dtypes])
 
 
+def split_by_match(target: DataFrame, batch: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``target`` whose key is surely not in ``batch``, and those whose key is still to be compared.
+
+    Rows whose key surely is in ``batch`` are in neither. Filters of bounded
+    size tell them apart, and only keys are shuffled, so few whole rows are left
+    to compare, whether the batch has few of the target's keys or most.
+    """
+    marked = may_match(target, batch, keys, "__likely")
+    likely = marked.where("__likely").drop("__likely")
+    missing = likely.select(*keys).join(batch.select(*keys), keys, "left_anti")
+    unsure = may_match(likely, missing, keys, "__unsure").where("__unsure").drop("__unsure")
+    return marked.where(~F.col("__likely")).drop("__likely"), unsure
+
+
 def load_current(table: BucketedTable, batch: DataFrame, run_ts) -> DataFrame:
     """Upserts ``batch`` into a stored table, rewriting only the buckets its keys fall in; returns the table.
 
-    ``batch`` is read several times, so it should be a stored table too.
+    ``batch`` is read several times, so it should be a stored table too. Few
+    whole rows are shuffled.
     """
     entries = table.entries()
     batch = _as_stored(table, batch, entries)
-    live = table.read_live(table.buckets_of(batch), entries) if entries else None
-    table.replace(upsert(live, batch, table.keys, run_ts), entries=entries, spread=False)
+    if entries:
+        kept, unsure = split_by_match(table.read_live(table.buckets_of(batch), entries), batch, table.keys)
+        rows = upsert(unsure, batch, table.keys, run_ts).unionByName(kept, allowMissingColumns=True)
+    else:
+        rows = upsert(None, batch, table.keys, run_ts)
+    table.replace(rows, entries=entries, spread=False)
     return table.read()
 
 

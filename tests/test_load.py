@@ -3,6 +3,7 @@
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from dimsmith.operators import load
@@ -191,3 +192,16 @@ def test_stored_rows_are_loaded_by_the_tasks_that_read_them(spark, scratch):
     for table in (current, history):
         assert table.count() == 1000 and table.distinct().count() == 1000
     assert len(current.inputFiles()) == 4
+
+
+@pytest.mark.parametrize("in_batch", ["k % 7 <> 0", "k % 7 = 0"])
+def test_upsert_compares_few_whole_rows(spark, scratch, in_batch):
+    """Whether the batch has most keys of the stored table or few; keys repeat, and NULL keys never match."""
+    target = spark.range(30_000).selectExpr("nullif(id % 20000, 0) k", "'old' a", "timestamp_ntz'2024-01-01' etl_date")
+    batch = target.where(in_batch).drop("etl_date").withColumns({"a": F.lit("new"), "b": F.lit(1)}).unionByName(
+        spark.sql("select cast(null as bigint) k, 'new' a, 1 b"))
+    kept, unsure = load.split_by_match(target, batch, ["k"])
+    assert unsure.where("k is not null").count() < 300
+    table = BucketedTable(spark, f"{scratch}/current", ["k"], buckets=2)
+    table.replace(target)
+    assert bag(load.load_current(table, batch, RUN)) == bag(load.upsert(target, batch, ["k"], RUN))
