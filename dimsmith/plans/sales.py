@@ -2,7 +2,7 @@
 
 The fact starts from order lines of sales interactions and is widened by
 keyed left joins. These run on the lines' keys alone; the lines' own many
-columns join the result once. Joins that share a key are chained so that Spark
+columns join the result once, and lines without a price are left out before. Joins that share a key are chained so that Spark
 keeps the rows partitioned by that key between them: order-level attributes on
 ``cust_ord_id``, product-level ones on ``prod_id``. Code and offer tables are
 broadcast after a size check.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from dimsmith.functions import flag, null_if_text
 from dimsmith.operators import load
-from dimsmith.operators.lookup import CodeBook, SmallTable, hint_small
+from dimsmith.operators.lookup import CodeBook, SmallTable, hint_small, may_match
 from dimsmith.operators.reshape import pivot_max
 from dimsmith.operators.selection import earliest_rows, exists_flag, latest_rows, row_with_greatest
 from dimsmith.operators.skew import heavy_keys, shared_join
@@ -138,6 +138,11 @@ def build_prices(prod_prc: DataFrame, code_book: CodeBook, codes=C.DEFAULT_CODES
     return named.drop("prc_chrg_tp_id")
 
 
+def priced_lines(items: DataFrame, prices: DataFrame) -> DataFrame:
+    """``items`` without most of those whose product has no row in ``prices``, found without a shuffle."""
+    return may_match(items, prices, ["prod_id"], "__priced").where("__priced").drop("__priced")
+
+
 # ---------------------------------------------------------------- line stages
 
 
@@ -153,7 +158,7 @@ def sales_lines(items: DataFrame, orders: DataFrame, interactions: DataFrame, co
         "bsn_inter_id", "bsn_inter_spec_id", "bsn_inter_st_id", "bsn_inter_rsn_tp_id",
         F.col("sale_cnl_id").alias("bi_sale_cnl_id"),
     )
-    base = o.join(i, "cust_ord_id", "inner").join(bi, "bsn_inter_id", "inner")
+    base = i.join(bi, "bsn_inter_id", "inner").join(o, "cust_ord_id", "inner")
     columns = ORDER_COLUMNS + [ITEM_RENAMES.get(c, c) for c in items.columns if c != "cust_ord_id"] + INTERACTION_COLUMNS
     return base.select(*columns)
 
@@ -310,7 +315,9 @@ def build_sales_fact(inp: PipelineInputs, summary: DataFrame, items: DataFrame |
     """
     c = inp.codes
     char_vals = inp.table("cust_ord_char_val")
-    items = inp.table("cust_ord_item") if items is None else items
+    prices = build_prices(inp.table("prod_prc"), inp.code_book, c)
+    # Unpriced lines drop at the join to the prices; most of them need not be shuffled until then.
+    items = priced_lines(inp.table("cust_ord_item") if items is None else items, prices)
     fact = sales_lines(items.select(*LINE_KEYS).distinct(), inp.table("cust_ord"), inp.table("bsn_inter"), c)
     # Order-level attributes, all keyed by cust_ord_id.
     fact = add_by_key(fact, build_referrals(char_vals, inp.code_book, c), "cust_ord_id")
@@ -319,7 +326,7 @@ def build_sales_fact(inp: PipelineInputs, summary: DataFrame, items: DataFrame |
     # Product-level attributes, keyed by prod_id.
     fact = add_product(fact, summary)
     fact = add_by_key(fact, build_condo_units(inp.table("prod"), inp.table("addr"), c), "prod_id")
-    fact = add_prices(fact, build_prices(inp.table("prod_prc"), inp.code_book, c))
+    fact = add_prices(fact, prices)
     # Line- and customer-level attributes.
     fact = add_by_key(fact, build_item_providers(inp.optional("cust_ord_item_char_val"), c), KEY)
     fact = add_customer(fact, inp.table("cust"))

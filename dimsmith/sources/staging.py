@@ -115,7 +115,8 @@ class Staging:
                 if not _is_missing_table(err):
                     raise
                 self._absent.add(name)
-                self._frames[name] = self.spark.createDataFrame([], schemas.ALL[name])
+                # The limit shows the optimizer that there are no rows, so that joins to them shuffle nothing.
+                self._frames[name] = self.spark.createDataFrame([], schemas.ALL[name]).limit(0)
         return self._frames[name]
 
     def is_absent(self, name: str) -> bool:

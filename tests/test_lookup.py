@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from dimsmith.operators.lookup import may_match
 from dimsmith.plans.orders import lines_with_several_rows
+from dimsmith.plans.sales import priced_lines
 
 
 def test_key_filter_marks_every_match_and_few_others(spark):
@@ -21,3 +22,11 @@ def test_order_lines_are_filtered_before_they_are_shuffled(spark):
     found = lines_with_several_rows(items)
     assert found.count() == 20
     assert "getbit" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_lines_without_a_price_are_left_out_before_they_are_shuffled(spark):
+    items = spark.range(20_000).selectExpr("id cust_ord_item_id", "nullif(id % 5000, 0) prod_id", "'x' ofr_name")
+    prices = spark.range(0, 5000, 10).selectExpr("id prod_id", "1 activation_prc1")
+    left = priced_lines(items, prices)
+    assert left.columns == items.columns
+    assert left.where("prod_id % 10 = 0").count() == 1996 and left.where("prod_id % 10 <> 0").count() < 200

@@ -29,6 +29,13 @@ def test_optional_table_absent_is_empty_with_declared_schema(spark, sf0001):
     assert df.count() == 0 and df.schema == schemas.OPTIONAL["lylty_prg_memb"]
 
 
+def test_join_to_an_absent_table_shuffles_nothing(spark, sf0001):
+    members = Staging(spark, root=sf0001).optional("lylty_prg_memb")
+    joined = spark.range(10).toDF("cust_id").join(members.groupBy("cust_id").count(), "cust_id", "left")
+    assert joined.where("count is null").count() == 10
+    assert "Join" not in joined._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_bucketed_table_rewrites_only_touched_buckets_and_keeps_its_archive(spark, scratch):
     table = BucketedTable(spark, f"{scratch}/t", ["id"], buckets=4)
     assert table.read() is None
