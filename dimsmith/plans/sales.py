@@ -318,7 +318,9 @@ def build_sales_fact(inp: PipelineInputs, summary: DataFrame, items: DataFrame |
     prices = build_prices(inp.table("prod_prc"), inp.code_book, c)
     # Unpriced lines drop at the join to the prices; most of them need not be shuffled until then.
     items = priced_lines(inp.table("cust_ord_item") if items is None else items, prices)
-    fact = sales_lines(items.select(*LINE_KEYS).distinct(), inp.table("cust_ord"), inp.table("bsn_inter"), c)
+    # Customers join first, while the rows are narrow.
+    fact = add_customer(items.select(*LINE_KEYS).distinct(), inp.table("cust"))
+    fact = sales_lines(fact, inp.table("cust_ord"), inp.table("bsn_inter"), c)
     # Order-level attributes, all keyed by cust_ord_id.
     fact = add_by_key(fact, build_referrals(char_vals, inp.code_book, c), "cust_ord_id")
     fact = add_by_key(fact, build_broadband_providers(char_vals, c), "cust_ord_id")
@@ -327,9 +329,8 @@ def build_sales_fact(inp: PipelineInputs, summary: DataFrame, items: DataFrame |
     fact = add_product(fact, summary)
     fact = add_by_key(fact, build_condo_units(inp.table("prod"), inp.table("addr"), c), "prod_id")
     fact = add_prices(fact, prices)
-    # Line- and customer-level attributes.
+    # Line-level attributes.
     fact = add_by_key(fact, build_item_providers(inp.optional("cust_ord_item_char_val"), c), KEY)
-    fact = add_customer(fact, inp.table("cust"))
     fact = add_msisdn(fact, inp.optional("dwt_msisdn_change_hstr"))
     fact = add_mnp_flag(add_provider(fact, c), c)
     fact = with_delivery_status(add_line_columns(fact, items), c)
